@@ -7,6 +7,7 @@ format supports row-level operations can apply the same logic natively.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,30 +37,56 @@ def check_unambiguous(target: DataFrame, source: DataFrame, on: list[str]) -> No
         raise AmbiguousMergeError(f"{len(bad)}+ target keys match several source rows, e.g. {bad[0].asDict()}")
 
 
+AMBIGUOUS_MARK = "AMBIGUOUS_MERGE: a target row matches several source rows"
+
+
+@contextmanager
+def ambiguity_as_error():
+    """Turn the in-job ambiguity failure of :func:`merge_upsert` into :class:`AmbiguousMergeError`."""
+    try:
+        yield
+    except AmbiguousMergeError:
+        raise
+    except Exception as exc:
+        if AMBIGUOUS_MARK in str(exc):
+            raise AmbiguousMergeError(AMBIGUOUS_MARK) from None
+        raise
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, on: list[str], update: dict[str, str],
-                 insert: dict[str, str], check: bool = True) -> DataFrame:
+                 insert: dict[str, str], check: bool = False) -> DataFrame:
     """Upsert ``source`` into ``target`` and return the merged rows.
 
     Keys compare with ``=`` so NULL keys never match.  A target row matched by
     exactly one source row takes ``update`` (target column -> source column),
     NULLs included; unmatched target rows stay; unmatched source rows are all
     inserted through ``insert``, repeats included; repeated target rows are
-    each updated.  Several source rows matching one target row raise
-    :class:`AmbiguousMergeError` before anything is computed.
-
-    Plan: the target is left-outer-joined to the source and the source is
-    left-anti-joined to the target.  Both join types let adaptive execution
-    split a skewed key, which a single full outer join would not.
+    each updated.
+
+    Plan: the source is aggregated per key (row count plus one row, combined
+    map-side) and left-outer-joined to the target; the raw source is
+    left-anti-joined to the target for the inserts.  Both join types let
+    adaptive execution split a skewed key, which a full outer join would not.
+    A target row whose key has several source rows fails the job that
+    computes the result (``raise_error``), so nothing built from it can be
+    committed; wrap the action in :func:`ambiguity_as_error`.  With
+    ``check=True`` the ambiguity is tested up front by a separate job instead.
     """
     if check:
         check_unambiguous(target, source, on)
     tcols = target.columns
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns], F.lit(True).alias("_hit"))
+    one = (source.groupBy(*on)
+           .agg(F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*source.columns)).alias("_r"))
+           .select(*[F.col(k).alias(f"s_{k}") for k in on], "_n", "_r"))
     cond = reduce(lambda a, b: a & b, [F.col(f"t_{k}") == F.col(f"s_{k}") for k in on])
-    kept = t.join(s, cond, "left_outer").select(*[
-        (F.when(F.col("_hit"), F.col(f"s_{update[c]}")).otherwise(F.col(f"t_{c}")) if c in update
-         else F.col(f"t_{c}")).alias(c) for c in tcols])
+
+    def pick(c: str) -> Column:
+        new = F.col(f"_r.{update[c]}") if c in update else F.col(f"t_{c}")
+        return (F.when(F.col("_n").isNull(), F.col(f"t_{c}")).when(F.col("_n") == 1, new)
+                .otherwise(F.raise_error(F.lit(AMBIGUOUS_MARK))).cast(target.schema[c].dataType))
+    kept = t.join(one, cond, "left_outer").select(*[pick(c).alias(c) for c in tcols])
+    s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns])
     tkeys = target.select(*[F.col(k).alias(f"t_{k}") for k in on])
     added = s.join(tkeys, cond, "left_anti").select(*[
         (F.col(f"s_{insert[c]}") if c in insert else F.lit(None)).cast(target.schema[c].dataType).alias(c)
@@ -67,7 +94,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, on: list[str], update: di
     return kept.unionByName(added)
 
 
-def merge_all(target: DataFrame, source: DataFrame, on: list[str], check: bool = True) -> DataFrame:
+def merge_all(target: DataFrame, source: DataFrame, on: list[str], check: bool = False) -> DataFrame:
     """:func:`merge_upsert` with every target column mapped to the same-named source column."""
     both = {c: c for c in target.columns if c in source.columns}
     return merge_upsert(target, source, on, both, both, check)

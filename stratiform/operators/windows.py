@@ -36,7 +36,7 @@ def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str], name: st
     placed = counted.withColumn("_before", F.coalesce(F.sum("_m").over(w), F.lit(0)))
     surplus = placed.where(F.col("_before") + F.col("_m") >= 2)
     pos = F.explode(F.sequence(F.greatest(F.col("_before") + 1, F.lit(2)), F.col("_before") + F.col("_m")))
-    return surplus.select(*cols, pos.cast(T.IntegerType()).alias(name))
+    return surplus.select(*cols, pos.alias("_pos")).select(*cols, F.col("_pos").cast(T.IntegerType()).alias(name))
 
 
 def lowest_per_group(df: DataFrame, group: str, value: str, floor, cols: list[str], rank_name: str = "Rank",

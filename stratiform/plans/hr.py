@@ -21,7 +21,7 @@ from stratiform import schemas
 from stratiform.functions.text import too_long
 from stratiform.operators.aggregates import group_avg
 from stratiform.operators.joins import denormalize
-from stratiform.operators.merge import merge_all, merge_upsert
+from stratiform.operators.merge import ambiguity_as_error, merge_all, merge_upsert
 from stratiform.operators.quality import failed_rules
 from stratiform.session import new_workspace_path
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
@@ -156,8 +156,9 @@ def silver_refresh(spark: SparkSession, ws: Workspace) -> DataFrame:
     """
     create_layers(ws)
     source, aside = silver_source(bronze_frames(ws))
-    ws.commit([ws.stage_snapshot(SILVER, merge_into(ws.read(SILVER), source)),
-               ws.stage_snapshot(SILVER_ASIDE, aside.select(*schemas.SILVER.names))])
+    with ambiguity_as_error():
+        merged = ws.stage_snapshot(SILVER, merge_into(ws.read(SILVER), source))
+    ws.commit([merged, ws.stage_snapshot(SILVER_ASIDE, aside.select(*schemas.SILVER.names))])
     return ws.read(SILVER)
 
 
@@ -250,3 +251,10 @@ FROM j
 WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND dept_name IS NOT NULL
 GROUP BY dept_name
 """
+
+
+def gold_as_of(ws: Workspace, version: int) -> DataFrame:
+    """Gold as a first silver and gold run would build it from bronze as of ``version``."""
+    tables = {t: ws.read(bronze(t), version) for t in ("employees", "dept_emp", "departments", "salaries")}
+    silver, _ = silver_source(tables)
+    return gold_source(silver)

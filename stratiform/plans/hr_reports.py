@@ -118,3 +118,103 @@ def missed_late_rows(spark: SparkSession, source_dir: str, cut: str = "2015-01-0
     if mark is None:
         return salaries.limit(0)
     return salaries.where((F.col("from_date") >= F.lit(cut).cast(T.DateType())) & (F.col("emp_no") <= F.lit(mark)))
+
+
+# Reference SQL (DuckDB or Spark SQL over the source tables) for the reports above.
+# The silver rows a first silver run holds: the inner join without date
+# condition, rows with a NULL among the six silver columns set aside.
+SILVER_CTE = """
+WITH joined AS (
+  SELECT e.first_name, e.last_name, e.emp_no, d.dept_name, s.from_date, s.salary, de.dept_no
+  FROM employees e
+  JOIN dept_emp de ON e.emp_no = de.emp_no
+  JOIN departments d ON de.dept_no = d.dept_no
+  JOIN salaries s ON e.emp_no = s.emp_no),
+silver AS (
+  SELECT first_name, last_name, emp_no, dept_name, from_date, salary FROM joined
+  WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND emp_no IS NOT NULL
+    AND dept_name IS NOT NULL AND from_date IS NOT NULL AND salary IS NOT NULL)
+"""
+
+SILVER_SQL = SILVER_CTE + "SELECT * FROM silver"
+
+GOLD_FIRST_RUN_SQL = SILVER_CTE + """
+SELECT dept_name, CAST(avg(salary) AS FLOAT) AS salary FROM silver GROUP BY dept_name
+"""
+
+DUPLICATE_ROWS_SQL = SILVER_CTE + """
+SELECT first_name, last_name, emp_no, dept_name, from_date, salary, CAST(dup AS INTEGER) AS dup
+FROM (SELECT *, row_number() OVER (PARTITION BY emp_no, from_date, salary
+                                   ORDER BY dept_name, first_name, last_name) AS dup
+      FROM silver) AS ranked
+WHERE dup > 1
+"""
+
+JOIN_DUPLICATE_ROWS_SQL = SILVER_CTE + """
+SELECT first_name, last_name, emp_no, dept_name, from_date, salary, CAST(dup AS INTEGER) AS dup
+FROM (SELECT *, row_number() OVER (PARTITION BY emp_no, from_date, salary, dept_name
+                                   ORDER BY first_name NULLS FIRST, last_name NULLS FIRST) AS dup
+      FROM joined) AS ranked
+WHERE dup > 1
+"""
+
+DUPLICATE_KEYS_SQL = SILVER_CTE + """
+SELECT emp_no, dept_name, salary, from_date, count(*) AS count
+FROM silver GROUP BY emp_no, dept_name, salary, from_date HAVING count(*) > 1
+"""
+
+JOIN_DUPLICATE_KEYS_SQL = SILVER_CTE + """
+SELECT emp_no, from_date, salary, count(*) AS count
+FROM joined GROUP BY emp_no, from_date, salary, dept_no HAVING count(*) > 1
+ORDER BY emp_no, salary
+"""
+
+GOLD_HIGHEST_SALARY_SQL = SILVER_CTE + """
+SELECT dept_name, max(salary) AS highest_salary FROM silver GROUP BY dept_name
+"""
+
+LATEST_DATES_SQL = """
+SELECT emp_no, max(from_date) AS from_date, max(to_date) AS to_date FROM dept_emp GROUP BY emp_no
+"""
+
+CURRENT_ASSIGNMENT_SQL = """
+SELECT de.emp_no, de.dept_no, de.from_date, de.to_date
+FROM dept_emp de
+JOIN (SELECT emp_no, max(from_date) AS from_date, max(to_date) AS to_date FROM dept_emp GROUP BY emp_no) AS l
+  ON de.emp_no = l.emp_no AND de.from_date = l.from_date AND de.to_date = l.to_date
+"""
+
+UNION_ALL_SQL = "SELECT * FROM dept_emp UNION ALL SELECT * FROM dept_manager"
+
+CHECK_DOMAIN_SQL = "SELECT * FROM employees WHERE gender IS NOT NULL AND gender NOT IN ('M', 'F')"
+
+SORTED_LISTING_SQL = "SELECT * FROM employees ORDER BY emp_no"
+
+MISSED_LATE_ROWS_SQL = """
+SELECT * FROM salaries
+WHERE from_date >= DATE '2015-01-01'
+  AND emp_no <= (SELECT max(emp_no) FROM salaries WHERE from_date < DATE '2015-01-01')
+"""
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations FROM {t}"
+    for t, cols in schemas.HR_NOT_NULL.items() for c in cols)
+
+CHECK_LENGTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({w} AS INTEGER) AS width, "
+    f"CAST(count(*) FILTER (WHERE length(rtrim({c}, ' ')) > {w}) AS BIGINT) AS violations FROM {t}"
+    for t, c, w in schemas.HR_WIDTHS)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{','.join(ks)}' AS key_columns, count(*) AS repeated_keys, "
+    f"CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus_rows "
+    f"FROM (SELECT count(*) AS n FROM {t} WHERE {' AND '.join(k + ' IS NOT NULL' for k in ks)} "
+    f"GROUP BY {', '.join(ks)} HAVING count(*) > 1) AS r"
+    for t, ks in schemas.HR_KEYS)
+
+CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table, "
+    f"count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_keys "
+    f"FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
+    for c, col, p, pc in schemas.HR_REFERENCES)

@@ -46,3 +46,34 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a path this library created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file so readers see either nothing or the whole file.
+
+    The text goes to a hidden temporary name first and is then renamed, which
+    is atomic on HDFS and local file systems.
+    """
+    fs, p = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(p):
+        raise FileExistsError(path)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not publish {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by :func:`write_text_atomic`."""
+    fs, p = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -9,7 +9,7 @@ every table it holds, numbered versions that stay readable:
   is the union of loads ``first_load .. v`` (bronze, warehouse tables).
 
 Data folders are staged first and only become visible when a small catalog
-commit (``_catalog/commit=S``, one row per table) is written.  A run that stops
+manifest (``_catalog/commit-S.json``, one entry per table) is published.  A run that stops
 before its commit leaves every earlier version unchanged; its retry reuses the
 same version numbers and overwrites its own partial output, so nothing is lost
 or loaded twice.  Several tables staged together change together.  Each
@@ -27,17 +27,6 @@ from pyspark.sql import types as T
 
 from stratiform.sinks import fs
 
-CATALOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("layout", T.StringType(), False),
-    T.StructField("version", T.LongType(), False),
-    T.StructField("first_load", T.LongType(), True),
-    T.StructField("schema", T.StringType(), False),
-    T.StructField("mark", T.LongType(), True),
-    T.StructField("max_key", T.LongType(), True),
-    T.StructField("progress", T.StringType(), True),
-])
-
 SNAPSHOT = "snapshot"
 LOADS = "loads"
 
@@ -53,9 +42,6 @@ class TableState:
     max_key: int | None = None
     progress: str | None = None
 
-    def row(self) -> tuple:
-        return (self.name, self.layout, self.version, self.first_load, self.schema.json(),
-                self.mark, self.max_key, self.progress)
 
 
 @dataclass(frozen=True)
@@ -84,26 +70,29 @@ class Workspace:
         return f"{self.root}/_catalog"
 
     # ------------------------------------------------------------------ catalog
-    def _latest_seq(self) -> int | None:
-        seqs = sorted((int(n.split("=", 1)[1]) for n, is_dir in fs.list_dir(self.spark, self.catalog_path)
-                       if is_dir and n.startswith("commit=")), reverse=True)
-        for seq in seqs:
-            if fs.exists(self.spark, f"{self.catalog_path}/commit={seq}/_SUCCESS"):
-                return seq
-        return None
+    # The catalog is one small JSON manifest per commit (``commit-<S>.json``,
+    # one entry per table).  Manifests are published by an atomic rename and
+    # never rewritten, so the newest one is the committed state and older ones
+    # are the history used to read earlier versions.
+    def _manifest(self, seq: int) -> str:
+        return f"{self.catalog_path}/commit-{seq:010d}.json"
+
+    def _seqs(self) -> list[int]:
+        return sorted(int(n[len("commit-"):-len(".json")]) for n, is_dir in fs.list_dir(self.spark, self.catalog_path)
+                      if not is_dir and n.startswith("commit-") and n.endswith(".json"))
+
+    def _load(self, seq: int) -> dict[str, TableState]:
+        entries = json.loads(fs.read_text(self.spark, self._manifest(seq)))
+        return {e["name"]: TableState(e["name"], e["layout"], e["version"], e["first_load"],
+                                      T.StructType.fromJson(e["schema"]), e["mark"], e["max_key"], e["progress"])
+                for e in entries}
 
     def state(self, refresh: bool = False) -> dict[str, TableState]:
         """Committed state of every table, read once and then kept up to date."""
         if self._state is None or refresh:
-            self._seq = self._latest_seq()
-            self._state = {}
-            if self._seq is not None:
-                rows = (self.spark.read.schema(CATALOG_SCHEMA)
-                        .parquet(f"{self.catalog_path}/commit={self._seq}").collect())
-                for r in rows:
-                    self._state[r.table_name] = TableState(
-                        r.table_name, r.layout, r.version, r.first_load,
-                        T.StructType.fromJson(json.loads(r.schema)), r.mark, r.max_key, r.progress)
+            seqs = self._seqs()
+            self._seq = seqs[-1] if seqs else None
+            self._state = self._load(self._seq) if seqs else {}
         return self._state
 
     def has(self, name: str) -> bool:
@@ -126,8 +115,10 @@ class Workspace:
         for name, note in (progress or {}).items():
             new[name] = replace(new[name], progress=note)
         seq = 0 if self._seq is None else self._seq + 1
-        (self.spark.createDataFrame([t.row() for t in new.values()], CATALOG_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.catalog_path}/commit={seq}"))
+        entries = [{"name": t.name, "layout": t.layout, "version": t.version, "first_load": t.first_load,
+                    "schema": t.schema.jsonValue(), "mark": t.mark, "max_key": t.max_key, "progress": t.progress}
+                   for t in new.values()]
+        fs.write_text_atomic(self.spark, self._manifest(seq), json.dumps(entries))
         self._state, self._seq = new, seq
         return seq
 
@@ -149,16 +140,11 @@ class Workspace:
         cur = self.table(name)
         if version == cur.version:
             return cur
-        with_commit = T.StructType(CATALOG_SCHEMA.fields + [T.StructField("commit", T.LongType())])
-        hist = (self.spark.read.schema(with_commit)
-                .option("basePath", self.catalog_path).parquet(self.catalog_path)
-                .where((F.col("commit") <= self._seq) & (F.col("table_name") == name)
-                       & (F.col("version") == version))
-                .orderBy(F.col("commit").desc()).limit(1).collect())
-        if not hist:
-            raise ValueError(f"table {name!r} has no version {version}")
-        r = hist[0]
-        return TableState(name, r.layout, r.version, r.first_load, T.StructType.fromJson(json.loads(r.schema)))
+        for seq in reversed([q for q in self._seqs() if q <= self._seq]):
+            past = self._load(seq).get(name)
+            if past is not None and past.version == version:
+                return past
+        raise ValueError(f"table {name!r} has no version {version}")
 
     def versions(self, name: str) -> range:
         return range(0, self.table(name).version + 1)
