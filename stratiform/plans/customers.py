@@ -134,3 +134,41 @@ def overwrite_with_evolution(ws: Workspace, name: str, new_rows: DataFrame) -> D
     laid_out = overwrite_evolve(ws.table(name).schema, new_rows)
     ws.commit([ws.stage_snapshot(name, laid_out)])
     return ws.read(name)
+
+
+# Reference SQL (DuckDB) for one batch merged into the batch-0 table, default batch 1.
+MERGE_UPSERT_SQL = """
+WITH t AS (SELECT customer_id, name, state FROM customer_batches WHERE batch_no = 0),
+s AS (SELECT customer_id, name, state FROM customer_batches WHERE batch_no = 1),
+one AS (SELECT customer_id, count(*) AS n, first(name) AS name, first(state) AS state FROM s GROUP BY customer_id)
+SELECT t.customer_id,
+       CASE WHEN one.n IS NULL THEN t.name ELSE one.name END AS name,
+       CASE WHEN one.n IS NULL THEN t.state ELSE one.state END AS state
+FROM t LEFT JOIN one ON t.customer_id = one.customer_id
+UNION ALL
+SELECT customer_id, name, state FROM s
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM t WHERE customer_id IS NOT NULL)
+"""
+
+MERGE_ALL_SQL = """
+WITH t AS (SELECT * FROM customer_batches WHERE batch_no = 0),
+s AS (SELECT * FROM customer_batches WHERE batch_no = 1),
+one AS (SELECT customer_id, count(*) AS n, first(name) AS name, first(state) AS state, first(batch_no) AS batch_no
+        FROM s GROUP BY customer_id)
+SELECT t.customer_id,
+       CASE WHEN one.n IS NULL THEN t.name ELSE one.name END AS name,
+       CASE WHEN one.n IS NULL THEN t.state ELSE one.state END AS state,
+       CASE WHEN one.n IS NULL THEN t.batch_no ELSE one.batch_no END AS batch_no
+FROM t LEFT JOIN one ON t.customer_id = one.customer_id
+UNION ALL
+SELECT * FROM s
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM t WHERE customer_id IS NOT NULL)
+"""
+
+VERSION_DIFF_SQL = """
+WITH v0 AS (SELECT * FROM customer_batches WHERE batch_no = 0),
+v1 AS (""" + MERGE_ALL_SQL + """)
+SELECT *, 'added' AS change FROM (SELECT * FROM v1 EXCEPT ALL SELECT * FROM v0) AS a
+UNION ALL
+SELECT *, 'removed' AS change FROM (SELECT * FROM v0 EXCEPT ALL SELECT * FROM v1) AS r
+"""

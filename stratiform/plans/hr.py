@@ -258,3 +258,74 @@ def gold_as_of(ws: Workspace, version: int) -> DataFrame:
     tables = {t: ws.read(bronze(t), version) for t in ("employees", "dept_emp", "departments", "salaries")}
     silver, _ = silver_source(tables)
     return gold_source(silver)
+
+
+def create_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Create the bronze, silver, gold, reject and state tables (empty, typed) in a new workspace.
+
+    The report lists each table with its layer, layout, declared columns and,
+    for bronze tables, how many rows of the same-named source table it would
+    accept under bronze's rules, as a pre-flight check of the source.
+    """
+    ws = Workspace(spark, root or new_workspace_path(spark, "layers"))
+    create_layers(ws)
+    if not ws.has("state_sync_config"):
+        ws.create("state_sync_config", schemas.SYNC_CONFIG, SNAPSHOT)
+    sources = source_tables(spark, source_dir, HR_SOURCE_TABLES)
+    checks = []
+    for t in HR_SOURCE_TABLES:
+        rules = bronze_rules(t)
+        fits = F.size(failed_rules(rules)) == 0 if rules else F.lit(True)
+        checks.append(sources[t].agg(F.count(F.lit(1)).alias("source_rows"),
+                                     F.sum(F.when(fits, 1).otherwise(0)).cast(T.LongType()).alias("conforming_rows"))
+                      .select(F.lit(bronze(t)).alias("table_name"), "source_rows", "conforming_rows"))
+    conformance = reduce(DataFrame.unionByName, checks)
+
+    def layer(name: str) -> str:
+        return name.split("_", 1)[0] if "_" in name else name
+    listing = spark.createDataFrame(
+        [(n, layer(n), st.layout, st.version, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in st.schema))
+         for n, st in sorted(ws.state().items())],
+        "table_name string, layer string, layout string, version bigint, columns string")
+    return listing.join(conformance, "table_name", "left")
+
+
+# Reference SQL for a first bronze load's report (unset marks, bronze's rules).
+BRONZE_LOAD_SQL = """
+WITH checked AS (
+  SELECT 'employees' AS table_name, emp_no,
+         emp_no IS NOT NULL
+         AND coalesce(length(rtrim(gender, ' ')) <= 1, true)
+         AND coalesce(length(rtrim(first_name, ' ')) <= 255, true)
+         AND coalesce(length(rtrim(last_name, ' ')) <= 255, true) AS ok
+  FROM employees
+  UNION ALL
+  SELECT 'dept_emp', emp_no, emp_no IS NOT NULL AND dept_no IS NOT NULL AND from_date IS NOT NULL
+         AND to_date IS NOT NULL AND length(rtrim(dept_no, ' ')) <= 4
+  FROM dept_emp
+  UNION ALL
+  SELECT 'dept_manager', emp_no, emp_no IS NOT NULL AND dept_no IS NOT NULL AND from_date IS NOT NULL
+         AND to_date IS NOT NULL AND length(rtrim(dept_no, ' ')) <= 4
+  FROM dept_manager
+  UNION ALL
+  SELECT 'titles', emp_no, emp_no IS NOT NULL AND title IS NOT NULL AND from_date IS NOT NULL
+         AND length(rtrim(title, ' ')) <= 50
+  FROM titles
+  UNION ALL
+  SELECT 'salaries', emp_no, emp_no IS NOT NULL AND salary IS NOT NULL AND from_date IS NOT NULL
+         AND to_date IS NOT NULL
+  FROM salaries)
+SELECT table_name,
+       CAST(sum(CASE WHEN ok THEN 1 ELSE 0 END) AS BIGINT) AS rows_loaded,
+       CAST(sum(CASE WHEN ok THEN 0 ELSE 1 END) AS BIGINT) AS rows_rejected,
+       max(CASE WHEN ok THEN emp_no END) AS checkmark
+FROM checked GROUP BY table_name
+UNION ALL
+SELECT 'departments', count(*), CAST(0 AS BIGINT), CAST(NULL AS BIGINT) FROM departments
+"""
+
+# Reference SQL for bronze salaries after a first incremental load (rows with a NULL are rejected).
+INCREMENTAL_LOAD_SQL = """
+SELECT * FROM salaries
+WHERE emp_no IS NOT NULL AND salary IS NOT NULL AND from_date IS NOT NULL AND to_date IS NOT NULL
+"""

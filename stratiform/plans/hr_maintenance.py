@@ -221,3 +221,58 @@ def validated_bronze_load(spark: SparkSession, source_dir: str, root: str | None
     ws.commit([ok, bad], progress={"bronze_employees": f"accepted={ok.rows}",
                                    "quarantine_employees": f"quarantined={bad.rows}"})
     return ws.read("quarantine_employees")
+
+
+# Reference SQL (DuckDB or Spark SQL over the source tables) for the jobs above, default parameters.
+DEPARTMENTS_COPY_SQL = "SELECT dept_no, dept_name FROM departments"
+
+BACKFILL_KEYS_SQL = """
+SELECT * FROM salaries
+WHERE emp_no IN (SELECT DISTINCT emp_no FROM salaries WHERE emp_no IS NOT NULL ORDER BY emp_no LIMIT 3)
+"""
+
+TABLE_TRUNCATE_SQL = "SELECT * FROM salaries WHERE false"
+
+PARTITIONED_WRITE_SQL = "SELECT hire_date, count(*) AS rows FROM employees GROUP BY hire_date"
+
+CASCADE_DELETE_SQL = """
+WITH gone AS (SELECT DISTINCT emp_no FROM employees WHERE emp_no IS NOT NULL ORDER BY emp_no LIMIT 10),
+counted AS (
+  SELECT 'employees' AS table_name, count(*) AS rows_before,
+         count(*) FILTER (WHERE emp_no IN (SELECT emp_no FROM gone)) AS rows_deleted FROM employees
+  UNION ALL SELECT 'departments', count(*), CAST(0 AS BIGINT) FROM departments
+  UNION ALL SELECT 'dept_emp', count(*), count(*) FILTER (WHERE emp_no IN (SELECT emp_no FROM gone)) FROM dept_emp
+  UNION ALL SELECT 'dept_manager', count(*), count(*) FILTER (WHERE emp_no IN (SELECT emp_no FROM gone))
+            FROM dept_manager
+  UNION ALL SELECT 'titles', count(*), count(*) FILTER (WHERE emp_no IN (SELECT emp_no FROM gone)) FROM titles
+  UNION ALL SELECT 'salaries', count(*), count(*) FILTER (WHERE emp_no IN (SELECT emp_no FROM gone)) FROM salaries)
+SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM counted
+"""
+
+RANGE_REPLICATE_SQL = """
+WITH bounds AS (SELECT min(emp_no) AS lo FROM employees),
+keyed AS (
+  SELECT 'employees' AS table_name, emp_no FROM employees
+  UNION ALL SELECT 'dept_emp', emp_no FROM dept_emp
+  UNION ALL SELECT 'dept_manager', emp_no FROM dept_manager
+  UNION ALL SELECT 'titles', emp_no FROM titles
+  UNION ALL SELECT 'salaries', emp_no FROM salaries)
+SELECT table_name, emp_no, count(*) AS rows_copied
+FROM keyed JOIN bounds ON keyed.emp_no >= bounds.lo AND keyed.emp_no < bounds.lo + 450
+GROUP BY table_name, emp_no
+"""
+
+VALIDATED_BRONZE_LOAD_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM employees),
+keyed AS (SELECT emp_no, count(*) AS n FROM rows WHERE emp_no IS NOT NULL GROUP BY emp_no),
+tagged AS (
+  SELECT r.*, list_filter([
+      CASE WHEN r.emp_no IS NULL OR birth_date IS NULL OR first_name IS NULL OR last_name IS NULL
+                OR gender IS NULL OR hire_date IS NULL THEN 'not_null' END,
+      CASE WHEN k.n > 1 THEN 'unique' END,
+      CASE WHEN gender IS NOT NULL AND gender NOT IN ('M', 'F') THEN 'domain' END,
+      CASE WHEN length(rtrim(first_name, ' ')) > 14 OR length(rtrim(last_name, ' ')) > 16
+                OR length(rtrim(gender, ' ')) > 1 THEN 'length' END], lambda x: x IS NOT NULL) AS reasons
+  FROM rows r LEFT JOIN keyed k ON r.emp_no = k.emp_no)
+SELECT emp_no, birth_date, first_name, last_name, gender, hire_date, reasons FROM tagged WHERE len(reasons) > 0
+"""

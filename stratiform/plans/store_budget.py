@@ -172,3 +172,11 @@ SELECT StoreId, BusinessDate, BudgetLine, Sales, sysDateModified, landed_file,
                           Sales NULLS FIRST) - 1 AS row_key
 FROM store_budget
 """
+
+# Reference SQL for the chunk labels of 1000-row chunks in the total order.
+PARQUET_SPLIT_SQL = """
+SELECT StoreId, BusinessDate, BudgetLine, Sales, sysDateModified, landed_file,
+       CAST(floor((row_number() OVER (ORDER BY StoreId, BusinessDate, BudgetLine, sysDateModified, landed_file,
+                                      Sales NULLS FIRST) - 1) / 1000) * 1000 AS BIGINT) AS chunk
+FROM store_budget
+"""

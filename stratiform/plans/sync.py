@@ -118,3 +118,31 @@ def csv_slice_to_table(spark: SparkSession, csv_path: str, destination, table: s
     rows = part.select(F.col("_pos").cast("bigint").alias("pri_key"), *schemas.PLANES_CSV.names)
     written = destination.append(table, rows)
     return written, written.count()
+
+
+# Reference SQL (DuckDB over the source tables) for the jobs above, default parameters.
+UPDATE_WHERE_SQL = """
+SELECT job_name,
+       CASE WHEN job_name = 'planes_to_warehouse' THEN CAST(1000 AS BIGINT) ELSE check_mark END AS check_mark,
+       config_data
+FROM sync_config
+"""
+
+JSON_FIELDS_SQL = """
+SELECT job_name, check_mark,
+       json_extract_string(config_data, '$.jdbc_hostname') AS jdbc_hostname,
+       CAST(json_extract(config_data, '$.jdbc_port') AS INTEGER) AS jdbc_port,
+       json_extract_string(config_data, '$.database') AS database,
+       json_extract_string(config_data, '$.username') AS username,
+       json_extract_string(config_data, '$.table_') AS table_,
+       json_extract_string(config_data, '$.bucket') AS bucket
+FROM sync_config
+"""
+
+JDBC_INCREMENTAL_SYNC_SQL = """
+WITH job AS (SELECT check_mark FROM sync_config WHERE job_name = 'planes_to_warehouse')
+SELECT pri_key, tailnum, CAST(year AS BIGINT) AS year, type, manufacturer, model,
+       CAST(engines AS BIGINT) AS engines, CAST(seats AS BIGINT) AS seats, speed, engine
+FROM planes
+WHERE (SELECT check_mark FROM job) IS NULL OR pri_key > (SELECT check_mark FROM job)
+"""
