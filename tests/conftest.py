@@ -75,3 +75,9 @@ def duck_rows(folder: str, sql: str, tables) -> list:
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).fetchall()
+
+
+def plan_text(spark, df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    df.createOrReplaceTempView("_plan_probe")
+    return spark.sql("EXPLAIN FORMATTED SELECT * FROM _plan_probe").first()[0]
