@@ -36,11 +36,13 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def approx_distinct_keys(df: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:
     """Exact row count and HyperLogLog estimate of distinct key values.
 
-    The key is hashed as one struct, so a value with a NULL part is a value of
-    its own and NULL equals NULL.  Sketches merge map-side, so no key is shuffled.
+    Each key value is reduced to one 64-bit hash of its parts and their NULL
+    flags, so a value with a NULL part is a value of its own and NULL equals
+    NULL.  Sketches merge map-side, so no key is shuffled.
     """
+    key_hash = F.xxhash64(*keys, *[F.col(k).isNull() for k in keys])
     return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.approx_count_distinct(F.struct(*keys), rsd).cast(T.DoubleType()).alias("distinct_keys"))
+                  F.approx_count_distinct(key_hash, rsd).cast(T.DoubleType()).alias("distinct_keys"))
 
 
 def approx_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],

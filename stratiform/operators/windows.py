@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratiform.session import shared_root
+from stratiform.session import new_workspace_path
 
 
 def _ordered(cols) -> list:
@@ -58,23 +58,26 @@ def lowest_per_group(df: DataFrame, group: str, value: str, floor, cols: list[st
 def dense_key(df: DataFrame, order_by: list, start: int = 0, name: str = "row_key") -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in the order ``order_by`` (which must be total).
 
-    The table is range partitioned and sorted (a parallel global sort), each
-    row gets its position inside its partition, the sorted table is
-    checkpointed so both passes below see the same rows in the same places,
-    and a per-partition row count (one row per partition, so its size is
-    bounded by the partition count) gives each partition its offset.  The
-    result does not depend on how the input was split.
+    The table is range partitioned and sorted (a parallel global sort) and each
+    row gets its position inside its partition.  That result is written once
+    to the shared checkpoint folder, which pins every row's place and cuts the
+    lineage.  Per-partition row counts, one number per partition, then give
+    each partition its offset, applied as a literal lookup with no further
+    shuffle.  The result does not depend on how the input was split.
     """
     spark = df.sparkSession
-    shared_root(spark)
-    placed = (df.orderBy(*_ordered(order_by))
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    pid = F.shiftright(F.col("_mid"), 33)
-    placed = placed.withColumn("_pid", pid).withColumn("_local", F.col("_mid") - F.shiftleft(pid, 33))
-    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn("_offset", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = placed.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    key = (F.lit(int(start)) + F.col("_offset") + F.col("_local")).cast(T.LongType())
-    return out.select(*df.columns, key.alias(name))
+    path = new_workspace_path(spark, "numbered")
+    mid = F.monotonically_increasing_id()
+    pid = F.shiftright(mid, 33)
+    (df.orderBy(*_ordered(order_by))
+     .select(*df.columns, pid.alias("_pid"), (mid - F.shiftleft(pid, 33)).alias("_local"))
+     .write.mode("overwrite").parquet(path))
+    placed = spark.read.parquet(path)
+    sizes = dict(placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    table = F.array(*[F.lit(o) for o in offsets]) if offsets else F.array(F.lit(0))
+    key = F.lit(int(start)) + F.element_at(table, (F.col("_pid") + 1).cast(T.IntegerType())) + F.col("_local")
+    return placed.select(*df.columns, key.cast(T.LongType()).alias(name))

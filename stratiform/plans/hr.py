@@ -11,9 +11,12 @@ and earlier versions stay readable.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,33 +105,44 @@ def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspac
     """
     create_layers(ws)
     marks = marks or {}
-    staged, new_marks, rejected, loaded = [], {}, [], {}
+    jobs = {}
     for t in tables:
-        name = bronze(t)
-        mark = marks.get(t, ws.table(name).mark)
+        mark = marks.get(t, ws.table(bronze(t)).mark)
         batch = sources[t] if mark is None else sources[t].where(F.col(KEY) > F.lit(mark))
         accepted, bad = split_by_rules(batch, t)
-        st = ws.stage_append(name, accepted, key=KEY)
-        staged.append(st)
-        loaded[t] = st.rows
-        new_marks[name] = st.state.max_key if st.state.max_key is not None else mark
+        jobs[t] = (mark, accepted, bad)
+    # Reject counts per table are observed while the reject records are written.
+    observations, rejected = {}, []
+    for t, (_, _, bad) in jobs.items():
         if bad is not None:
-            rejected.append(bad)
-    rejects = ws.stage_append(REJECTS, reduce(DataFrame.unionByName, rejected)) if rejected else None
-    if rejects is not None:
-        staged.append(rejects)
+            observations[t] = Observation(f"rejects_{t}_{uuid.uuid4().hex}")
+            rejected.append(bad.observe(observations[t], F.count(F.lit(1)).alias("rows")))
+
+    def stage(t):
+        return ws.stage_append(bronze(t), jobs[t][1], key=KEY)
+
+    def stage_rejects():
+        return ws.stage_append(REJECTS, reduce(DataFrame.unionByName, rejected)) if rejected else None
+
+    def stage_departments():
+        return ws.stage_snapshot(bronze("departments"), sources["departments"]) if copy_departments else None
+
+    # The tables are independent, so their writes run as concurrent Spark jobs
+    # and keep the cluster busy while a small table finishes.
+    with ThreadPoolExecutor(max_workers=len(tables) + 2) as pool:
+        appended = {t: pool.submit(stage, t) for t in tables}
+        rejects_f, departments_f = pool.submit(stage_rejects), pool.submit(stage_departments)
+        appended = {t: f.result() for t, f in appended.items()}
+        rejects, departments = rejects_f.result(), departments_f.result()
+    staged = list(appended.values()) + [s for s in (rejects, departments) if s is not None]
+    new_marks = {bronze(t): st.state.max_key if st.state.max_key is not None else jobs[t][0]
+                 for t, st in appended.items()}
+    rej_counts = {t: obs.get["rows"] for t, obs in observations.items()} if rejects is not None else {}
+    ws.commit(staged, marks=new_marks)
+    rows = [(t, int(appended[t].rows), int(rej_counts.get(t, 0)), new_marks[bronze(t)]) for t in tables]
     if copy_departments:
-        staged.append(ws.stage_snapshot(bronze("departments"), sources["departments"]))
-        loaded["departments"] = ws.spark.read.parquet(
-            f"{ws.table_path(bronze('departments'))}/v={staged[-1].state.version}").count()
-    rej_counts = {}
-    if rejects is not None and rejects.rows:
-        rej_counts = {r.table_name: r["n"] for r in ws.read_load(REJECTS, rejects.state.version)
-                      .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ws.commit(staged, marks={k: v for k, v in new_marks.items()})
-    rows = [(t, int(loaded[t]), int(rej_counts.get(t, 0)), new_marks[bronze(t)]) for t in tables]
-    if copy_departments:
-        rows.append(("departments", int(loaded["departments"]), 0, None))
+        copied = ws.read(bronze("departments")).count()
+        rows.append(("departments", int(copied), 0, None))
     schema = "table_name string, rows_loaded bigint, rows_rejected bigint, checkmark bigint"
     return spark.createDataFrame(rows, schema)
 
@@ -139,13 +153,32 @@ def bronze_frames(ws: Workspace, version: int | None = None) -> dict[str, DataFr
     return {t: ws.read(bronze(t), version) for t in names}
 
 
-def silver_source(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+def silver_source(tables: dict[str, DataFrame], joined: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(joined rows without NULLs, joined rows with a NULL set aside)."""
-    joined = denormalize(tables["employees"], tables["dept_emp"], tables["departments"], tables["salaries"])
+    if joined is None:
+        joined = denormalize(tables["employees"], tables["dept_emp"], tables["departments"], tables["salaries"])
     has_null = _any_null(schemas.SILVER.names)
     return joined.where(~has_null), joined.where(has_null)
 
 
+def write_silver(ws: Workspace, tables: dict[str, DataFrame]) -> None:
+    """Merge the join of ``tables`` into silver and replace the set-aside rows, in one commit.
+
+    The join feeds two writes (silver and the set-aside rows), so it is
+    persisted (memory, spilling to disk) and computed once; lost blocks are
+    recomputed from the lineage.
+    """
+    joined = denormalize(tables["employees"], tables["dept_emp"], tables["departments"],
+                         tables["salaries"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        source, aside = silver_source(tables, joined)
+        with ambiguity_as_error():
+            merged = ws.stage_snapshot(SILVER, merge_into(ws.read(SILVER), source))
+        ws.commit([merged, ws.stage_snapshot(SILVER_ASIDE, aside.select(*schemas.SILVER.names))])
+    finally:
+        joined.unpersist()
+
+
 def silver_refresh(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Merge the bronze join into silver on (emp_no, from_date, salary, dept_name).
 
@@ -155,10 +188,7 @@ def silver_refresh(spark: SparkSession, ws: Workspace) -> DataFrame:
     before anything is written.
     """
     create_layers(ws)
-    source, aside = silver_source(bronze_frames(ws))
-    with ambiguity_as_error():
-        merged = ws.stage_snapshot(SILVER, merge_into(ws.read(SILVER), source))
-    ws.commit([merged, ws.stage_snapshot(SILVER_ASIDE, aside.select(*schemas.SILVER.names))])
+    write_silver(ws, bronze_frames(ws))
     return ws.read(SILVER)
 
 
@@ -198,10 +228,7 @@ def silver_first_run(spark: SparkSession, source_dir: str, root: str | None = No
     """Silver merged from empty, with the source tables standing in for bronze."""
     ws = Workspace(spark, root or new_workspace_path(spark, "silver"))
     create_layers(ws)
-    src = source_tables(spark, source_dir, HR_SOURCE_TABLES)
-    source, aside = silver_source(src)
-    ws.commit([ws.stage_snapshot(SILVER, merge_into(ws.read(SILVER), source)),
-               ws.stage_snapshot(SILVER_ASIDE, aside.select(*schemas.SILVER.names))])
+    write_silver(ws, source_tables(spark, source_dir, HR_SOURCE_TABLES))
     return ws.read(SILVER)
 
 

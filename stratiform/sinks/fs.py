@@ -33,6 +33,18 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of every file below ``path`` (one recursive listing)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        out.append(it.next().getPath().toString())
+    return out
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``; raises when the store refuses."""
     fs, s = _fs_and_path(spark, src)

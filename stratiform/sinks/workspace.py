@@ -19,9 +19,10 @@ workspace has a single writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,23 +177,24 @@ class Workspace:
         return Staged(replace(cur, version=v, schema=df.schema))
 
     def stage_append(self, name: str, df: DataFrame, key: str | None = None) -> Staged:
-        """Write ``df`` as the next load of a loads table and count what was written.
+        """Write ``df`` as the next load of a loads table, counting rows while writing.
 
-        With ``key``, the largest key of the table is kept up to date from the
-        batch alone, so no later step has to scan the whole table for it.
+        The row count (and, with ``key``, the batch's largest key) are observed
+        during the write itself, so no second pass reads the load back.  With
+        ``key`` the largest key of the whole table is kept up to date from the
+        batch alone, so no later step has to scan the table for it.
         """
         cur = self.table(name)
         if cur.layout != LOADS:
             raise ValueError(f"table {name!r} is not a loads table")
         v = cur.version + 1
         path = f"{self.table_path(name)}/load_id={v}"
-        df.select([f.name for f in cur.schema.fields]).write.mode("overwrite").parquet(path)
-        written = self.spark.read.schema(cur.schema).parquet(path)
-        if key:
-            stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("hi")).first()
-            rows, batch_max = stats["n"], stats["hi"]
-        else:
-            rows, batch_max = written.count(), None
+        obs = Observation(f"append_{uuid.uuid4().hex}")
+        metrics = [F.count(F.lit(1)).alias("rows")] + ([F.max(key).alias("hi")] if key else [])
+        (df.select([f.name for f in cur.schema.fields]).observe(obs, *metrics)
+         .write.mode("overwrite").parquet(path))
+        stats = obs.get
+        rows, batch_max = stats["rows"], stats.get("hi")
         max_key = cur.max_key
         if batch_max is not None:
             max_key = batch_max if max_key is None else max(max_key, batch_max)
