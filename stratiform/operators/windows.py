@@ -71,7 +71,7 @@ def dense_key(df: DataFrame, order_by: list, start: int = 0, name: str = "row_ke
     pid = F.shiftright(mid, 33)
     (df.orderBy(*_ordered(order_by))
      .select(*df.columns, pid.alias("_pid"), (mid - F.shiftleft(pid, 33)).alias("_local"))
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     placed = spark.read.parquet(path)
     sizes = dict(placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = [], 0

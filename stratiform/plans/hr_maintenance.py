@@ -114,7 +114,7 @@ def partitioned_write(spark: SparkSession, source_dir: str, root: str | None = N
     path = f"{root or new_workspace_path(spark, 'partitioned')}/bronze_employees"
     src = source_table(spark, source_dir, "employees")
     n = files_per_task_split or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    src.repartitionByRange(n, by, "emp_no").write.mode("overwrite").partitionBy(by).parquet(path)
+    src.repartitionByRange(n, by, "emp_no").write.partitionBy(by).parquet(path)
     written = read_partitioned(spark, path)
     return written.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
 

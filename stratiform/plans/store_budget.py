@@ -98,7 +98,7 @@ def split_chunks(df: DataFrame, order_by: list, path: str, rows_per_chunk: int =
     chunk_no = F.floor(F.col("_pos") / F.lit(rows_per_chunk))
     kept = numbered if max_chunks is None else numbered.where(chunk_no < F.lit(max_chunks))
     staged = kept.select(*df.columns, (chunk_no * F.lit(rows_per_chunk)).cast(T.LongType()).alias("chunk"))
-    (staged.repartition("chunk").write.mode("overwrite").option("compression", "snappy")
+    (staged.repartition("chunk").write.option("compression", "snappy")
      .partitionBy("chunk").parquet(path))
     schema = T.StructType(df.schema.fields + [T.StructField("chunk", T.LongType())])
     return df.sparkSession.read.schema(schema).parquet(path)

@@ -3,17 +3,20 @@
 Plain Parquet has no MERGE, UPDATE or time travel, so a workspace keeps, for
 every table it holds, numbered versions that stay readable:
 
-* a **snapshot** table writes each version as its own folder ``v=N``
+* a **snapshot** table writes each version as its own folder
   (silver, gold, state tables, full copies);
-* a **loads** table appends one folder ``load_id=N`` per run; version ``v``
-  is the union of loads ``first_load .. v`` (bronze, warehouse tables).
-
-Data folders are staged first and only become visible when a small catalog
-manifest (``_catalog/commit-S.json``, one entry per table) is published.  A run that stops
-before its commit leaves every earlier version unchanged; its retry reuses the
-same version numbers and overwrites its own partial output, so nothing is lost
-or loaded twice.  Several tables staged together change together.  Each
-workspace has a single writer at a time.
+* a **loads** table appends one folder per run; version ``v`` is the union
+  of the loads committed up to ``v`` since the last truncation (bronze,
+  warehouse tables).
+
+Every staged folder is new (``v=N/<attempt>`` or ``load_id=N/<attempt>``) and
+only becomes visible when a small catalog manifest
+(``_catalog/commit-S.json``, one entry per table listing its data folders) is
+published.  A run that stops before its commit leaves every earlier version
+unchanged and its folders unreferenced; its retry writes fresh folders under
+the same version numbers, so nothing is lost, loaded twice or deleted.
+Several tables staged together change together.  Each workspace has a single
+writer at a time.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ class TableState:
     mark: int | None = None
     max_key: int | None = None
     progress: str | None = None
+    data: tuple = ()
 
 
 
@@ -85,7 +89,8 @@ class Workspace:
     def _load(self, seq: int) -> dict[str, TableState]:
         entries = json.loads(fs.read_text(self.spark, self._manifest(seq)))
         return {e["name"]: TableState(e["name"], e["layout"], e["version"], e["first_load"],
-                                      T.StructType.fromJson(e["schema"]), e["mark"], e["max_key"], e["progress"])
+                                      T.StructType.fromJson(e["schema"]), e["mark"], e["max_key"], e["progress"],
+                                      tuple(e.get("data", ())))
                 for e in entries}
 
     def state(self, refresh: bool = False) -> dict[str, TableState]:
@@ -117,7 +122,8 @@ class Workspace:
             new[name] = replace(new[name], progress=note)
         seq = 0 if self._seq is None else self._seq + 1
         entries = [{"name": t.name, "layout": t.layout, "version": t.version, "first_load": t.first_load,
-                    "schema": t.schema.jsonValue(), "mark": t.mark, "max_key": t.max_key, "progress": t.progress}
+                    "schema": t.schema.jsonValue(), "mark": t.mark, "max_key": t.max_key, "progress": t.progress,
+                    "data": list(t.data)}
                    for t in new.values()]
         fs.write_text_atomic(self.spark, self._manifest(seq), json.dumps(entries))
         self._state, self._seq = new, seq
@@ -157,24 +163,22 @@ class Workspace:
         if v < 0 or v > cur.version:
             raise ValueError(f"table {name!r} has versions 0..{cur.version}, not {v}")
         st = self._history(name, v)
-        empty = self.spark.createDataFrame([], st.schema)
+        if not st.data:
+            return self.spark.createDataFrame([], st.schema)
         path = self.table_path(name)
-        if st.layout == SNAPSHOT:
-            if v == 0 and not fs.exists(self.spark, f"{path}/v=0"):
-                return empty
-            return self.spark.read.schema(st.schema).parquet(f"{path}/v={v}")
-        if v < (st.first_load or 1) or not fs.exists(self.spark, path):
-            return empty
-        with_load = T.StructType(st.schema.fields + [T.StructField("load_id", T.LongType())])
-        return (self.spark.read.schema(with_load).option("basePath", path).parquet(path)
-                .where(F.col("load_id").between(st.first_load, v)).drop("load_id"))
+        return self.spark.read.schema(st.schema).parquet(*[f"{path}/{d}" for d in st.data])
+
+    def _new_folder(self, name: str, label: str) -> tuple[str, str]:
+        folder = f"{label}/{uuid.uuid4().hex}"
+        return folder, f"{self.table_path(name)}/{folder}"
 
     def stage_snapshot(self, name: str, df: DataFrame) -> Staged:
         """Write ``df`` as the next version of a snapshot table (not yet visible)."""
         cur = self.table(name)
         v = cur.version + 1
-        df.write.mode("overwrite").parquet(f"{self.table_path(name)}/v={v}")
-        return Staged(replace(cur, version=v, schema=df.schema))
+        folder, path = self._new_folder(name, f"v={v}")
+        df.write.parquet(path)
+        return Staged(replace(cur, version=v, schema=df.schema, data=(folder,)))
 
     def stage_append(self, name: str, df: DataFrame, key: str | None = None) -> Staged:
         """Write ``df`` as the next load of a loads table, counting rows while writing.
@@ -188,27 +192,29 @@ class Workspace:
         if cur.layout != LOADS:
             raise ValueError(f"table {name!r} is not a loads table")
         v = cur.version + 1
-        path = f"{self.table_path(name)}/load_id={v}"
+        folder, path = self._new_folder(name, f"load_id={v}")
         obs = Observation(f"append_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")] + ([F.max(key).alias("hi")] if key else [])
-        (df.select([f.name for f in cur.schema.fields]).observe(obs, *metrics)
-         .write.mode("overwrite").parquet(path))
+        df.select([f.name for f in cur.schema.fields]).observe(obs, *metrics).write.parquet(path)
         stats = obs.get
         rows, batch_max = stats["rows"], stats.get("hi")
         max_key = cur.max_key
         if batch_max is not None:
             max_key = batch_max if max_key is None else max(max_key, batch_max)
-        return Staged(replace(cur, version=v, max_key=max_key), rows, batch_max)
+        return Staged(replace(cur, version=v, max_key=max_key, data=cur.data + (folder,)), rows, batch_max)
 
     def stage_truncate(self, name: str) -> Staged:
         """The next version is empty; earlier versions stay readable."""
         cur = self.table(name)
         v = cur.version + 1
         if cur.layout == LOADS:
-            return Staged(replace(cur, version=v, first_load=v + 1, max_key=None), 0)
+            return Staged(replace(cur, version=v, first_load=v + 1, max_key=None, data=()), 0)
         return self.stage_snapshot(name, self.spark.createDataFrame([], cur.schema))
 
     def read_load(self, name: str, load_id: int) -> DataFrame:
-        """Only the rows of one load of a loads table."""
+        """Only the rows of one committed load of a loads table."""
         cur = self.table(name)
-        return self.spark.read.schema(cur.schema).parquet(f"{self.table_path(name)}/load_id={load_id}")
+        folders = [d for d in cur.data if d.startswith(f"load_id={load_id}/")]
+        if not folders:
+            raise ValueError(f"table {name!r} has no committed load {load_id}")
+        return self.spark.read.schema(cur.schema).parquet(f"{self.table_path(name)}/{folders[0]}")

@@ -46,7 +46,7 @@ def d(year: int, month: int = 1, day: int = 1) -> dt.date:
 def write_tables(spark, folder, tables: dict) -> str:
     """Write {name: (rows, schema)} as <folder>/<name>.parquet and return the folder."""
     for name, (rows, schema) in tables.items():
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

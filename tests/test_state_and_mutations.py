@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,7 +173,7 @@ def test_split_into_chunks(spark, tmp_path):
 
 def _land(spark, tmp_path, landing, name, rows):
     """Write one landed Parquet file named ``name`` (made-up rows for the test)."""
-    staging = tmp_path / f"staging-{name}"
+    staging = tmp_path / f"staging-{name}-{uuid.uuid4().hex}"
     spark.createDataFrame(rows, schemas.STORE_BUDGET_DATA).coalesce(1).write.parquet(str(staging))
     part = next(p for p in staging.iterdir() if p.name.startswith("part-"))
     part.rename(landing / name)

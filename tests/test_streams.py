@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 import pytest
@@ -31,8 +33,8 @@ FILES = {
 def land(spark, tmp_path, landing, files):
     landing.mkdir(exist_ok=True)
     for name, rows in files.items():
-        staging = tmp_path / f"staging-{name}"
-        spark.createDataFrame(rows, schemas.STORE_BUDGET_DATA).coalesce(1).write.mode("overwrite").parquet(
+        staging = tmp_path / f"staging-{name}-{uuid.uuid4().hex}"
+        spark.createDataFrame(rows, schemas.STORE_BUDGET_DATA).coalesce(1).write.parquet(
             str(staging))
         next(p for p in staging.iterdir() if p.name.startswith("part-")).rename(landing / name)
 
