@@ -31,8 +31,11 @@ def row_counts(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES) -> Da
     return reduce(DataFrame.unionByName, [row_count(source_table(spark, source_dir, t), t) for t in tables])
 
 
-def approx_duplicate_audit(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and estimated distinct keys per table: a one-pass duplicate screen without a shuffle."""
+def approx_duplicate_audit(spark: SparkSession, source_dir: str, rsd: float = 0.015) -> DataFrame:
+    """Exact rows and estimated distinct keys per table: a one-pass duplicate screen without a shuffle.
+
+    A relative standard error of 1.5% keeps a 5% error more than three standard errors away.
+    """
     parts = [approx_distinct_keys(source_table(spark, source_dir, t), keys, rsd)
              .select(F.lit(t).alias("table_name"), "rows", "distinct_keys") for t, keys in DUPLICATE_SCREEN_KEYS]
     return reduce(DataFrame.unionByName, parts)

@@ -92,13 +92,20 @@ def test_incremental_replay_against_python(spark, sf, tmp_path):
     assert got == expected
 
 
-def test_approx_distinct_within_five_percent(spark, sf):
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_approx_distinct_within_five_percent(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    report = {r.table_name: r for r in audits.approx_duplicate_audit(spark, source).collect()}
     for table, keys in audits.DUPLICATE_SCREEN_KEYS:
-        df = source_table(spark, sf, table)
-        est = approx_distinct_keys(df, keys).first()
+        df = source_table(spark, source, table)
         exact = df.select(*keys).distinct().count()
-        assert est.rows == df.count()
-        assert abs(est.distinct_keys - exact) <= 0.05 * exact
+        assert report[table].rows == df.count()
+        assert abs(report[table].distinct_keys - exact) <= 0.05 * exact
+
+
+def test_approx_distinct_counts_null_parts_as_values(spark):
+    df = spark.createDataFrame([(None, 1), (1, None), (None, None), (None, None), (1, 1)], "a long, b long")
+    assert approx_distinct_keys(df, ["a", "b"]).first().distinct_keys == 4
 
 
 def test_approx_percentiles_within_two_percent(spark, sf):
