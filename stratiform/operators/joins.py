@@ -50,9 +50,14 @@ def current_assignment(dept_emp: DataFrame) -> DataFrame:
     """Stints whose dates equal both of their person's latest dates.
 
     The maxima are aggregated (map-side partial aggregation keeps a busy person
-    cheap) and joined back on all three columns, which adaptive execution can
-    split if one person dominates.  A person whose maxima come from different
-    rows has no current row; tied rows all appear.
+    cheap) and joined back on ``emp_no``, the partitioning the aggregate
+    already has, so only the stints are shuffled; adaptive execution splits
+    the join if one person dominates.  A person whose maxima come from
+    different rows has no current row; tied rows all appear.
     """
-    return dept_emp.join(latest_dates(dept_emp), ["emp_no", "from_date", "to_date"], "inner").select(
-        "emp_no", "dept_no", "from_date", "to_date")
+    latest = latest_dates(dept_emp).select("emp_no", F.col("from_date").alias("_from"), F.col("to_date").alias("_to"))
+    # A date can never exceed its person's maximum, so ">=" means "=" here; it
+    # keeps the dates out of the join keys, which stay the aggregate's emp_no.
+    return (dept_emp.join(latest, "emp_no", "inner")
+            .where((F.col("from_date") >= F.col("_from")) & (F.col("to_date") >= F.col("_to")))
+            .select("emp_no", "dept_no", "from_date", "to_date"))

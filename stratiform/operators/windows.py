@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratiform.operators.joins import small_side
 from stratiform.session import new_workspace_path
 
 
@@ -45,11 +46,13 @@ def lowest_per_group(df: DataFrame, group: str, value: str, floor, cols: list[st
 
     Equivalent to ranking by ``value`` ascending and keeping rank 1 (ties and
     repeats all kept), but computed as a partially aggregated minimum joined
-    back on (group, value), so a crowded group is never one task.  Adaptive
-    execution broadcasts the minima when they turn out small.
+    back on (group, value), so a crowded group is never one task.  The minima
+    hold one row per group; when a capped count proves them small they are
+    broadcast and the rows are never shuffled, otherwise both sides are
+    shuffled on (group, value).
     """
     kept = df.where(F.col(value) > F.lit(floor))
-    lows = kept.groupBy(group).agg(F.min(value).alias("_low")).withColumnRenamed(group, "_grp")
+    lows = small_side(kept.groupBy(group).agg(F.min(value).alias("_low")).withColumnRenamed(group, "_grp"))
     joined = kept.join(lows, (kept[group] == lows["_grp"]) & (kept[value] == lows["_low"]), "inner")
     out = joined.select(*[kept[c] for c in cols], F.lit(1).cast(T.IntegerType()).alias(rank_name))
     return out.orderBy(F.col(value).desc()) if order_desc else out
