@@ -14,7 +14,7 @@ from stratiform.operators.windows import dense_key
 from stratiform.session import new_workspace_path
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
 from stratiform.sources.jdbc import FileTable, jdbc_scan
-from stratiform.sources.tables import source_table
+from stratiform.sources.tables import csv_scan, source_table
 
 STATE = "sync_config"
 PLANES_JOB = "planes_to_warehouse"
@@ -49,8 +49,14 @@ def update_state_mark(spark: SparkSession, source_dir: str, root: str | None = N
     return ws.read(STATE)
 
 
+def read_partitions(mark, hi, keys_per_partition: int = 1_000_000, most: int = 512) -> int:
+    """Parallel database reads for the key range (mark, hi]: one per ``keys_per_partition`` keys."""
+    lo = 0 if mark is None else mark
+    return int(max(1, min(most, (hi - lo) // keys_per_partition + 1)))
+
+
 def incremental_sync(spark: SparkSession, ws: Workspace, job_name: str, resolve_source, key: str = "pri_key",
-                     target: str = "warehouse_planes", num_partitions: int = 1) -> DataFrame:
+                     target: str = "warehouse_planes", num_partitions: int | None = None) -> DataFrame:
     """Copy the source rows above the job's mark to the warehouse table, then store the new mark.
 
     Steps: read the job's state row and decode its settings (malformed
@@ -76,6 +82,8 @@ def incremental_sync(spark: SparkSession, ws: Workspace, job_name: str, resolve_
         ws.create(target, schemas.PLANES_WAREHOUSE, LOADS)
     if hi is None or (mark is not None and hi <= mark):
         return spark.createDataFrame([], schemas.PLANES_WAREHOUSE)
+    if num_partitions is None:
+        num_partitions = read_partitions(mark, hi)
     rows = jdbc_scan(spark, source, key, above=mark, up_to=hi, num_partitions=num_partitions)
     appended = ws.stage_append(target, conform_types(widen_shorts(rows), schemas.PLANES_WAREHOUSE), key=key)
     new_state = ws.stage_snapshot(STATE, set_mark(state, job_name, hi))
@@ -98,8 +106,7 @@ def read_csv_numbered(spark: SparkSession, path: str, schema) -> DataFrame:
     File order is (file, split start, position inside the split), so the
     file is still read by many tasks in parallel.
     """
-    raw = (spark.read.schema(schema).option("header", "false").option("nullValue", "NA")
-           .option("mode", "FAILFAST").option("multiLine", "false").csv(path)
+    raw = (csv_scan(spark, path, schema)
            .select("*", F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"))
            .withColumn("_row", F.monotonically_increasing_id()))

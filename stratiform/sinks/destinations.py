@@ -9,6 +9,21 @@ from pyspark.sql import DataFrame
 from stratiform.sinks.workspace import LOADS, Workspace
 
 
+def table_append(df: DataFrame, table: str) -> None:
+    """Append to a catalog table, matching columns by name; nothing is de-duplicated."""
+    df.write.mode("append").saveAsTable(table)
+
+
+def insert_select(df: DataFrame, table: str) -> None:
+    """Append to a catalog table, matching columns by position (INSERT INTO ... SELECT)."""
+    df.write.insertInto(table)
+
+
+def warehouse_append(df: DataFrame, fmt: str, options: dict) -> None:
+    """Append to a warehouse table through the connector ``fmt`` (for example a staging-bucket load)."""
+    df.write.format(fmt).options(**options).mode("append").save()
+
+
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None, batchsize: int = 10000) -> None:
     """Append to a database table with batched inserts from every task."""
     props = {"batchsize": str(batchsize), **(properties or {})}

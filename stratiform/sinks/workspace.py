@@ -101,6 +101,12 @@ class Workspace:
             self._state = self._load(self._seq) if seqs else {}
         return self._state
 
+    @staticmethod
+    def _entry(t: TableState) -> dict:
+        return {"name": t.name, "layout": t.layout, "version": t.version, "first_load": t.first_load,
+                "schema": t.schema.jsonValue(), "mark": t.mark, "max_key": t.max_key, "progress": t.progress,
+                "data": list(t.data)}
+
     def has(self, name: str) -> bool:
         return name in self.state()
 
@@ -121,10 +127,7 @@ class Workspace:
         for name, note in (progress or {}).items():
             new[name] = replace(new[name], progress=note)
         seq = 0 if self._seq is None else self._seq + 1
-        entries = [{"name": t.name, "layout": t.layout, "version": t.version, "first_load": t.first_load,
-                    "schema": t.schema.jsonValue(), "mark": t.mark, "max_key": t.max_key, "progress": t.progress,
-                    "data": list(t.data)}
-                   for t in new.values()]
+        entries = [self._entry(t) for t in new.values()]
         fs.write_text_atomic(self.spark, self._manifest(seq), json.dumps(entries))
         self._state, self._seq = new, seq
         return seq
@@ -139,6 +142,22 @@ class Workspace:
             self.commit([st])
         return st
 
+    def drop(self, names) -> None:
+        """Remove tables from the catalog in one commit, e.g. before rebuilding a layer.
+
+        Their folders are left in place (nothing is deleted); earlier manifests
+        still describe them.
+        """
+        new = {n: t for n, t in self.state().items() if n not in set(names)}
+        seq = 0 if self._seq is None else self._seq + 1
+        entries = [self._entry(t) for t in new.values()]
+        fs.write_text_atomic(self.spark, self._manifest(seq), json.dumps(entries))
+        self._state, self._seq = new, seq
+
+    def mark(self, name: str):
+        """The stored key mark of a table (None when unset or when the table is unknown)."""
+        return self.table(name).mark if self.has(name) else None
+
     def ensure(self, name: str, schema: T.StructType, layout: str = SNAPSHOT) -> None:
         if not self.has(name):
             self.create(name, schema, layout)

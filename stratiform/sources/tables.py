@@ -36,3 +36,12 @@ def warehouse_scan(spark: SparkSession, fmt: str, options: dict) -> DataFrame:
 def inline_rows(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
     """Typed literal rows, used to seed state tables."""
     return spark.createDataFrame(rows, schema)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA") -> DataFrame:
+    """Read headerless CSV under the given column names and types; ``null_value`` reads as NULL.
+
+    Malformed lines fail the read instead of turning into NULLs.
+    """
+    return (spark.read.schema(schema).option("header", "false").option("nullValue", null_value)
+            .option("mode", "FAILFAST").csv(path))

@@ -235,3 +235,30 @@ def test_settings_decode_and_malformed_settings_fail(spark):
         df = spark.createDataFrame([("j", 1, bad)], schemas.SYNC_CONFIG)
         with pytest.raises(Exception):
             sync.decode_settings(df).collect()
+
+
+def test_drop_tables_keeps_other_tables_and_old_manifests(spark, tmp_path):
+    ws = _ws(tmp_path, spark)
+    ws.create("a", schemas.SALARIES, LOADS)
+    ws.create("b", schemas.SALARIES, LOADS)
+    ws.commit([ws.stage_append("a", _salaries(spark, [1]))])
+    ws.drop(["a"])
+    fresh = Workspace(spark, ws.root)
+    assert not fresh.has("a") and fresh.has("b")
+    assert fresh.mark("a") is None
+
+
+def test_quality_gate_raises_on_violations(spark, sf):
+    from stratiform.operators.quality import ConstraintViolation, require_clean
+    from stratiform.plans import hr_reports
+    with pytest.raises(ConstraintViolation):
+        require_clean(hr_reports.data_quality_audit(spark, sf))
+    clean = spark.createDataFrame([("t", "not_null", "c", 0)], "table_name string, rule string, column_name string, "
+                                  "violations bigint")
+    require_clean(clean)
+
+
+def test_read_partitions_grow_with_the_key_range():
+    assert sync.read_partitions(None, 10) == 1
+    assert sync.read_partitions(0, 5_000_000) == 6
+    assert sync.read_partitions(0, 10**12) == 512
