@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a capped count: it stops after ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df`` unchanged.
 
@@ -16,9 +21,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     rows), so a dimension that grows past the bound falls back to a shuffle
     join instead of exhausting executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def denormalize(employees: DataFrame, dept_emp: DataFrame, departments: DataFrame, salaries: DataFrame,

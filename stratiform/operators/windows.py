@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratiform.operators.joins import small_side
+from stratiform.operators.joins import has_at_most
 from stratiform.session import new_workspace_path
 
 
@@ -41,7 +41,7 @@ def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str], name: st
 
 
 def lowest_per_group(df: DataFrame, group: str, value: str, floor, cols: list[str], rank_name: str = "Rank",
-                     order_desc: bool = True) -> DataFrame:
+                     order_desc: bool = True, group_domain: DataFrame | None = None) -> DataFrame:
     """Per ``group``, every row whose ``value`` is the group's smallest value above ``floor``.
 
     Equivalent to ranking by ``value`` ascending and keeping rank 1 (ties and
@@ -49,10 +49,15 @@ def lowest_per_group(df: DataFrame, group: str, value: str, floor, cols: list[st
     back on (group, value), so a crowded group is never one task.  The minima
     hold one row per group; when a capped count proves them small they are
     broadcast and the rows are never shuffled, otherwise both sides are
-    shuffled on (group, value).
+    shuffled on (group, value).  ``group_domain``, a cheaper DataFrame with at
+    least as many rows as there are groups (for example the distinct groups of
+    a raw table that ``df`` was aggregated from), can carry that proof instead
+    of the minima themselves.
     """
     kept = df.where(F.col(value) > F.lit(floor))
-    lows = small_side(kept.groupBy(group).agg(F.min(value).alias("_low")).withColumnRenamed(group, "_grp"))
+    lows = kept.groupBy(group).agg(F.min(value).alias("_low")).withColumnRenamed(group, "_grp")
+    if has_at_most(lows if group_domain is None else group_domain):
+        lows = F.broadcast(lows)
     joined = kept.join(lows, (kept[group] == lows["_grp"]) & (kept[value] == lows["_low"]), "inner")
     out = joined.select(*[kept[c] for c in cols], F.lit(1).cast(T.IntegerType()).alias(rank_name))
     return out.orderBy(F.col(value).desc()) if order_desc else out

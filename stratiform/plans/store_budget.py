@@ -63,8 +63,11 @@ def lowest_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lowest_per_group_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily lowest Sales above 1000 among the latest version of each line only."""
-    latest = latest_lines(source_table(spark, source_dir, "store_budget"), with_versions=False)
-    return lowest_rows(latest, "BusinessDate", "Sales", SALES_FLOOR, LINE + ["Sales"], order_desc=False)
+    raw = source_table(spark, source_dir, "store_budget")
+    latest = latest_lines(raw, with_versions=False)
+    days = raw.select("BusinessDate").distinct()
+    return lowest_rows(latest, "BusinessDate", "Sales", SALES_FLOOR, LINE + ["Sales"], order_desc=False,
+                       group_domain=days)
 
 
 def file_lineage(df: DataFrame) -> DataFrame:
