@@ -177,3 +177,9 @@ def test_silver_rerun_on_repeated_keys_fails_and_keeps_silver(spark, sf, tmp_pat
     with pytest.raises(AmbiguousMergeError):
         hr.silver_refresh(spark, ws)
     assert Workspace(spark, root).read("silver").count() == first
+
+
+def test_dense_key_plan_has_no_global_window(spark, sf):
+    plan = plan_text(spark, store_budget.dense_key(spark, sf))
+    assert "Window" not in plan
+    assert "BroadcastExchange" not in plan
