@@ -3,7 +3,7 @@ surrogate keys and fixed-size chunking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +70,31 @@ def lowest_per_group_latest(spark: SparkSession, source_dir: str) -> DataFrame:
                        group_domain=days)
 
 
+def restatements(df: DataFrame) -> DataFrame:
+    """Every later version of a budget line beside the version it replaced.
+
+    Copies (same five values) count once.  Versions of a line are ordered by
+    modification time, then Sales with NULL lowest; each version after the
+    first is one row with the previous and new Sales and times and the hours
+    between them.  The window runs over one line's distinct versions, a small
+    group however large the table is.
+    """
+    facts = df.select(*FACT).distinct()
+    w = Window.partitionBy(*LINE).orderBy(F.col("sysDateModified").asc(), F.col("Sales").asc_nulls_first())
+    versioned = facts.select(*FACT, F.row_number().over(w).alias("version"),
+                             F.lag("Sales").over(w).alias("previous_sales"),
+                             F.lag("sysDateModified").over(w).alias("previous_modified"))
+    hours = (F.unix_micros(F.col("sysDateModified")) - F.unix_micros(F.col("previous_modified"))) / F.lit(3.6e9)
+    return versioned.where(F.col("version") > 1).select(
+        *LINE, "version", "previous_sales", F.col("Sales").alias("sales"), "previous_modified",
+        F.col("sysDateModified").alias("modified"), hours.cast(T.DoubleType()).alias("hours_after_previous"))
+
+
+def store_budget_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restated budget lines: each correction with the value and time it replaced."""
+    return restatements(source_table(spark, source_dir, "store_budget"))
+
+
 def file_lineage(df: DataFrame) -> DataFrame:
     """Per landed file: rows, stores, business-day and modification-time range, NULL Sales."""
     return df.groupBy("landed_file").agg(
@@ -183,3 +208,17 @@ SELECT StoreId, BusinessDate, BudgetLine, Sales, sysDateModified, landed_file,
                                       Sales NULLS FIRST) - 1) / 1000) * 1000 AS BIGINT) AS chunk
 FROM store_budget
 """
+
+# Reference SQL for restated lines: each later distinct version beside the one before it.
+STORE_BUDGET_RESTATEMENTS_SQL = """
+WITH facts AS (SELECT DISTINCT StoreId, BusinessDate, BudgetLine, Sales, sysDateModified FROM store_budget),
+versioned AS (
+  SELECT *, row_number() OVER w AS version, lag(Sales) OVER w AS previous_sales,
+         lag(sysDateModified) OVER w AS previous_modified
+  FROM facts
+  WINDOW w AS (PARTITION BY StoreId, BusinessDate, BudgetLine ORDER BY sysDateModified, Sales NULLS FIRST))
+SELECT StoreId, BusinessDate, BudgetLine, CAST(version AS INTEGER) AS version, previous_sales, Sales AS sales,
+       previous_modified, sysDateModified AS modified,
+       (epoch_us(sysDateModified) - epoch_us(previous_modified)) / 3.6e9 AS hours_after_previous
+FROM versioned WHERE version > 1
+"""

@@ -36,6 +36,8 @@ CASES = [
     ("lowest_per_group_latest", store_budget.lowest_per_group_latest, store_budget.LOWEST_PER_GROUP_LATEST_SQL, SB),
     ("file_lineage_report", store_budget.file_lineage_report, store_budget.FILE_LINEAGE_SQL, SB),
     ("dense_key", store_budget.dense_key, store_budget.DENSE_KEY_SQL, SB),
+    ("store_budget_restatements", store_budget.store_budget_restatements,
+     store_budget.STORE_BUDGET_RESTATEMENTS_SQL, SB),
     ("duplicate_tailnums", audits.duplicate_tailnums, audits.DUPLICATE_TAILNUMS_SQL, ["planes"]),
     ("row_count", audits.row_counts, audits.ROW_COUNT_SQL, audits.SOURCE_TABLES),
 ]
