@@ -356,3 +356,19 @@ INCREMENTAL_LOAD_SQL = """
 SELECT * FROM salaries
 WHERE emp_no IS NOT NULL AND salary IS NOT NULL AND from_date IS NOT NULL AND to_date IS NOT NULL
 """
+
+
+def gated_bronze_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Run the source constraint audit first and load bronze only when it finds nothing.
+
+    Raises :class:`~stratiform.operators.quality.ConstraintViolation` (and
+    writes nothing) when any NOT NULL, key, reference, allowed-value or width
+    rule is broken; otherwise returns the bronze load report.
+    """
+    from stratiform.operators.quality import constraint_report, require_clean
+
+    sources = source_tables(spark, source_dir, HR_SOURCE_TABLES)
+    require_clean(constraint_report(sources, schemas.HR_NOT_NULL, schemas.HR_KEYS, schemas.HR_REFERENCES,
+                                    [("employees", "gender", schemas.GENDERS)], schemas.HR_WIDTHS,
+                                    small_parents=("departments",)))
+    return bronze_load(spark, sources, Workspace(spark, root or new_workspace_path(spark, "gated")))

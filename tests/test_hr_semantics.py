@@ -52,3 +52,13 @@ def test_lowest_per_day(spark, hand):
 
 def test_medallion_matches_first_runs(spark, hand):
     assert bag(hr.medallion_run(spark, hand).collect()) == bag(hr.gold_first_run(spark, hand).collect())
+
+
+def test_gated_load_refuses_dirty_tables_and_loads_clean_ones(spark, hand, sf, tmp_path):
+    from stratiform.operators.quality import ConstraintViolation
+    from stratiform.sinks import fs
+    with pytest.raises(ConstraintViolation):
+        hr.gated_bronze_load(spark, sf, str(tmp_path / "dirty"))
+    assert not fs.exists(spark, str(tmp_path / "dirty"))
+    report = {r.table_name: r.rows_loaded for r in hr.gated_bronze_load(spark, hand, str(tmp_path / "clean")).collect()}
+    assert report["employees"] == 4 and report["salaries"] == 4
