@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,6 +102,30 @@ def data_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
                                      schemas.HR_WIDTHS, small_parents=("departments",))
 
 
+def pay_history_breaks(salaries: DataFrame) -> DataFrame:
+    """Consecutive pay rows of a person that leave a gap or overlap between them.
+
+    Exact repeats count once.  A person's rows are ordered by from_date (then
+    to_date and salary); each row is compared with the next: ``gap`` when the
+    next starts after this one ends, ``overlap`` when it starts before.  The
+    window runs over one person's distinct pay rows.
+    """
+    rows = salaries.select("emp_no", "from_date", "to_date", "salary").where(
+        F.col("emp_no").isNotNull() & F.col("from_date").isNotNull() & F.col("to_date").isNotNull()).distinct()
+    w = Window.partitionBy("emp_no").orderBy("from_date", "to_date", F.col("salary").asc_nulls_first())
+    paired = rows.select("*", F.lead("from_date").over(w).alias("next_from_date"))
+    days = F.datediff(F.col("next_from_date"), F.col("to_date"))
+    return (paired.where(F.col("next_from_date").isNotNull() & (days != 0))
+            .select("emp_no", "from_date", "to_date", "next_from_date",
+                    F.when(days > 0, F.lit("gap")).otherwise(F.lit("overlap")).alias("kind"),
+                    F.abs(days).alias("days")))
+
+
+def salary_history_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps and overlaps in each person's pay history."""
+    return pay_history_breaks(source_table(spark, source_dir, "salaries"))
+
+
 def sorted_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees in ascending emp_no order."""
     return source_table(spark, source_dir, "employees").orderBy("emp_no")
@@ -218,3 +242,18 @@ CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
     f"count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_keys "
     f"FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
     for c, col, p, pc in schemas.HR_REFERENCES)
+
+SALARY_HISTORY_GAPS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT emp_no, from_date, to_date, salary FROM salaries
+  WHERE emp_no IS NOT NULL AND from_date IS NOT NULL AND to_date IS NOT NULL),
+paired AS (
+  SELECT *, lead(from_date) OVER (PARTITION BY emp_no ORDER BY from_date, to_date, salary NULLS FIRST)
+            AS next_from_date
+  FROM rows)
+SELECT emp_no, from_date, to_date, next_from_date,
+       CASE WHEN datediff('day', to_date, next_from_date) > 0 THEN 'gap' ELSE 'overlap' END AS kind,
+       CAST(abs(datediff('day', to_date, next_from_date)) AS INTEGER) AS days
+FROM paired
+WHERE next_from_date IS NOT NULL AND datediff('day', to_date, next_from_date) <> 0
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("check_domain", hr_reports.check_domain, hr_reports.CHECK_DOMAIN_SQL, HR),
     ("sorted_listing", hr_reports.sorted_listing, hr_reports.SORTED_LISTING_SQL, HR),
     ("missed_late_rows", hr_reports.missed_late_rows, hr_reports.MISSED_LATE_ROWS_SQL, HR),
+    ("salary_history_gaps", hr_reports.salary_history_gaps, hr_reports.SALARY_HISTORY_GAPS_SQL, HR),
     ("check_not_null", hr_reports.check_not_null, hr_reports.CHECK_NOT_NULL_SQL, HR),
     ("check_length", hr_reports.check_length, hr_reports.CHECK_LENGTH_SQL, HR),
     ("check_unique", hr_reports.check_unique, hr_reports.CHECK_UNIQUE_SQL, HR),
