@@ -54,12 +54,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a path this library created earlier in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    fs.delete(p, True)
-
-
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file so readers see either nothing or the whole file.
 

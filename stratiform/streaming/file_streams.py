@@ -20,7 +20,7 @@ from stratiform import schemas
 from stratiform.operators.windows import lowest_per_group as lowest_rows
 from stratiform.plans.hr import bronze_rules
 from stratiform.operators.quality import failed_rules
-from stratiform.plans.store_budget import FACT, LINE, SALES_FLOOR, latest_lines
+from stratiform.plans.store_budget import FACT, SALES_FLOOR, latest_lines
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Staged, Workspace
 
 
