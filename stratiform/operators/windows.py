@@ -20,21 +20,45 @@ def _ordered(cols) -> list:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def weight_before(df: DataFrame, keys: list[str], order_by: list, weight: str, name: str = "_before") -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over the rows of the same key that come earlier in ``order_by``.
+
+    ``order_by`` must order a key's rows totally.  Rows are range partitioned
+    on (keys, order), so a key with very many rows spans several partitions
+    instead of one task.  Each (partition, key) piece is summed on its own,
+    and a piece's offset is the weight of the same key in earlier partitions,
+    taken from a table with one row per piece.  NULL keys group together.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = _ordered(order_by)
+    # The key travels as one struct: struct equality treats NULL fields as equal,
+    # so NULL keys group and join together with plain equi-joins.
+    ranged = (df.repartitionByRange(n, *_ordered(keys), *order)
+              .withColumn("_pid", F.spark_partition_id()).withColumn("_k", F.struct(*keys)))
+    piece = Window.partitionBy("_pid", "_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(piece), F.lit(0)))
+    # Totals per piece reuse the window's partitioning; only this small table moves again.
+    totals = local.groupBy("_pid", "_k").agg(F.sum(weight).alias("_t"))
+    earlier = Window.partitionBy("_k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", "_k", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, ["_pid", "_k"], "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
+
+
 def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str], name: str = "dup") -> DataFrame:
     """The surplus rows of each key: every row in position 2 or later, with ``name`` = its position.
 
     Rows are ordered within their key by ``order_by`` (then the remaining
     columns, ascending, NULL first), so the result is the same on every run.
-    Exact repeats are counted first, so a key held by many identical rows is
-    one row with a count before the window sees it; positions are then
-    expanded back to one output row per surplus row.  Nothing is removed.
+    Exact repeats are counted first (partial aggregation), so copies never
+    reach a window; positions come from :func:`weight_before`, which never
+    puts one key in one task, and are expanded back to one output row per
+    surplus row.  Nothing is removed.
     """
     cols = df.columns
     rest = [c for c in cols if c not in keys and c not in order_by]
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    w = (Window.partitionBy(*keys).orderBy(*_ordered(order_by + rest))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    placed = counted.withColumn("_before", F.coalesce(F.sum("_m").over(w), F.lit(0)))
+    placed = weight_before(counted.select(*cols, "_m"), keys, order_by + rest, "_m")
     surplus = placed.where(F.col("_before") + F.col("_m") >= 2)
     pos = F.explode(F.sequence(F.greatest(F.col("_before") + 1, F.lit(2)), F.col("_before") + F.col("_m")))
     return surplus.select(*cols, pos.alias("_pos")).select(*cols, F.col("_pos").cast(T.IntegerType()).alias(name))

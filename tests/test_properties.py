@@ -183,3 +183,20 @@ def test_dense_key_plan_has_no_global_window(spark, sf):
     plan = plan_text(spark, store_budget.dense_key(spark, sf))
     assert "Window" not in plan
     assert "BroadcastExchange" not in plan
+
+
+def test_duplicate_positions_for_a_crowded_key_match_python(spark):
+    from stratiform.operators.windows import duplicate_rows
+    # One key holds most rows, with many distinct rows and repeats (made up for the test).
+    rows = [(1, f"n{i % 37:02d}", i % 5) for i in range(400)] + [(k, "x", 0) for k in range(2, 40)]
+    rows += [(None, "z", 1), (None, "z", 1), (None, "a", 2)]
+    df = spark.createDataFrame(rows, "k long, name string, v long").repartition(6)
+    got = bag(duplicate_rows(df, ["k"], ["name", "v"]).collect())
+    expected = []
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for key_rows in by_key.values():
+        ordered = sorted(key_rows, key=lambda r: (r[1], r[2]))
+        expected.extend(r + (i,) for i, r in enumerate(ordered, start=1) if i >= 2)
+    assert got == bag(expected)
