@@ -45,6 +45,55 @@ def weight_before(df: DataFrame, keys: list[str], order_by: list, weight: str, n
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
 
 
+def ordered_context(df: DataFrame, keys: list[str], order_by: list, previous: list[str] = (),
+                    following: list[str] = (), position: str | None = None) -> DataFrame:
+    """Per row, values of the previous and next row of the same key in ``order_by`` and its position.
+
+    Adds ``prev_<c>`` for ``c`` in ``previous``, ``next_<c>`` for ``c`` in
+    ``following`` and, with ``position``, the 1-based position within the key.
+    ``order_by`` must order a key's rows totally.  Like :func:`weight_before`
+    it never puts one key in one task: rows are range partitioned on (keys,
+    order); neighbours inside a partition come from a window over the
+    (partition, key) piece, and a piece's first and last rows take their
+    outside neighbour from a table of piece edges (one row per piece).
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = _ordered(order_by)
+    ranged = (df.repartitionByRange(n, *_ordered(keys), *order)
+              .withColumn("_pid", F.spark_partition_id()).withColumn("_k", F.struct(*keys)))
+    piece = Window.partitionBy("_pid", "_k").orderBy(*order)
+    whole = Window.partitionBy("_pid", "_k")
+    local = ranged.select("*", F.row_number().over(piece).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt"),
+                          *[F.lag(c).over(piece).alias(f"_lp_{c}") for c in previous],
+                          *[F.lead(c).over(piece).alias(f"_ln_{c}") for c in following])
+    # One row per piece: its size and its first and last rows' values.
+    aggs = [F.first("_cnt").alias("_size")]
+    if previous:
+        last_row = F.when(F.col("_rn") == F.col("_cnt"), F.struct(*previous))
+        aggs.append(F.first(last_row, ignorenulls=True).alias("_last"))
+    if following:
+        first_row = F.when(F.col("_rn") == 1, F.struct(*following))
+        aggs.append(F.first(first_row, ignorenulls=True).alias("_first"))
+    edges = local.groupBy("_pid", "_k").agg(*aggs)
+    around = Window.partitionBy("_k").orderBy("_pid")
+    edge_cols = [F.coalesce(F.sum("_size").over(around.rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0)).alias("_earlier")]
+    if previous:
+        edge_cols.append(F.lag("_last").over(around).alias("_prev_piece"))
+    if following:
+        edge_cols.append(F.lead("_first").over(around).alias("_next_piece"))
+    context = edges.select("_pid", "_k", *edge_cols)
+    joined = local.join(context, ["_pid", "_k"], "inner")
+    out = [*df.columns]
+    out += [F.when(F.col("_rn") == 1, F.col(f"_prev_piece.{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}")
+            for c in previous]
+    out += [F.when(F.col("_rn") == F.col("_cnt"), F.col(f"_next_piece.{c}")).otherwise(F.col(f"_ln_{c}"))
+            .alias(f"next_{c}") for c in following]
+    if position:
+        out.append((F.col("_earlier") + F.col("_rn")).alias(position))
+    return joined.select(*out)
+
+
 def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str], name: str = "dup") -> DataFrame:
     """The surplus rows of each key: every row in position 2 or later, with ``name`` = its position.
 

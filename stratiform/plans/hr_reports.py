@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,13 +107,13 @@ def pay_history_breaks(salaries: DataFrame) -> DataFrame:
 
     Exact repeats count once.  A person's rows are ordered by from_date (then
     to_date and salary); each row is compared with the next: ``gap`` when the
-    next starts after this one ends, ``overlap`` when it starts before.  The
-    window runs over one person's distinct pay rows.
+    next starts after this one ends, ``overlap`` when it starts before.
+    Neighbours come from range pieces, so a person with a very long history
+    is never one task.
     """
     rows = salaries.select("emp_no", "from_date", "to_date", "salary").where(
         F.col("emp_no").isNotNull() & F.col("from_date").isNotNull() & F.col("to_date").isNotNull()).distinct()
-    w = Window.partitionBy("emp_no").orderBy("from_date", "to_date", F.col("salary").asc_nulls_first())
-    paired = rows.select("*", F.lead("from_date").over(w).alias("next_from_date"))
+    paired = windows.ordered_context(rows, ["emp_no"], ["from_date", "to_date", "salary"], following=["from_date"])
     days = F.datediff(F.col("next_from_date"), F.col("to_date"))
     return (paired.where(F.col("next_from_date").isNotNull() & (days != 0))
             .select("emp_no", "from_date", "to_date", "next_from_date",

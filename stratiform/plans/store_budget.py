@@ -3,12 +3,13 @@ surrogate keys and fixed-size chunking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratiform import schemas
 from stratiform.operators.windows import dense_key as number_rows
+from stratiform.operators.windows import ordered_context
 from stratiform.operators.windows import lowest_per_group as lowest_rows
 from stratiform.session import new_workspace_path
 from stratiform.sources.tables import source_table
@@ -76,17 +77,16 @@ def restatements(df: DataFrame) -> DataFrame:
     Copies (same five values) count once.  Versions of a line are ordered by
     modification time, then Sales with NULL lowest; each version after the
     first is one row with the previous and new Sales and times and the hours
-    between them.  The window runs over one line's distinct versions, a small
-    group however large the table is.
+    between them.  Neighbours come from range pieces, so even a line with
+    very many versions is never one task.
     """
     facts = df.select(*FACT).distinct()
-    w = Window.partitionBy(*LINE).orderBy(F.col("sysDateModified").asc(), F.col("Sales").asc_nulls_first())
-    versioned = facts.select(*FACT, F.row_number().over(w).alias("version"),
-                             F.lag("Sales").over(w).alias("previous_sales"),
-                             F.lag("sysDateModified").over(w).alias("previous_modified"))
-    hours = (F.unix_micros(F.col("sysDateModified")) - F.unix_micros(F.col("previous_modified"))) / F.lit(3.6e9)
+    versioned = ordered_context(facts, LINE, ["sysDateModified", "Sales"], previous=["Sales", "sysDateModified"],
+                                position="version")
+    hours = (F.unix_micros(F.col("sysDateModified")) - F.unix_micros(F.col("prev_sysDateModified"))) / F.lit(3.6e9)
     return versioned.where(F.col("version") > 1).select(
-        *LINE, "version", "previous_sales", F.col("Sales").alias("sales"), "previous_modified",
+        *LINE, F.col("version").cast(T.IntegerType()).alias("version"), F.col("prev_Sales").alias("previous_sales"),
+        F.col("Sales").alias("sales"), F.col("prev_sysDateModified").alias("previous_modified"),
         F.col("sysDateModified").alias("modified"), hours.cast(T.DoubleType()).alias("hours_after_previous"))
 
 

@@ -200,3 +200,21 @@ def test_duplicate_positions_for_a_crowded_key_match_python(spark):
         ordered = sorted(key_rows, key=lambda r: (r[1], r[2]))
         expected.extend(r + (i,) for i, r in enumerate(ordered, start=1) if i >= 2)
     assert got == bag(expected)
+
+
+def test_ordered_context_for_a_crowded_key_matches_python(spark):
+    from stratiform.operators.windows import ordered_context
+    # One key holds most rows so it spans several range pieces (made up for the test).
+    rows = [(1, i, i * 10) for i in range(300)] + [(k, 0, k) for k in range(2, 30)] + [(None, 1, 5), (None, 2, 6)]
+    df = spark.createDataFrame(rows, "k long, o long, v long").repartition(5)
+    got = bag(ordered_context(df, ["k"], ["o"], previous=["v"], following=["o"], position="pos").collect())
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    expected = []
+    for key_rows in by_key.values():
+        ordered = sorted(key_rows, key=lambda r: r[1])
+        for i, r in enumerate(ordered):
+            expected.append(r + (ordered[i - 1][2] if i > 0 else None,
+                                 ordered[i + 1][1] if i + 1 < len(ordered) else None, i + 1))
+    assert got == bag(expected)
