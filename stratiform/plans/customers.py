@@ -172,3 +172,30 @@ SELECT *, 'added' AS change FROM (SELECT * FROM v1 EXCEPT ALL SELECT * FROM v0)
 UNION ALL
 SELECT *, 'removed' AS change FROM (SELECT * FROM v0 EXCEPT ALL SELECT * FROM v1) AS r
 """
+
+# Reference SQL for all batches applied in order, valid when no batch is ambiguous: a key keeps the
+# rows of the batch that first brought it, unless a later batch holds it once, in which case every
+# copy becomes the row of the last such batch; NULL keys never match and all stay.
+UPSERT_BATCHES_SQL = """
+WITH counted AS (
+  SELECT customer_id, batch_no, count(*) AS n FROM customer_batches
+  WHERE customer_id IS NOT NULL GROUP BY customer_id, batch_no),
+first_batch AS (SELECT customer_id, min(batch_no) AS b0 FROM counted GROUP BY customer_id),
+last_update AS (
+  SELECT c.customer_id, max(c.batch_no) AS bl FROM counted c JOIN first_batch f ON c.customer_id = f.customer_id
+  WHERE c.batch_no > f.b0 AND c.n = 1 GROUP BY c.customer_id)
+SELECT cb.customer_id, cb.name, cb.state, cb.batch_no
+FROM customer_batches cb
+JOIN first_batch f ON cb.customer_id = f.customer_id AND cb.batch_no = f.b0
+LEFT JOIN last_update l ON cb.customer_id = l.customer_id
+WHERE l.bl IS NULL
+UNION ALL
+SELECT customer_id, name, state, batch_no
+FROM (SELECT cb.customer_id, cb.name, cb.state, cb.batch_no, unnest(range(c.n)) AS copy
+      FROM customer_batches cb
+      JOIN last_update l ON cb.customer_id = l.customer_id AND cb.batch_no = l.bl
+      JOIN first_batch f ON cb.customer_id = f.customer_id
+      JOIN counted c ON c.customer_id = f.customer_id AND c.batch_no = f.b0) AS copies
+UNION ALL
+SELECT customer_id, name, state, batch_no FROM customer_batches WHERE customer_id IS NULL
+"""

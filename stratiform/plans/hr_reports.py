@@ -257,3 +257,15 @@ SELECT emp_no, from_date, to_date, next_from_date,
 FROM paired
 WHERE next_from_date IS NOT NULL AND datediff('day', to_date, next_from_date) <> 0
 """
+
+DATA_QUALITY_AUDIT_SQL = f"""
+SELECT table_name, 'not_null' AS rule, column_name, violations FROM ({CHECK_NOT_NULL_SQL}) AS n
+UNION ALL
+SELECT table_name, 'unique', key_columns, surplus_rows FROM ({CHECK_UNIQUE_SQL}) AS u
+UNION ALL
+SELECT child_table, 'foreign_key', child_column, orphan_rows FROM ({CHECK_FOREIGN_KEY_SQL}) AS f
+UNION ALL
+SELECT 'employees', 'domain', 'gender', count(*) FROM ({CHECK_DOMAIN_SQL}) AS d
+UNION ALL
+SELECT table_name, 'length', column_name, violations FROM ({CHECK_LENGTH_SQL}) AS l
+"""
