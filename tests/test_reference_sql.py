@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from stratiform.plans import audits, hr, hr_reports, store_budget
+from stratiform.plans import audits, customers, hr, hr_reports, store_budget
 from tests.conftest import bag, duck_rows
 
 HR = hr.HR_SOURCE_TABLES
@@ -31,6 +31,7 @@ CASES = [
     ("check_length", hr_reports.check_length, hr_reports.CHECK_LENGTH_SQL, HR),
     ("check_unique", hr_reports.check_unique, hr_reports.CHECK_UNIQUE_SQL, HR),
     ("check_foreign_key", hr_reports.check_foreign_key, hr_reports.CHECK_FOREIGN_KEY_SQL, HR),
+    ("data_quality_audit", hr_reports.data_quality_audit, hr_reports.DATA_QUALITY_AUDIT_SQL, HR),
     ("lowest_per_group", store_budget.lowest_per_group, store_budget.LOWEST_PER_GROUP_SQL, SB),
     ("latest_store_budget", store_budget.latest_store_budget, store_budget.LATEST_STORE_BUDGET_SQL, SB),
     ("store_budget_dedupe", store_budget.store_budget_dedupe, store_budget.STORE_BUDGET_DEDUPE_SQL, SB),
@@ -63,3 +64,8 @@ def test_sorted_listing_is_ordered(spark, sf):
 def test_lowest_per_group_is_ordered_by_sales_descending(spark, sf):
     sales = [r.Sales for r in store_budget.lowest_per_group(spark, sf).collect()]
     assert sales == sorted(sales, reverse=True)
+
+
+def test_upsert_batches_matches_reference_sql(spark, sf, tmp_path):
+    got = bag(customers.upsert_batches(spark, sf, str(tmp_path / "c")).collect())
+    assert got == bag(duck_rows(sf, customers.UPSERT_BATCHES_SQL, ["customer_batches"]))
