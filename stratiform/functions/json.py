@@ -12,7 +12,8 @@ def parse_json_object(col: str | Column, schema: T.StructType) -> Column:
 
     Missing fields and JSON nulls give NULL, extra fields are ignored and
     white space anywhere is allowed.  Anything else (not an object, a field of
-    the wrong type) fails the job instead of turning into NULLs.
+    the wrong type) fails the job instead of turning into NULLs; the error
+    never quotes the text, which may hold credentials.
     """
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.trim(F.regexp_replace(c, r"^\s+|\s+$", ""))
@@ -20,7 +21,7 @@ def parse_json_object(col: str | Column, schema: T.StructType) -> Column:
     is_object = trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
     return F.when(c.isNull(), F.lit(None).cast(schema)).when(
         is_object & parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit("settings text is not one JSON object: "), F.substring(c, 1, 40))).cast(schema))
+        F.raise_error(F.lit("settings text is not one JSON object")).cast(schema))
 
 
 def json_fields(df: DataFrame, col: str, schema: T.StructType, drop: tuple = ()) -> DataFrame:
