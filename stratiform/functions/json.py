@@ -16,12 +16,16 @@ def parse_json_object(col: str | Column, schema: T.StructType) -> Column:
     never quotes the text, which may hold credentials.
     """
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.trim(F.regexp_replace(c, r"^\s+|\s+$", ""))
-    parsed = F.from_json(c, schema, {"mode": "FAILFAST"})
-    is_object = trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
-    return F.when(c.isNull(), F.lit(None).cast(schema)).when(
-        is_object & parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.lit("settings text is not one JSON object")).cast(schema))
+    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    # Parsed leniently with a corrupt-record column, so Spark never quotes the
+    # text in an error; a bad record is then refused with a message of our own.
+    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(c, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt"})
+    ok = (trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")) & parsed.isNotNull()
+          & parsed["_corrupt"].isNull())
+    fields = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
+    return F.when(c.isNull(), F.lit(None).cast(schema)).when(ok, fields).otherwise(
+        F.raise_error(F.lit("settings text is not one JSON object of the expected types")).cast(schema))
 
 
 def json_fields(df: DataFrame, col: str, schema: T.StructType, drop: tuple = ()) -> DataFrame:

@@ -262,3 +262,11 @@ def test_read_partitions_grow_with_the_key_range():
     assert sync.read_partitions(None, 10) == 1
     assert sync.read_partitions(0, 5_000_000) == 6
     assert sync.read_partitions(0, 10**12) == 512
+
+
+def test_settings_errors_never_quote_the_text(spark):
+    # Made-up settings with a fake secret, for the test.
+    df = spark.createDataFrame([("j", 1, '{"jdbc_port": "x", "password": "fake-secret-123"}')], schemas.SYNC_CONFIG)
+    with pytest.raises(Exception) as err:
+        sync.decode_settings(df).collect()
+    assert "fake-secret-123" not in str(err.value)
