@@ -186,7 +186,7 @@ def range_replicate(spark: SparkSession, source_dir: str, root: str | None = Non
     if lo is None:
         lo = tables["employees"].agg(F.min("emp_no")).first()[0]
     hi = lo + 450 if hi is None else hi
-    dest = WorkspaceDestination(_ws(spark, root, "replica"), prefix="replica_")
+    dest = WorkspaceDestination(_ws(spark, root, "replica"))
     return replicate_range(tables, dest, lo, hi)
 
 
