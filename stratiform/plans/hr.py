@@ -11,12 +11,11 @@ and earlier versions stay readable.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +30,6 @@ from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
 from stratiform.sources.tables import source_tables
 
 KEY = "emp_no"
-REJECTS = "bronze_rejects"
 SILVER = "silver"
 SILVER_ASIDE = "silver_set_aside"
 GOLD = "gold"
@@ -41,6 +39,15 @@ def bronze(name: str) -> str:
     return f"bronze_{name}"
 
 
+def rejects(name: str) -> str:
+    """The reject table of one bronze table: its rows that broke bronze's rules, with the reasons."""
+    return f"bronze_{name}_rejects"
+
+
+def rejects_schema(table: str) -> T.StructType:
+    return T.StructType(schemas.HR_TABLES[table].fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+
+
 def _any_null(cols) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
@@ -61,13 +68,15 @@ def bronze_rules(table: str) -> list[tuple[str, Column]]:
 
 
 def create_layers(ws: Workspace) -> None:
-    """Declare the bronze, silver, gold and reject tables (empty version 0) in one commit."""
+    """Declare the bronze, reject, silver and gold tables (empty version 0) in one commit."""
     staged = []
     for t in schemas.KEYED_HR_TABLES:
         if not ws.has(bronze(t)):
             staged.append(ws.create(bronze(t), schemas.HR_TABLES[t], LOADS, commit=False))
+        if not ws.has(rejects(t)):
+            staged.append(ws.create(rejects(t), rejects_schema(t), LOADS, commit=False))
     for name, schema, layout in ((bronze("departments"), schemas.DEPARTMENTS, SNAPSHOT),
-                                 (REJECTS, schemas.REJECTS, LOADS), (SILVER, schemas.SILVER, SNAPSHOT),
+                                 (SILVER, schemas.SILVER, SNAPSHOT),
                                  (SILVER_ASIDE, schemas.SILVER, SNAPSHOT), (GOLD, schemas.GOLD, SNAPSHOT)):
         if not ws.has(name):
             staged.append(ws.create(name, schema, layout, commit=False))
@@ -75,17 +84,11 @@ def create_layers(ws: Workspace) -> None:
         ws.commit(staged)
 
 
-def split_by_rules(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows as reject-table records)."""
+def tag_by_rules(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with ``reasons`` (the bronze rules a row breaks, in order) and ``_ok`` (it breaks none)."""
     rules = bronze_rules(table)
-    if not rules:
-        return df, None
-    tagged = df.withColumn("_reasons", failed_rules(rules))
-    accepted = tagged.where(F.size("_reasons") == 0).drop("_reasons")
-    rejected = tagged.where(F.size("_reasons") > 0).select(
-        F.lit(table).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("record"),
-        F.col("_reasons").alias("reasons"))
-    return accepted, rejected
+    reasons = failed_rules(rules) if rules else F.array().cast(T.ArrayType(T.StringType()))
+    return df.withColumn("reasons", reasons).withColumn("_ok", F.size("reasons") == 0)
 
 
 def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspace,
@@ -95,54 +98,43 @@ def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspac
 
     A keyed table takes rows with ``emp_no`` strictly above its mark (all rows
     when the mark is unset, the stored state's mark unless ``marks`` overrides
-    it).  The new mark is the largest ``emp_no`` in the bronze table
-    afterwards, kept current from each batch instead of rescanning bronze.  The
-    appends, the reject records, the departments copy and the new marks become
-    visible in a single catalog commit, so a run that stops midway and is
-    rerun neither repeats nor loses a row.
+    it).  Each batch is read once and written once: rows passing bronze's
+    rules become the next bronze load and the others the next load of the
+    table's reject table, with their reasons.  The new mark is the largest
+    ``emp_no`` in the bronze table afterwards, kept current from each batch
+    instead of rescanning bronze.  The loads, the departments copy and the new
+    marks become visible in a single catalog commit, so a run that stops
+    midway and is rerun neither repeats nor loses a row.  Independent tables
+    are written as concurrent Spark jobs.
 
     Returns one row per table: rows_loaded, rows_rejected, checkmark.
     """
     create_layers(ws)
     marks = marks or {}
-    jobs = {}
+    batches = {}
     for t in tables:
         mark = marks.get(t, ws.table(bronze(t)).mark)
         batch = sources[t] if mark is None else sources[t].where(F.col(KEY) > F.lit(mark))
-        accepted, bad = split_by_rules(batch, t)
-        jobs[t] = (mark, accepted, bad)
-    # Reject counts per table are observed while the reject records are written.
-    observations, rejected = {}, []
-    for t, (_, _, bad) in jobs.items():
-        if bad is not None:
-            observations[t] = Observation(f"rejects_{t}_{uuid.uuid4().hex}")
-            rejected.append(bad.observe(observations[t], F.count(F.lit(1)).alias("rows")))
+        batches[t] = (mark, tag_by_rules(batch, t))
 
     def stage(t):
-        return ws.stage_append(bronze(t), jobs[t][1], key=KEY)
-
-    def stage_rejects():
-        return ws.stage_append(REJECTS, reduce(DataFrame.unionByName, rejected)) if rejected else None
+        return ws.stage_split(bronze(t), rejects(t), batches[t][1], "_ok", key=KEY)
 
     def stage_departments():
         return ws.stage_snapshot(bronze("departments"), sources["departments"]) if copy_departments else None
 
-    # The tables are independent, so their writes run as concurrent Spark jobs
-    # and keep the cluster busy while a small table finishes.
-    with ThreadPoolExecutor(max_workers=len(tables) + 2) as pool:
-        appended = {t: pool.submit(stage, t) for t in tables}
-        rejects_f, departments_f = pool.submit(stage_rejects), pool.submit(stage_departments)
-        appended = {t: f.result() for t, f in appended.items()}
-        rejects, departments = rejects_f.result(), departments_f.result()
-    staged = list(appended.values()) + [s for s in (rejects, departments) if s is not None]
-    new_marks = {bronze(t): st.state.max_key if st.state.max_key is not None else jobs[t][0]
-                 for t, st in appended.items()}
-    rej_counts = {t: obs.get["rows"] for t, obs in observations.items()} if rejects is not None else {}
+    with ThreadPoolExecutor(max_workers=len(tables) + 1) as pool:
+        futures = {t: pool.submit(stage, t) for t in tables}
+        departments_f = pool.submit(stage_departments)
+        split = {t: f.result() for t, f in futures.items()}
+        departments = departments_f.result()
+    staged = [st for pair in split.values() for st in pair] + ([departments] if departments else [])
+    new_marks = {bronze(t): ok.state.max_key if ok.state.max_key is not None else batches[t][0]
+                 for t, (ok, _) in split.items()}
     ws.commit(staged, marks=new_marks)
-    rows = [(t, int(appended[t].rows), int(rej_counts.get(t, 0)), new_marks[bronze(t)]) for t in tables]
+    rows = [(t, int(ok.rows), int(bad.rows), new_marks[bronze(t)]) for t, (ok, bad) in split.items()]
     if copy_departments:
-        copied = ws.read(bronze("departments")).count()
-        rows.append(("departments", int(copied), 0, None))
+        rows.append(("departments", int(ws.read(bronze("departments")).count()), 0, None))
     schema = "table_name string, rows_loaded bigint, rows_rejected bigint, checkmark bigint"
     return spark.createDataFrame(rows, schema)
 

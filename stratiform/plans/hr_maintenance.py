@@ -203,8 +203,9 @@ def validated_bronze_load(spark: SparkSession, source_dir: str, root: str | None
 
     Exact repeats collapse first.  ``unique`` fails a row when another
     distinct row has the same emp_no (counted per key with partial
-    aggregation, then joined back).  Accepted and quarantined rows are
-    committed together.  Returns the quarantined rows.
+    aggregation, then joined back).  The checked rows are written once, split
+    into bronze and quarantine, and committed together.  Returns the
+    quarantined rows.
     """
     rows = source_table(spark, source_dir, "employees").distinct()
     per_key = (rows.where(F.col("emp_no").isNotNull()).groupBy("emp_no")
@@ -215,9 +216,8 @@ def validated_bronze_load(spark: SparkSession, source_dir: str, root: str | None
     ws.ensure("bronze_employees", schemas.EMPLOYEES, LOADS)
     ws.ensure("quarantine_employees", T.StructType(schemas.EMPLOYEES.fields + [
         T.StructField("reasons", T.ArrayType(T.StringType()))]), LOADS)
-    ok = ws.stage_append("bronze_employees", tagged.where(F.size("reasons") == 0).select(*schemas.EMPLOYEES.names))
-    bad = ws.stage_append("quarantine_employees",
-                          tagged.where(F.size("reasons") > 0).select(*schemas.EMPLOYEES.names, "reasons"))
+    ok, bad = ws.stage_split("bronze_employees", "quarantine_employees",
+                             tagged.withColumn("_ok", F.size("reasons") == 0), "_ok")
     ws.commit([ok, bad], progress={"bronze_employees": f"accepted={ok.rows}",
                                    "quarantine_employees": f"quarantined={bad.rows}"})
     return ws.read("quarantine_employees")

@@ -81,8 +81,6 @@ SILVER = struct(("first_name", S), ("last_name", S), ("emp_no", L), ("dept_name"
 SILVER_KEY = ["emp_no", "from_date", "salary", "dept_name"]
 GOLD = struct(("dept_name", S), ("salary", T.FloatType()))
 
-REJECTS = struct(("table_name", S), ("record", S), ("reasons", T.ArrayType(S)))
-
 PLANES = struct(("pri_key", L), ("tailnum", S), ("year", SH), ("type", S), ("manufacturer", S), ("model", S),
                 ("engines", SH), ("seats", SH), ("speed", S), ("engine", S))
 PLANES_CSV = struct(*[(f.name, f.dataType) for f in PLANES.fields if f.name != "pri_key"])

@@ -184,12 +184,14 @@ class Workspace:
         st = self._history(name, v)
         if not st.data:
             return self.spark.createDataFrame([], st.schema)
-        path = self.table_path(name)
-        return self.spark.read.schema(st.schema).parquet(*[f"{path}/{d}" for d in st.data])
+        return self.spark.read.schema(st.schema).parquet(*[self._data_path(d) for d in st.data])
+
+    def _data_path(self, entry: str) -> str:
+        return f"{self.root}/tables/{entry}"
 
     def _new_folder(self, name: str, label: str) -> tuple[str, str]:
-        folder = f"{label}/{uuid.uuid4().hex}"
-        return folder, f"{self.table_path(name)}/{folder}"
+        folder = f"{name}/{label}/{uuid.uuid4().hex}"
+        return folder, self._data_path(folder)
 
     def stage_snapshot(self, name: str, df: DataFrame) -> Staged:
         """Write ``df`` as the next version of a snapshot table (not yet visible)."""
@@ -233,7 +235,43 @@ class Workspace:
     def read_load(self, name: str, load_id: int) -> DataFrame:
         """Only the rows of one committed load of a loads table."""
         cur = self.table(name)
-        folders = [d for d in cur.data if d.startswith(f"load_id={load_id}/")]
+        folders = [d for d in cur.data if f"/load_id={load_id}/" in f"/{d}"]
         if not folders:
-            raise ValueError(f"table {name!r} has no committed load {load_id}")
-        return self.spark.read.schema(cur.schema).parquet(f"{self.table_path(name)}/{folders[0]}")
+            return self.spark.createDataFrame([], cur.schema)
+        return self.spark.read.schema(cur.schema).parquet(*[self._data_path(d) for d in folders])
+
+    def stage_split(self, accepted: str, rejected: str, df: DataFrame, ok: str, key: str | None = None
+                    ) -> tuple[Staged, Staged]:
+        """Write one batch once and append its halves to two loads tables.
+
+        ``df`` carries a boolean column ``ok``; rows where it is true become the
+        next load of ``accepted``, the others the next load of ``rejected``
+        (each table keeps only its own columns).  The batch is read and
+        written a single time, partitioned by the flag, and the counts of both
+        halves (and the accepted rows' largest ``key``) are observed during
+        that write.
+        """
+        good, bad = self.table(accepted), self.table(rejected)
+        for t in (good, bad):
+            if t.layout != LOADS:
+                raise ValueError(f"table {t.name!r} is not a loads table")
+        v_good, v_bad = good.version + 1, bad.version + 1
+        folder, path = self._new_folder(accepted, f"load_id={v_good}")
+        flag = F.col("_accepted")
+        metrics = [F.sum(F.when(flag, 1).otherwise(0)).alias("good"),
+                   F.sum(F.when(flag, 0).otherwise(1)).alias("bad")]
+        if key:
+            metrics.append(F.max(F.when(flag, F.col(key))).alias("hi"))
+        columns = list(dict.fromkeys([f.name for f in good.schema.fields] + [f.name for f in bad.schema.fields]))
+        obs = Observation(f"split_{uuid.uuid4().hex}")
+        (df.select(*columns, F.col(ok).alias("_accepted")).observe(obs, *metrics)
+         .write.partitionBy("_accepted").parquet(path))
+        stats = obs.get
+        n_good, n_bad, hi = int(stats["good"] or 0), int(stats["bad"] or 0), stats.get("hi")
+        good_data = good.data + ((f"{folder}/_accepted=true",) if n_good else ())
+        bad_data = bad.data + ((f"{folder}/_accepted=false",) if n_bad else ())
+        max_key = good.max_key
+        if hi is not None:
+            max_key = hi if max_key is None else max(max_key, hi)
+        return (Staged(replace(good, version=v_good, max_key=max_key, data=good_data), n_good, hi),
+                Staged(replace(bad, version=v_bad, data=bad_data), n_bad))

@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from stratiform import schemas
 from stratiform.operators.windows import lowest_per_group as lowest_rows
-from stratiform.plans.hr import bronze_rules
-from stratiform.operators.quality import failed_rules
+from stratiform.plans.hr import bronze, rejects, rejects_schema, tag_by_rules
 from stratiform.plans.store_budget import FACT, SALES_FLOOR, latest_lines
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Staged, Workspace
 
@@ -146,17 +145,17 @@ def lowest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
 
 def bronze_append_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint: str, table: str = "salaries",
                          max_files: int | None = 1) -> DataFrame:
-    """Append streamed rows of an HR table to bronze; rows breaking bronze's rules go to a reject table."""
+    """Append streamed rows of an HR table to bronze; rows breaking bronze's rules go to its reject table.
+
+    Each micro-batch is written once, split by the rules into the two tables.
+    """
     schema = schemas.HR_TABLES[table]
-    target, rejects = f"bronze_{table}", f"bronze_{table}_rejects"
+    target, rejected = bronze(table), rejects(table)
     ws.ensure(target, schema, LOADS)
-    ws.ensure(rejects, schema, LOADS)
-    rules = bronze_rules(table)
+    ws.ensure(rejected, rejects_schema(table), LOADS)
     stream = read_landing(spark, landing, schema, max_files, with_file_name=False)
 
     def stage(batch, _):
-        tagged = batch.withColumn("_bad", F.size(failed_rules(rules)) > 0)
-        return [ws.stage_append(target, tagged.where(~F.col("_bad")).drop("_bad")),
-                ws.stage_append(rejects, tagged.where(F.col("_bad")).drop("_bad"))]
+        return list(ws.stage_split(target, rejected, tag_by_rules(batch, table), "_ok"))
     run_to_end(stream, exactly_once(ws, target, stage), checkpoint)
     return ws.read(target)
