@@ -224,6 +224,37 @@ class Workspace:
             max_key = batch_max if max_key is None else max(max_key, batch_max)
         return Staged(replace(cur, version=v, max_key=max_key, data=cur.data + (folder,)), rows, batch_max)
 
+    @staticmethod
+    def _bucket_of(entry: str) -> str | None:
+        last = entry.rsplit("/", 1)[-1]
+        return last.split("=", 1)[1] if "=" in last else None
+
+    def read_buckets(self, name: str, buckets) -> DataFrame:
+        """Only the rows of the given buckets of a bucketed snapshot table (latest version)."""
+        cur = self.table(name)
+        wanted = {str(b) for b in buckets}
+        folders = [d for d in cur.data if self._bucket_of(d) in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], cur.schema)
+        return self.spark.read.schema(cur.schema).parquet(*[self._data_path(d) for d in folders])
+
+    def stage_buckets(self, name: str, df: DataFrame, bucket: str, replaced) -> Staged:
+        """Next version of a snapshot table that rewrites only some buckets.
+
+        ``df`` holds the complete new rows of the buckets in ``replaced``,
+        tagged by the string column ``bucket``; every other bucket keeps the
+        folder of the current version.  A refresh therefore costs what it
+        touches, not the size of the table.
+        """
+        cur = self.table(name)
+        v = cur.version + 1
+        folder, path = self._new_folder(name, f"v={v}")
+        df.write.partitionBy(bucket).parquet(path)
+        written = [f"{folder}/{n}" for n, is_dir in fs.list_dir(self.spark, path) if is_dir and "=" in n]
+        done = {str(b) for b in replaced}
+        kept = [d for d in cur.data if self._bucket_of(d) not in done]
+        return Staged(replace(cur, version=v, data=tuple(kept + written)))
+
     def stage_truncate(self, name: str) -> Staged:
         """The next version is empty; earlier versions stay readable."""
         cur = self.table(name)

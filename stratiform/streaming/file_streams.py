@@ -101,20 +101,42 @@ def dedupe_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
 LATEST = T.StructType([f for f in schemas.STORE_BUDGET_DATA.fields])
 
 
+def month_bucket(col: str = "BusinessDate") -> F.Column:
+    """The month a business day falls in, as the bucket its rows are stored under."""
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("none"))
+
+
+def upsert_buckets(ws: Workspace, target: str, fresh: DataFrame, reduce_rows) -> Staged:
+    """Combine ``fresh`` rows with the target's rows of the same months and rewrite only those months."""
+    fresh = fresh.withColumn("_bucket", month_bucket()).persist()
+    try:
+        touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
+        rows = fresh.drop("_bucket")
+        combined = reduce_rows(ws.read_buckets(target, touched).select(*rows.columns).unionByName(rows))
+        return ws.stage_buckets(target, combined.withColumn("_bucket", month_bucket()), "_bucket", touched)
+    finally:
+        fresh.unpersist()
+
+
 def latest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint: str,
                   target: str = "latest_store_budget", max_files: int | None = 1) -> DataFrame:
     """Keep one row per budget line holding its latest version, upserting each batch.
 
     The batch is first reduced to its own latest versions, then combined with
-    the table by the same ``max`` rule, so a late row never replaces a newer
-    one and repeats change nothing; the outcome does not depend on file order.
+    the table's rows of the same months by the same ``max`` rule, so a late
+    row never replaces a newer one and repeats change nothing; the outcome
+    does not depend on file order.  Only the months a batch touches are
+    rewritten (the table is stored in month buckets), so a batch costs what
+    it carries, not the size of the table.
     """
     ws.ensure(target, LATEST, SNAPSHOT)
     stream = read_landing(spark, landing, schemas.STORE_BUDGET_DATA, max_files, with_file_name=False)
 
+    def latest(rows):
+        return latest_lines(rows, with_versions=False).select(*LATEST.names)
+
     def stage(batch, _):
-        combined = ws.read(target).unionByName(latest_lines(batch, with_versions=False))
-        return [ws.stage_snapshot(target, latest_lines(combined, with_versions=False).select(*LATEST.names))]
+        return [upsert_buckets(ws, target, latest(batch), latest)]
     run_to_end(stream, exactly_once(ws, target, stage), checkpoint)
     return ws.read(target)
 
@@ -128,17 +150,18 @@ def lowest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
     """Maintain each business day's lowest Sales above 1000 (ties and repeats kept) as files stream in.
 
     The result table is also the state: a batch's own daily lows are combined
-    with it and reduced again, which keeps only rows at each day's minimum.
+    with the table's rows of the same months and reduced again, which keeps
+    only rows at each day's minimum; untouched months are not rewritten.
     """
     ws.ensure(target, LOWEST, SNAPSHOT)
     stream = read_landing(spark, landing, schemas.STORE_BUDGET_DATA, max_files, with_file_name=False)
     cols = ["StoreId", "BusinessDate", "Sales"]
 
+    def lows(rows):
+        return lowest_rows(rows, "BusinessDate", "Sales", SALES_FLOOR, cols, order_desc=False)
+
     def stage(batch, _):
-        fresh = lowest_rows(batch, "BusinessDate", "Sales", SALES_FLOOR, cols, order_desc=False)
-        combined = ws.read(target).unionByName(fresh)
-        return [ws.stage_snapshot(target, lowest_rows(combined, "BusinessDate", "Sales", SALES_FLOOR, cols,
-                                                      order_desc=False))]
+        return [upsert_buckets(ws, target, lows(batch).drop("Rank"), lows)]
     run_to_end(stream, exactly_once(ws, target, stage), checkpoint)
     return ws.read(target)
 

@@ -270,3 +270,18 @@ def test_settings_errors_never_quote_the_text(spark):
     with pytest.raises(Exception) as err:
         sync.decode_settings(df).collect()
     assert "fake-secret-123" not in str(err.value)
+
+
+def test_bucketed_versions_rewrite_only_touched_buckets(spark, tmp_path):
+    ws = _ws(tmp_path, spark)
+    schema = schemas.struct(("k", schemas.S), ("v", schemas.L))
+    ws.create("t", schema, SNAPSHOT)
+    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], schema).withColumn("_b", F.col("k"))
+    ws.commit([ws.stage_buckets("t", first, "_b", ["a", "b"])])
+    kept_a = [d for d in ws.table("t").data if d.endswith("_b=a")]
+    second = spark.createDataFrame([("b", 4)], schema).withColumn("_b", F.col("k"))
+    ws.commit([ws.stage_buckets("t", second, "_b", ["b"])])
+    assert [d for d in ws.table("t").data if d.endswith("_b=a")] == kept_a
+    assert bag(ws.read("t").collect()) == [("a", 1), ("a", 2), ("b", 4)]
+    assert bag(ws.read("t", 1).collect()) == [("a", 1), ("a", 2), ("b", 3)]
+    assert bag(ws.read_buckets("t", ["b"]).collect()) == [("b", 4)]
