@@ -12,8 +12,15 @@ def sort(df: DataFrame, cols) -> DataFrame:
 
 
 def row_slice(df: DataFrame, order_by, offset: int, n: int) -> DataFrame:
-    """Skip ``offset`` rows of a total order and take ``n``."""
-    return df.orderBy(*order_by).offset(offset).limit(n)
+    """Skip ``offset`` rows of a total order and take ``n``.
+
+    Rows are numbered by the distributed gap-free numbering and filtered on
+    their position, so a large slice is never gathered into one partition.
+    """
+    from stratiform.operators.windows import dense_key
+
+    numbered = dense_key(df, list(order_by), 0, "_pos")
+    return numbered.where((F.col("_pos") >= F.lit(offset)) & (F.col("_pos") < F.lit(offset + n))).drop("_pos")
 
 
 def asc_nulls_first(cols) -> list:

@@ -218,3 +218,9 @@ def test_ordered_context_for_a_crowded_key_matches_python(spark):
             expected.append(r + (ordered[i - 1][2] if i > 0 else None,
                                  ordered[i + 1][1] if i + 1 < len(ordered) else None, i + 1))
     assert got == bag(expected)
+
+
+def test_row_slice_matches_python(spark):
+    from stratiform.operators.sorting import row_slice
+    df = spark.range(50).select((F.col("id") * 7 % 50).alias("k")).repartition(4)
+    assert [r.k for r in row_slice(df, ["k"], 10, 5).orderBy("k").collect()] == [10, 11, 12, 13, 14]
