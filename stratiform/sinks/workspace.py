@@ -255,6 +255,23 @@ class Workspace:
         kept = [d for d in cur.data if self._bucket_of(d) not in done]
         return Staged(replace(cur, version=v, data=tuple(kept + written)))
 
+    def stage_compact(self, name: str, files: int | None = None) -> Staged:
+        """Rewrite the current rows of a loads table as one folder, as its next version.
+
+        Keeps the manifest and the file listing small for tables loaded many
+        times; the rows, the marks and every earlier version stay as they were.
+        ``files`` sets how many files the rewrite produces (default: as many
+        as the read produces partitions).
+        """
+        cur = self.table(name)
+        if cur.layout != LOADS:
+            raise ValueError(f"table {name!r} is not a loads table")
+        v = cur.version + 1
+        folder, path = self._new_folder(name, f"load_id={v}")
+        rows = self.read(name)
+        (rows.repartition(files) if files else rows).write.parquet(path)
+        return Staged(replace(cur, version=v, first_load=v, data=(folder,)))
+
     def stage_truncate(self, name: str) -> Staged:
         """The next version is empty; earlier versions stay readable."""
         cur = self.table(name)

@@ -285,3 +285,20 @@ def test_bucketed_versions_rewrite_only_touched_buckets(spark, tmp_path):
     assert bag(ws.read("t").collect()) == [("a", 1), ("a", 2), ("b", 4)]
     assert bag(ws.read("t", 1).collect()) == [("a", 1), ("a", 2), ("b", 3)]
     assert bag(ws.read_buckets("t", ["b"]).collect()) == [("b", 4)]
+
+
+def test_compaction_keeps_rows_versions_and_marks(spark, tmp_path):
+    ws = _ws(tmp_path, spark)
+    hr.create_layers(ws)
+    for keys in ([1, 2], [3], [4, 5]):
+        _load(spark, ws, _salaries(spark, keys))
+    before = bag(ws.read("bronze_salaries").collect())
+    mark = ws.mark("bronze_salaries")
+    ws.commit([ws.stage_compact("bronze_salaries", files=1)])
+    fresh = Workspace(spark, ws.root)
+    assert len(fresh.table("bronze_salaries").data) == 1
+    assert bag(fresh.read("bronze_salaries").collect()) == before
+    assert fresh.read("bronze_salaries", 2).count() == 3
+    assert fresh.mark("bronze_salaries") == mark
+    r = _load(spark, fresh, _salaries(spark, [1, 2, 3, 4, 5, 6]))
+    assert (r.rows_loaded, r.checkmark) == (1, 6)
