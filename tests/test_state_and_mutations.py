@@ -302,3 +302,32 @@ def test_compaction_keeps_rows_versions_and_marks(spark, tmp_path):
     assert fresh.mark("bronze_salaries") == mark
     r = _load(spark, fresh, _salaries(spark, [1, 2, 3, 4, 5, 6]))
     assert (r.rows_loaded, r.checkmark) == (1, 6)
+
+
+def test_sync_reads_the_upper_key_first_and_catches_late_rows_next_run(spark, tmp_path):
+    planes = [(k, f"N{k}", 1990, "T", "M", "m", 1, 2, None, "jet") for k in range(5)]
+    rows = spark.createDataFrame(planes, schemas.PLANES)
+
+    class GrowingSource:
+        """Key 4 is committed after the upper key was read (made up for the test)."""
+        def __init__(self, hi, visible):
+            self.hi, self.visible = hi, visible
+
+        def max_key(self, spark, key):
+            return self.hi
+
+        def read(self, spark, key=None, lower=None, upper=None, num_partitions=1):
+            return rows.where(F.col("pri_key") < self.visible)
+
+    state = spark.createDataFrame([("planes_to_warehouse", None, '{"table_": "planes", "password": "x"}')],
+                                  schemas.SYNC_CONFIG)
+    ws = _ws(tmp_path, spark)
+    sync.seed_state(ws, state)
+    first = sync.incremental_sync(spark, ws, "planes_to_warehouse", lambda s: GrowingSource(3, 5))
+    assert sorted(r.pri_key for r in first.collect()) == [0, 1, 2, 3]
+    assert ws.read("sync_config").first().check_mark == 3
+    second = sync.incremental_sync(spark, ws, "planes_to_warehouse", lambda s: GrowingSource(4, 5))
+    assert [r.pri_key for r in second.collect()] == [4]
+    third = sync.incremental_sync(spark, ws, "planes_to_warehouse", lambda s: GrowingSource(4, 5))
+    assert third.count() == 0 and ws.read("warehouse_planes").count() == 5
+    assert ws.read("sync_config").first().config_data == state.first().config_data
