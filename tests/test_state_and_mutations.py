@@ -331,3 +331,24 @@ def test_sync_reads_the_upper_key_first_and_catches_late_rows_next_run(spark, tm
     third = sync.incremental_sync(spark, ws, "planes_to_warehouse", lambda s: GrowingSource(4, 5))
     assert third.count() == 0 and ws.read("warehouse_planes").count() == 5
     assert ws.read("sync_config").first().config_data == state.first().config_data
+
+
+def test_sync_rerun_after_a_stop_appends_no_row_twice(spark, sf, tmp_path, monkeypatch):
+    ws = _ws(tmp_path, spark)
+    sync.seed_state(ws, spark.read.parquet(f"{sf}/sync_config.parquet"))
+    ws.create("warehouse_planes", schemas.PLANES_WAREHOUSE, LOADS)
+    original = Workspace.commit
+
+    def stop(self, staged=(), marks=None, progress=None):
+        raise RuntimeError("stopped before the state write (made up for the test)")
+    monkeypatch.setattr(Workspace, "commit", stop)
+
+    def source(settings):
+        return sync.FileTable(f"{sf}/planes.parquet")
+    with pytest.raises(RuntimeError):
+        sync.incremental_sync(spark, ws, "planes_to_warehouse", source)
+    monkeypatch.setattr(Workspace, "commit", original)
+    assert Workspace(spark, ws.root).read("warehouse_planes").count() == 0
+    out = sync.incremental_sync(spark, Workspace(spark, ws.root), "planes_to_warehouse", source)
+    total = Workspace(spark, ws.root).read("warehouse_planes")
+    assert total.count() == out.count() == total.select("pri_key").distinct().count()
