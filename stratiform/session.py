@@ -9,9 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job here is planned for: adaptive execution (runtime join
 # conversion, partition coalescing, skew splitting), UTC timestamps so dates
-# and times compare the same everywhere, and no web UI.
+# and times compare the same everywhere, streaming state kept in RocksDB (off
+# the JVM heap, so large de-duplication state does not pressure executors),
+# and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
