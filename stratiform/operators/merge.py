@@ -32,6 +32,7 @@ def ambiguous_matches(target: DataFrame, source: DataFrame, on: list[str]) -> Da
 
 
 def check_unambiguous(target: DataFrame, source: DataFrame, on: list[str]) -> None:
+    """Raise :class:`AmbiguousMergeError` before a merge when a target key has several source rows."""
     bad = ambiguous_matches(target, source, on).limit(5).collect()
     if bad:
         raise AmbiguousMergeError(f"{len(bad)}+ target keys match several source rows, e.g. {bad[0].asDict()}")
