@@ -224,3 +224,15 @@ def test_row_slice_matches_python(spark):
     from stratiform.operators.sorting import row_slice
     df = spark.range(50).select((F.col("id") * 7 % 50).alias("k")).repartition(4)
     assert [r.k for r in row_slice(df, ["k"], 10, 5).orderBy("k").collect()] == [10, 11, 12, 13, 14]
+
+
+def test_old_version_reads_only_its_folders(spark, tmp_path):
+    from stratiform.sinks.workspace import LOADS
+    ws = Workspace(spark, str(tmp_path / "w"))
+    ws.create("t", schemas.SALARIES, LOADS)
+    import datetime as dt
+    for k in range(3):
+        ws.commit([ws.stage_append("t", spark.createDataFrame([(k, 1, dt.date(2000, 1, 1), dt.date(9999, 1, 1))],
+                                                                 schemas.SALARIES))])
+    plan = plan_text(spark, ws.read("t", 1))
+    assert "load_id=1" in plan and "load_id=2" not in plan and "load_id=3" not in plan
