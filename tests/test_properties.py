@@ -236,3 +236,15 @@ def test_old_version_reads_only_its_folders(spark, tmp_path):
                                                                  schemas.SALARIES))])
     plan = plan_text(spark, ws.read("t", 1))
     assert "load_id=1" in plan and "load_id=2" not in plan and "load_id=3" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_create_tables_conformance_equals_a_first_bronze_load(spark, request, folder, tmp_path):
+    source = request.getfixturevalue(folder)
+    listing = {r.table_name: r for r in hr.create_tables(spark, source, str(tmp_path / "l")).collect()}
+    loaded = {r.table_name: r for r in hr.bronze_load_report(spark, source, str(tmp_path / "b")).collect()}
+    for t in schemas.KEYED_HR_TABLES:
+        row = listing[hr.bronze(t)]
+        assert row.conforming_rows == loaded[t].rows_loaded
+        assert row.source_rows == loaded[t].rows_loaded + loaded[t].rows_rejected
+    assert listing["silver"].layout == "snapshot" and listing["silver"].version == 0
