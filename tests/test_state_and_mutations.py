@@ -319,6 +319,7 @@ def test_sync_reads_the_upper_key_first_and_catches_late_rows_next_run(spark, tm
         def read(self, spark, key=None, lower=None, upper=None, num_partitions=1):
             return rows.where(F.col("pri_key") < self.visible)
 
+    # Made-up job settings (with a placeholder password) for the test.
     state = spark.createDataFrame([("planes_to_warehouse", None, '{"table_": "planes", "password": "x"}')],
                                   schemas.SYNC_CONFIG)
     ws = _ws(tmp_path, spark)
