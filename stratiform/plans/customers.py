@@ -3,6 +3,8 @@ schema-merging overwrites, each written as a new table version."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,18 @@ def merge_batch_all(spark: SparkSession, source_dir: str, root: str | None = Non
     return upsert_one(ws, TABLE, batch(rows, b))
 
 
+def by_batch(ws: Workspace, rows: DataFrame) -> DataFrame:
+    """The batch table laid out once by ``batch_no`` in the workspace.
+
+    Each batch is then read from its own partition (pruned at planning
+    time), so applying many batches reads the batch table once instead of
+    once per batch.
+    """
+    path = f"{ws.root}/staging/customer_batches-{uuid.uuid4().hex}"
+    rows.select(*schemas.CUSTOMER_BATCHES.names).write.partitionBy("batch_no").parquet(path)
+    return ws.spark.read.schema(schemas.CUSTOMER_BATCHES).parquet(path)
+
+
 def apply_batches(ws: Workspace, rows: DataFrame, upto: int | None = None) -> int:
     """Apply customer batches in ``batch_no`` order; returns the last applied batch.
 
@@ -76,6 +90,7 @@ def apply_batches(ws: Workspace, rows: DataFrame, upto: int | None = None) -> in
     storage, so the plan never grows with the number of batches.
     """
     ws.ensure(TABLE, schemas.CUSTOMER_BATCHES, SNAPSHOT)
+    rows = by_batch(ws, rows)
     numbers = [r[0] for r in rows.select("batch_no").distinct().orderBy("batch_no").collect()]
     if upto is not None:
         numbers = [n for n in numbers if n <= upto]
