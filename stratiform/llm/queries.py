@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.llm import bpe, language, mixing, quality, warc
+from stratiform.llm import bpe, fm_index, language, mixing, quality, repeats, suffixes, warc
 from stratiform.sources.tables import source_table
 
 GOOD_SCORE = 0.7
@@ -55,3 +55,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     filters = language.learn_filters(docs.where(_remainder("doc_id", 5) != 0))
     found = language.identify(docs.select("doc_id", "text"), filters)
     return found.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand elsewhere too."""
+    left = fm_index.remove_repeated_words(source_table(spark, folder, "documents"))
+    return left.select("doc_id", F.col("size").alias("n_words"), repeats.removed_count().alias("n_removed"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere too."""
+    left = suffixes.remove_repeated_bytes(source_table(spark, folder, "documents"))
+    return left.select("doc_id", F.col("size").alias("n_bytes"), repeats.removed_count().alias("n_removed"),
+                       (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
