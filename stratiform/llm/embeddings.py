@@ -11,18 +11,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratiform.llm.components import components
-from stratiform.llm.text import mix
+from stratiform.llm.components import attach_links, groups, in_blocks, linked
 from stratiform.session import new_workspace_path
 
 TABLES = 10
 PROBES = 4
-BLOCK = 2048
+BLOCK = 1024
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -63,41 +61,16 @@ def buckets(x: np.ndarray, tables: int = TABLES, probes: int = PROBES) -> np.nda
     return out
 
 
-def _links(ids: np.ndarray, weights: np.ndarray, x: np.ndarray, homes: np.ndarray, visits: np.ndarray, here: int,
-           i: slice, j: slice, least: float) -> Iterator[pd.DataFrame]:
-    """Compare two blocks of a bucket: link counts, and links enough to connect what is connected.
-
-    A pair may meet in several buckets; it counts only in the smallest of them.
-    """
-    close = x[i] @ x[j].T >= least
-    p, q = np.nonzero(close)
-    p, q = p + i.start, q + j.start
-    keep = p < q if i == j else np.ones(len(p), bool)
-    p, q = p[keep], q[keep]
-    for at in range(0, len(p), 200_000):
-        a, b = p[at:at + 200_000], q[at:at + 200_000]
-        meet = np.full(len(a), np.iinfo(np.int64).max)
-        for k in range(visits.shape[2]):
-            for one, other in ((a, b), (b, a)):
-                same = visits[one][:, :, k] == homes[other]
-                meet = np.minimum(meet, np.where(same, homes[other], np.iinfo(np.int64).max).min(axis=1))
-        mine = meet == here
-        a, b = a[mine], b[mine]
-        if not len(a):
-            continue
-        n = np.bincount(np.concatenate([a, b]), np.concatenate([weights[b], weights[a]]), len(ids))
-        root = np.arange(len(ids))
-        while True:
-            low = np.minimum(root[a], root[b])
-            new = root.copy()
-            np.minimum.at(new, root[a], low)
-            np.minimum.at(new, root[b], low)
-            new = new[new]
-            if (new == root).all():
-                break
-            root = new
-        seen = np.flatnonzero(n)
-        yield pd.DataFrame({"id": ids[seen], "other": ids[root[seen]], "n": n[seen].astype(np.int64)})
+def _first_meeting(homes: np.ndarray, visits: np.ndarray, here: int) -> np.ndarray:
+    """Pairs whose smallest common bucket is ``here``, so that a pair found in several buckets counts once."""
+    n, none = len(homes), np.iinfo(np.int64).max
+    first = np.full((n, n), none)
+    for table in range(homes.shape[1]):
+        home = homes[:, table]
+        for probe in range(visits.shape[2]):
+            meet = np.where(visits[:, table, probe, None] == home, home, none)
+            np.minimum(first, meet, out=first)
+    return np.minimum(first, first.T) == here
 
 
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95) -> DataFrame:
@@ -106,79 +79,60 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     ``component_id`` is the smallest key that links reach, and ``kept`` marks the
     row that has it.  Cosines are computed in double precision.  Vectors that
     are NULL, zero or hold NULL or non-finite parts link with nothing, nor do
-    vectors of different lengths.  Rows that repeat a key are rows of their own
-    for counting.  A full bucket is compared in blocks, one task per pair of blocks.
+    vectors of different lengths.  Rows that repeat a key count as rows of their
+    own.  A full bucket is compared in blocks, one piece of work per pair of blocks.
     """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("v"))
-    good = F.coalesce(F.size("v") > 0, F.lit(False)) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good &= F.exists("v", lambda x: x != 0)
-    rows = rows.withColumn("v", F.when(good, F.transform("v", lambda x: x + 0.0)))
-    folder = new_workspace_path(spark, "vectors")
-    (rows.where("v is not null").groupBy("v").agg(F.min("key").alias("id"), F.count(F.lit(1)).alias("weight"))
-     .where("id is not null").write.parquet(f"{folder}/classes"))
+    spark, folder = vectors.sparkSession, new_workspace_path(vectors.sparkSession, "vectors")
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    same = F.when(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.col(vector))
+    rows = vectors.select(F.col(key).alias("key"), same.alias("same"))
+    (rows.where("same is not null").groupBy("same").agg(F.min("key").alias("id"), F.count(F.lit(1)).alias("weight"))
+     .withColumn("cid", F.monotonically_increasing_id()).write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("v").to_pylist()
-            for width in {len(v) for v in lists}:
-                at = np.array([i for i, v in enumerate(lists) if len(v) == width])
-                x = np.array([lists[i] for i in at])
-                found = buckets(x / np.abs(x).max(axis=1, keepdims=True))
-                flat = found.reshape(len(at), -1)
-                for probe in range(flat.shape[1]):
+            lists = batch.column("same")
+            widths = np.diff(lists.offsets.to_numpy())
+            for width in np.unique(widths):
+                at = np.flatnonzero(widths == width)
+                part = batch.take(pa.array(at))
+                found = buckets(_unit(part.column("same")))
+                for probe in range(found.shape[1] * found.shape[2]):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(mix(flat[:, probe].astype(np.uint64) ^ np.uint64(width << 40)).astype(np.int64)),
-                         pa.array(flat[:, probe]), pa.array(np.full(len(at), probe % PROBES == 0)),
-                         batch.column("id").take(pa.array(at)), batch.column("weight").take(pa.array(at)), batch.column("v").take(pa.array(at))],
-                        ["bucket", "code", "home", "id", "weight", "v"])
-
-    schema = "bucket long, code long, home boolean, id long, weight long, v array<double>"
-    sizes = (classes.mapInArrow(lambda b: (r.select(["bucket", "home"]) for r in spread(b)), "bucket long, home boolean")
-             .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if("home").alias("homes")).where("n > 1 and homes > 0"))
-    members = classes.mapInArrow(spread, schema).join(sizes.select("bucket", "n"), "bucket")
-    count = F.ceil(F.col("n") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("id"), count).cast("int")
-    blocks = members.withColumn("count", count).withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    blocks = blocks.withColumn("one", F.least("mine", "other")).withColumn("two", F.greatest("mine", "other"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"id": pd.Series(dtype="int64"), "other": pd.Series(dtype="int64"), "n": pd.Series(dtype="int64")})
-        group = group.sort_values(["mine", "id"], kind="stable")
-        if len(group) < 2:
-            return empty
-        x = np.stack(group["v"].to_numpy())
-        x = x / np.abs(x).max(axis=1, keepdims=True)
-        found = buckets(x)
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
-        split = int((group["mine"] == group["one"]).sum())
-        if group["one"].iat[0] == group["two"].iat[0]:
-            i = j = slice(0, len(group))
-        else:
-            i, j = slice(0, split), slice(split, len(group))
-        args = group["id"].to_numpy(), group["weight"].to_numpy(), x, found[:, :, 0], found, group["code"].iat[0]
-        return pd.concat([empty, *_links(*args, i, j, least)])
-
-    found = (blocks.select("bucket", "one", "two", "mine", "code", "id", "weight", "v").groupBy("bucket", "one", "two")
-             .applyInPandas(compare, "id long, other long, n long"))
-    found.groupBy("id", "other").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    return attach_links(rows.select("key", "v"), classes, links, "v").withColumnRenamed("key", key)
-
-
-def attach_links(rows: DataFrame, classes: DataFrame, links: DataFrame, same: str) -> DataFrame:
-    """Give every row its class's links and component.
-
-    ``classes`` has one row per distinct ``same`` (``id``, ``weight``), ``links``
-    the counted links between classes.  Copies link with each other as well.
-    """
-    roots = components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
-    counts = links.groupBy(F.col("id").alias("_id")).agg(F.sum("n").alias("_n"))
-    known = (classes.join(counts, F.col("id") == F.col("_id"), "left").join(roots, F.col("id") == F.col("node"), "left")
-             .select(F.col(same).alias("_same"), (F.coalesce("_n", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-                     F.coalesce("root", "id").alias("component_id")))
-    out = rows.join(known, F.col(same) == F.col("_same"), "left")
-    root = F.coalesce("component_id", "key")
-    return out.select("key", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), root.alias("component_id"),
-                      F.coalesce(F.col("key") == root, F.lit(True)).alias("kept"))
+                        [pa.array(np.full(len(at), width, np.int32)), pa.array(found.reshape(len(at), -1)[:, probe]),
+                         pa.array(np.full(len(at), probe % found.shape[2] == 0)), part.column("cid")], ["width", "bucket", "home", "cid"])
+
+    (classes.select("cid", "same").mapInArrow(spread, "width int, bucket long, home boolean, cid long")
+     .write.parquet(f"{folder}/places"))
+    places = spark.read.parquet(f"{folder}/places")
+    shared = places.groupBy("width", "bucket").agg(F.count(F.lit(1)).alias("size"), F.count_if("home").alias("homes")).where("size > 1 and homes > 0")
+    members = (places.join(shared.drop("homes"), ["width", "bucket"]).select("width", "bucket", "size", "cid")
+               .join(classes.select("cid", "weight", "same"), "cid").withColumn("group", F.col("bucket") * 65536 + F.col("width")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches, ["group", "one", "two"]):
+            x = _unit(table["same"].combine_chunks())
+            unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+            close = unit @ unit.T >= least
+            mine = table["mine"].to_numpy()
+            if table["one"][0] != table["two"][0]:
+                close &= mine[:, None] != mine
+            np.fill_diagonal(close, False)
+            at = np.flatnonzero(close.any(axis=1))
+            if len(at):
+                found = buckets(x[at])
+                close = close[np.ix_(at, at)] & _first_meeting(found[:, :, 0], found, table["bucket"][0].as_py())
+                links = linked(close, table["cid"].to_numpy()[at], table["weight"].to_numpy()[at])
+                if links:
+                    yield links
+
+    work = in_blocks(members.drop("width"), "group", "size", BLOCK)
+    work.mapInArrow(compare, "cid long, other long, n long").write.parquet(f"{folder}/links")
+    return attach_links(rows, classes, spark.read.parquet(f"{folder}/links")).withColumnRenamed("key", key)
+
+
+def _unit(lists: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows, scaled so that their squares neither vanish nor overflow."""
+    x = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+    return x / np.abs(x).max(axis=1, keepdims=True)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.llm import bpe, fm_index, language, mixing, quality, repeats, suffixes, warc
+from stratiform.llm import bpe, embeddings, fm_index, language, mixing, ngrams, quality, repeats, search, suffixes, warc
 from stratiform.sources.tables import source_table
 
 GOOD_SCORE = 0.7
@@ -69,3 +69,19 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     left = suffixes.remove_repeated_bytes(source_table(spark, folder, "documents"))
     return left.select("doc_id", F.col("size").alias("n_bytes"), repeats.removed_count().alias("n_removed"),
                        (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors: links at cosine 0.95 or more, and the vector that stands for each component."""
+    return embeddings.near_duplicates(source_table(spark, folder, "embeddings"))
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents: links at a similarity of 0.8 or more on five-word n-grams, and who stands for each component."""
+    return ngrams.similar_documents(source_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    vectors = source_table(spark, folder, "embeddings")
+    return search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
