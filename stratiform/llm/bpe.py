@@ -140,7 +140,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     ``tokenizer`` is the path of a ``tokenizers`` JSON file that every executor
     can read.  Columns are kept, and one named ``ids`` is replaced.
     """
-    kept = [c for c in docs.columns if c != ids]
+    kept = [c for c in docs.columns if c.lower() != ids.lower()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(tokenizer)
@@ -164,7 +164,7 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "deco
 
     Columns are kept, and one named ``text`` is replaced.
     """
-    kept = [c for c in coded.columns if c != text]
+    kept = [c for c in coded.columns if c.lower() != text.lower()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Tokenizer.from_file(tokenizer)

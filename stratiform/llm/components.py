@@ -97,7 +97,7 @@ def linked(close: np.ndarray, cids: np.ndarray, weights: np.ndarray) -> pa.Recor
 
 
 def attach_links(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``key, n_links, component_id, kept`` for every row.
+    """``key, same, n_links, component_id, kept`` for every row.
 
     ``rows`` has ``key`` and ``same``; ``classes`` one row per distinct ``same``
     with ``cid``, smallest key ``id`` and ``weight`` (its number of rows);
@@ -113,5 +113,5 @@ def attach_links(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataF
                                              (F.coalesce("_n", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     out = rows.join(known, F.col("same") == F.col("_same"), "left")
     root = F.coalesce("component_id", "key")
-    return out.select("key", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), root.alias("component_id"),
+    return out.select("key", "same", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), root.alias("component_id"),
                       F.col("key").eqNullSafe(root).alias("kept"))

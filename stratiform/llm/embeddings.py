@@ -129,7 +129,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
 
     work = in_blocks(members.drop("width"), "group", "size", BLOCK)
     work.mapInArrow(compare, "cid long, other long, n long").write.parquet(f"{folder}/links")
-    return attach_links(rows, classes, spark.read.parquet(f"{folder}/links")).withColumnRenamed("key", key)
+    return attach_links(rows, classes, spark.read.parquet(f"{folder}/links")).drop("same").withColumnRenamed("key", key)
 
 
 def _unit(lists: pa.Array) -> np.ndarray:

@@ -76,6 +76,7 @@ def repeated_windows(symbols: np.ndarray, first: np.ndarray, weights: np.ndarray
     return out
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text",
+                          keep: list[str] | None = None) -> DataFrame:
     """Remove every word that a window of ``window`` words covers which also starts elsewhere; see ``without_repeats``."""
-    return without_repeats(docs, Unit(words=True, window=window, gram=min(8, window)), repeated_windows, key, text)
+    return without_repeats(docs, Unit(words=True, window=window, gram=min(8, window)), repeated_windows, key, text, keep)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratiform.llm.text import slices, utf8
+from stratiform.llm.text import slices, unused, utf8
 from stratiform.session import new_workspace_path
 
 # Letters are kept in lower case; every other byte counts as a blank.
@@ -123,23 +123,24 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text") -> DataFrame
     texts when nothing was learned.  A text with letters but no known 4-gram gets
     the first language in alphabetical order, also with score 0.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    folded, spoken_in = unused(docs.columns, "_folded"), unused(docs.columns, "_letters")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*filters.languages, "und"], dtype=object)
         for batch in batches:
-            data, offsets = utf8(batch.column("_folded"))
+            data, offsets = utf8(batch.column(folded))
             best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
             if filters.languages:
                 for i, j in slices(offsets, 1 << 20):
                     hits = filters.hits(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                     best[i:j], score[i:j] = hits.argmax(axis=1), hits.max(axis=1)
-            spoken = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
+            spoken = batch.column(spoken_in).to_numpy(zero_copy_only=False).astype(bool)
             best[~spoken], score[~spoken] = len(names) - 1, 0
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(names[best], pa.string()),
                                               pa.array(score)], [*kept, "lang_pred", "score"])
 
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    ready = docs.select(*kept, F.lower(text).alias("_folded"), letters.alias("_letters"))
+    ready = docs.select(*kept, F.lower(text).alias(folded), letters.alias(spoken_in))
     schema = docs.select(*kept, F.lit("").cast("string").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return ready.mapInArrow(run, schema)

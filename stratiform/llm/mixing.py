@@ -59,8 +59,11 @@ def source_targets(sizes: DataFrame, weights: tuple = (5, 2, 1), share: float =
     return placed.withColumn("target", F.least("_most", F.lit(level) * F.col("_weight"))).drop("_place", "_weight", "_most")
 
 
-def mix_sources(measured: DataFrame, **rules) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to rows with ``source``, ``size`` and ``order``.
+def mix_sources(measured: DataFrame, rows: DataFrame | None = None, **rules) -> DataFrame:
+    """Add ``source_size``, ``target``, ``taken`` and ``passes`` to rows with ``source``, ``size`` and ``order``.
+
+    The plan comes from ``measured`` and is applied to ``rows``, which are the
+    same documents with more columns, or else ``measured`` itself.
 
     ``taken`` counts the words that the mix takes of a document: its size times
     the passes that include it.  The sampled rest of a source ends with the
@@ -69,7 +72,9 @@ def mix_sources(measured: DataFrame, **rules) -> DataFrame:
     buckets, so that only the bucket in which a source's budget ends is sorted.
     ``rules`` are those of :func:`source_targets`.
     """
-    measured = measured.withColumn("_bucket", ((1 - F.exp(-F.col("order"))) * BUCKETS).cast("int"))
+    bucket = ((1 - F.exp(-F.col("order"))) * BUCKETS).cast("int")
+    rows = (measured if rows is None else rows).withColumn("_bucket", bucket)
+    measured = measured.withColumn("_bucket", bucket)
     sums = measured.groupBy("source", "_bucket").agg(F.sum("size").alias("_sum"))
     plan = source_targets(sums.groupBy("source").agg(F.sum("_sum").alias("source_size")), **rules)
     plan = plan.withColumn("_passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
@@ -88,8 +93,8 @@ def mix_sources(measured: DataFrame, **rules) -> DataFrame:
     plan = plan.alias("p").join(cut.alias("c"), F.expr("p.source <=> c.source"), "left").select("p.*", "_cut", "_key")
     extra = (F.col("_bucket") < F.col("_cut")) | ((F.col("_bucket") == F.col("_cut")) & (F.col("order") <= F.col("_key")))
     passes = F.col("_passes") + F.when(extra, 1).otherwise(0)
-    joined = measured.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source"))
-    return joined.select(*[f"m.{c}" for c in measured.columns if c != "_bucket"], "source_size", "target",
+    joined = rows.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source"))
+    return joined.select(*[f"m.{c}" for c in rows.columns if c != "_bucket"], "source_size", "target",
                          (F.col("size") * passes).cast("long").alias("taken"), passes.cast("int").alias("passes"))
 
 
@@ -98,3 +103,10 @@ def measured_table(docs: DataFrame, key: str = "doc_id", source: str = "source",
     path = new_workspace_path(docs.sparkSession, "measured")
     docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), *measure(docs, key, text)).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **rules) -> DataFrame:
+    """The mix itself: every document as often as the mix takes it, with the columns of ``docs``."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), *measure(docs, key, text))
+    mixed = mix_sources(measured_table(docs, key, source, text), rows, **rules).where("passes > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "passes"))).select("row.*")

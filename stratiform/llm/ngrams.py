@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratiform.llm.components import attach_links, components, groups, in_blocks, linked
@@ -97,7 +97,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Per row ``key``, ``n_links`` (other rows with Jaccard similarity >= ``least``), ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest key that links reach, and ``kept`` marks the
-    row that has it.  Words are cut at ASCII blanks.  A text shorter than ``n``
+    row that has it; ``digest`` is the text's MD5.  Words are cut at ASCII blanks.  A text shorter than ``n``
     words is one n-gram.  NULL texts and texts without words link with nothing.
     """
     spark, folder = docs.sparkSession, new_workspace_path(docs.sparkSession, "ngrams")
@@ -146,4 +146,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     work = in_blocks(texts.select("root", "size", "cid", "weight", "text"), "root", "size", BLOCK)
     work.mapInArrow(compare, "cid long, other long, n long").write.parquet(f"{folder}/links")
     rows_ = source.select("key", same.alias("same"))
-    return attach_links(rows_, classes, spark.read.parquet(f"{folder}/links")).withColumnRenamed("key", key)
+    found = attach_links(rows_, classes, spark.read.parquet(f"{folder}/links"))
+    return found.withColumnRenamed("same", "digest").withColumnRenamed("key", key)
+
+
+def without_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **rules) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: that with the smallest key (``rules`` as above)."""
+    stay = similar_documents(docs, key, text, **rules).where("kept").select(F.col(key).alias("_k"), F.col("digest").alias("_d")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("_key"), F.coalesce(F.unhex(F.md5(text)), F.lit(b"")).alias("_digest"))
+    stay = stay.withColumn("_d", F.coalesce("_d", F.lit(b"")))
+    left = rows.join(stay, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_digest") == F.col("_d")), "left_semi")
+    first = Window.partitionBy("_key", "_digest").orderBy("_key")  # one of rows that repeat exactly
+    return left.withColumn("_n", F.row_number().over(first)).where("_n = 1").select("row.*")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratiform.llm.text import mix, run_hashes, slices, utf8
+from stratiform.llm.text import mix, run_hashes, slices, unused, utf8
 
 TOKENS = 8192
 WIDTH = 32
@@ -172,12 +172,13 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 def score(docs: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
     """Add ``name``: the probability that a text is good (NULL and empty texts score as a text without words)."""
-    kept = [c for c in docs.columns if c != name]
+    kept = [c for c in docs.columns if c.lower() != name.lower()]
+    plain = unused(docs.columns, "_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.scores(pooled(*utf8(batch.column("_text")), model.vectors))
+            found = model.scores(pooled(*utf8(batch.column(plain)), model.vectors))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found.astype(np.float64))], [*kept, name])
 
     schema = docs.select(*kept, F.lit(0.0).alias(name)).schema
-    return docs.select(*kept, F.col(text).alias("_text")).mapInArrow(run, schema)
+    return docs.select(*kept, F.col(text).alias(plain)).mapInArrow(run, schema)

@@ -60,14 +60,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that stand elsewhere too."""
     left = fm_index.remove_repeated_words(source_table(spark, folder, "documents"))
-    return left.select("doc_id", F.col("size").alias("n_words"), repeats.removed_count().alias("n_removed"),
+    return left.select("row.doc_id", F.col("size").alias("n_words"), repeats.removed_count().alias("n_removed"),
                        F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that stand elsewhere too."""
     left = suffixes.remove_repeated_bytes(source_table(spark, folder, "documents"))
-    return left.select("doc_id", F.col("size").alias("n_bytes"), repeats.removed_count().alias("n_removed"),
+    return left.select("row.doc_id", F.col("size").alias("n_bytes"), repeats.removed_count().alias("n_removed"),
                        (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -78,7 +78,7 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: links at a similarity of 0.8 or more on five-word n-grams, and who stands for each component."""
-    return ngrams.similar_documents(source_table(spark, folder, "documents"))
+    return ngrams.similar_documents(source_table(spark, folder, "documents")).drop("digest")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,21 +201,23 @@ def repeated_ranges(docs: DataFrame, unit: Unit, index: Callable, key: str, text
             .agg(F.flatten(F.collect_list(F.transform("ranges", lambda x, i: x + F.col("first") + F.when(i % 2 == 1, unit.window - 1).otherwise(0)))).alias("ranges")))
 
 
-def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+def keyed(docs: DataFrame, key: str, text: str, *more) -> DataFrame:
     """``k, h, t``: rows with the same key and the same text share all results, so this names a document."""
-    return docs.select(F.col(key).alias("id"), F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("k"),
+    return docs.select(*(m.alias("row") for m in more), F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("k"),
                        F.xxhash64(text).alias("h"), F.col(text).alias("t"))
 
 
-def without_repeats(docs: DataFrame, unit: Unit, index: Callable, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``key``, ``size`` (symbols), ``removed`` (ranges [from, to) flattened) and ``kept`` (bytes).
+def without_repeats(docs: DataFrame, unit: Unit, index: Callable, key: str = "doc_id", text: str = "text",
+                    keep: list[str] | None = None) -> DataFrame:
+    """Per document: ``row`` (a struct of the columns ``keep``, else the key alone), ``size`` (symbols), ``removed`` (ranges [from, to) flattened) and ``kept`` (bytes).
 
     What any repeated window covers is removed, the first occurrence included.
     Kept words are joined by one space; kept bytes are joined as they are, so a
     multi-byte character can be cut.  NULL texts count as empty.
     """
     ranges = repeated_ranges(docs, unit, index, key, text)
-    joined = keyed(docs, key, text).join(ranges, ["k", "h"], "left").select("id", "t", "ranges")
+    row = F.struct(*[F.col(c) for c in keep or [key]])
+    joined = keyed(docs, key, text, row).join(ranges, ["k", "h"], "left").select("row", "t", "ranges")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,11 +234,11 @@ def without_repeats(docs: DataFrame, unit: Unit, index: Callable, key: str = "do
                 sizes.append(len(symbols))
                 removed.append([x for span in spans for x in span])
                 kept.append(b" ".join(w for p in parts for w in p) if unit.words else b"".join(parts))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.int32())),
-                                              pa.array(kept, pa.binary())], [key, "size", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.int32())),
+                                              pa.array(kept, pa.binary())], ["row", "size", "removed", "kept"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return joined.mapInArrow(run, f"`{key}` {kind}, size long, removed array<int>, kept binary")
+    empty = [F.lit(0).cast("long").alias("size"), F.array(F.lit(0)).alias("removed"), F.lit(b"").alias("kept")]
+    return joined.mapInArrow(run, joined.select("row", *empty).schema)
 
 
 def _merged(ranges: np.ndarray) -> list[tuple[int, int]]:

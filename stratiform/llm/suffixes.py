@@ -72,6 +72,7 @@ def repeated_windows(symbols: np.ndarray, first: np.ndarray, weights: np.ndarray
     return often[places] & good
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 200, key: str = "doc_id", text: str = "text",
+                          keep: list[str] | None = None) -> DataFrame:
     """Remove every byte that a string of ``window`` bytes covers which also starts elsewhere; see ``without_repeats``."""
-    return without_repeats(docs, Unit(words=False, window=window, gram=min(24, window)), repeated_windows, key, text)
+    return without_repeats(docs, Unit(words=False, window=window, gram=min(24, window)), repeated_windows, key, text, keep)

@@ -23,6 +23,14 @@ SLICE_BYTES = 1 << 17
 _KEPT = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
 
 
+def unused(columns: list[str], name: str) -> str:
+    """``name``, with underscores added until no column is called so (names differ by more than case)."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(33))
