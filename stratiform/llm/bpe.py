@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 LEAF_CHARS = 512
-KEPT_PIECES = 500_000
+KEPT_PIECES = 250_000
 # Characters that normalising only lower-cases and that Python and the tokenizer class alike.
 PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
 
@@ -171,11 +171,11 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "deco
         names = [coder.id_to_token(i) for i in range(coder.get_vocab_size())]
         for batch in batches:
             column = batch.column(ids)
-            lists = [(v.values.to_numpy(zero_copy_only=False).tolist() if v.is_valid else []) for v in column]
-            if coder.decoder is None:
-                found = [" ".join(map(names.__getitem__, v)) for v in lists]
-            else:
-                found = coder.decode_batch(lists, skip_special_tokens=False)
+            found = []
+            for value in column:
+                tokens = value.values.to_numpy(zero_copy_only=False).tolist() if value.is_valid else []
+                found.append(" ".join(map(names.__getitem__, tokens)) if coder.decoder is None
+                             else coder.decode(tokens, skip_special_tokens=False))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.string())],
                                              [*kept, text])
 
