@@ -7,9 +7,8 @@ windows with one anchor form a *passage*:
 
 1. Anchors are counted.  Those that occur once are dropped, with nearly all text.
 2. Equal passages collapse into one with a weight, before any text moves.
-3. Passages whose anchor also leads to different text are cut out of their
-   documents and dealt by anchor into shards.  There an index decides for each
-   window whether it occurs again.
+3. One of each is cut out of its document and dealt by anchor into shards.
+   There an index decides for each window whether it occurs again.
 4. The verdicts return to the places that the passages came from.
 """
 
@@ -173,31 +172,22 @@ def repeated_ranges(docs: DataFrame, unit: Unit, index: Callable, key: str, text
     spark = docs.sparkSession
     folder = new_workspace_path(spark, "repeats")
     docs = keyed(docs, key, text)
-    often = _places(docs, unit, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    (_places(docs, unit, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+     .write.parquet(f"{folder}/often"))
     (_places(docs, unit, "k long, h long, anchor long, content long, first int, last int")
-     .join(often.select("anchor"), "anchor", "left_semi").write.parquet(f"{folder}/places"))
+     .join(spark.read.parquet(f"{folder}/often"), "anchor", "left_semi").write.parquet(f"{folder}/places"))
     places = spark.read.parquet(f"{folder}/places")
 
     kinds = places.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("weight"), F.min(F.struct("k", "h", "first", "last")).alias("at"))
-    kinds.write.parquet(f"{folder}/kinds")
-    kinds = spark.read.parquet(f"{folder}/kinds")
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    wanted = (kinds.join(several, "anchor", "left_semi")
-              .groupBy(F.col("at.k").alias("k"), F.col("at.h").alias("h"))
+    wanted = (kinds.groupBy(F.col("at.k").alias("k"), F.col("at.h").alias("h"))
               .agg(F.collect_list(F.struct("anchor", "content", "weight", "at.first", "at.last")).alias("wanted")))
     cut = docs.join(wanted, ["k", "h"]).select("t", "wanted")
     shards = (cut.mapInArrow(lambda b: _cut_out(b, unit), "anchor long, content long, weight long, passage binary")
               .repartition("anchor").sortWithinPartitions("anchor", "content"))
     judged = shards.mapInArrow(lambda b: _judge(b, unit, index), "anchor long, content long, ranges array<int>")
     judged.where(F.size("ranges") > 0).write.parquet(f"{folder}/judged")
-    judged = spark.read.parquet(f"{folder}/judged")
-
-    # A passage whose anchor never leads elsewhere repeats as a whole, with all its windows.
-    whole = (kinds.join(several, "anchor", "left_anti")
-             .select("anchor", "content", F.array(F.lit(0), F.col("at.last") - F.col("at.first") + 1).alias("ranges")))
-    verdicts = judged.union(whole)
-    return (places.join(verdicts, ["anchor", "content"]).groupBy("k", "h")
+    return (places.join(spark.read.parquet(f"{folder}/judged"), ["anchor", "content"]).groupBy("k", "h")
             .agg(F.flatten(F.collect_list(F.transform("ranges", lambda x, i: x + F.col("first") + F.when(i % 2 == 1, unit.window - 1).otherwise(0)))).alias("ranges")))
 
 
