@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 LEAF_CHARS = 512
-KEPT_PIECES = 250_000
+KEPT_PIECES = 150_000
+BATCH_ROWS = 1_000
 # Characters that normalising only lower-cases and that Python and the tokenizer class alike.
 PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
 
@@ -144,7 +145,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(tokenizer)
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
             found = []
             for value in batch.column(text):
                 if len(coder) > KEPT_PIECES:
@@ -169,7 +170,7 @@ def decode(coded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "deco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Tokenizer.from_file(tokenizer)
         names = [coder.id_to_token(i) for i in range(coder.get_vocab_size())]
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
             column = batch.column(ids)
             found = []
             for value in column:
