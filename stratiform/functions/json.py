@@ -21,8 +21,17 @@ def parse_json_object(col: str | Column, schema: T.StructType) -> Column:
     # text in an error; a bad record is then refused with a message of our own.
     with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(c, with_corrupt, {"columnNameOfCorruptRecord": "_corrupt"})
+    # As the only element of an array the text must be one whole JSON value.
+    listed = F.concat(F.lit("["), c, F.lit("]"))
+    strict = F.try_parse_json(listed)
     ok = (trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")) & parsed.isNotNull()
-          & parsed["_corrupt"].isNull())
+          & parsed["_corrupt"].isNull() & strict.isNotNull() & (F.json_array_length(listed) == 1))
+    for f in schema.fields:
+        kind = F.schema_of_variant(F.try_variant_get(strict, f"$[0].{f.name}", "variant"))
+        wanted = "STRING" if isinstance(f.dataType, T.StringType) else "BIGINT" if isinstance(f.dataType, T.IntegralType) else None
+        if wanted:
+            ok = ok & F.coalesce(kind.isin(wanted, "VOID"), F.lit(True))
+    ok = F.coalesce(ok, F.lit(False))
     fields = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
     return F.when(c.isNull(), F.lit(None).cast(schema)).when(ok, fields).otherwise(
         F.raise_error(F.lit("settings text is not one JSON object of the expected types")).cast(schema))

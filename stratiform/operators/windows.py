@@ -20,6 +20,13 @@ def _ordered(cols) -> list:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def _pinned(ranged: DataFrame) -> DataFrame:
+    """Write range-partitioned rows once, so that every later use sees the same partition numbers."""
+    path = new_workspace_path(ranged.sparkSession, "pieces")
+    ranged.write.parquet(path)
+    return ranged.sparkSession.read.parquet(path)
+
+
 def weight_before(df: DataFrame, keys: list[str], order_by: list, weight: str, name: str = "_before") -> DataFrame:
     """Add ``name`` = sum of ``weight`` over the rows of the same key that come earlier in ``order_by``.
 
@@ -35,9 +42,10 @@ def weight_before(df: DataFrame, keys: list[str], order_by: list, weight: str, n
     # so NULL keys group and join together with plain equi-joins.
     ranged = (df.repartitionByRange(n, *_ordered(keys), *order)
               .withColumn("_pid", F.spark_partition_id()).withColumn("_k", F.struct(*keys)))
+    ranged = _pinned(ranged)
     piece = Window.partitionBy("_pid", "_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(piece), F.lit(0)))
-    # Totals per piece reuse the window's partitioning; only this small table moves again.
+    # One total per piece and key.
     totals = local.groupBy("_pid", "_k").agg(F.sum(weight).alias("_t"))
     earlier = Window.partitionBy("_k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", "_k", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"))
@@ -61,6 +69,7 @@ def ordered_context(df: DataFrame, keys: list[str], order_by: list, previous: li
     order = _ordered(order_by)
     ranged = (df.repartitionByRange(n, *_ordered(keys), *order)
               .withColumn("_pid", F.spark_partition_id()).withColumn("_k", F.struct(*keys)))
+    ranged = _pinned(ranged)
     piece = Window.partitionBy("_pid", "_k").orderBy(*order)
     whole = Window.partitionBy("_pid", "_k")
     local = ranged.select("*", F.row_number().over(piece).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt"),

@@ -48,7 +48,7 @@ class WorkspaceDestination:
 class JdbcDestination:
     """Appends to same-named tables of a database; returns the appended batch as written."""
     url: str
-    properties: dict = field(default_factory=dict)
+    properties: dict = field(default_factory=dict, repr=False)  # holds the password
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         jdbc_append(df, self.url, name, self.properties)

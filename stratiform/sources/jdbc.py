@@ -19,7 +19,7 @@ class JdbcTable:
     """A database table reached through JDBC."""
     url: str
     table: str
-    properties: dict = field(default_factory=dict)
+    properties: dict = field(default_factory=dict, repr=False)  # holds the password
 
     def read(self, spark: SparkSession, key: str | None = None, lower: int | None = None,
              upper: int | None = None, num_partitions: int = 1) -> DataFrame:
@@ -30,7 +30,8 @@ class JdbcTable:
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
 
     def max_key(self, spark: SparkSession, key: str):
-        query = f'SELECT MAX("{key}") AS hi FROM {self.table}'
+        dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        query = f"SELECT MAX({dialect.quoteIdentifier(key)}) AS hi FROM {self.table}"
         return (spark.read.format("jdbc").option("url", self.url).option("query", query)
                 .options(**self.properties).load().first()["hi"])
 

@@ -10,6 +10,7 @@ is skipped, or, if it never committed, overwrites its own partial output.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from stratiform import schemas
 from stratiform.operators.windows import lowest_per_group as lowest_rows
 from stratiform.plans.hr import bronze, rejects, rejects_schema, tag_by_rules
 from stratiform.plans.store_budget import FACT, SALES_FLOOR, latest_lines
+from stratiform.sinks.fs import read_text
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Staged, Workspace
 
 
@@ -39,20 +41,27 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType, max_fi
     return stream.withColumn("landed_file", F.col("_metadata.file_name")) if with_file_name else stream
 
 
-def committed_batch(ws: Workspace, table: str) -> int | None:
+def committed_batches(ws: Workspace, table: str) -> dict[str, int]:
+    """The last batch that each stream committed to ``table``, by the stream's own id."""
     note = ws.table(table).progress if ws.has(table) else None
-    return int(note) if note is not None else None
+    return json.loads(note) if note and note.startswith("{") else {}
 
 
-def exactly_once(ws: Workspace, progress_table: str,
+def exactly_once(ws: Workspace, progress_table: str, checkpoint: str,
                  stage: Callable[[DataFrame, int], list[Staged]]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stages a batch's writes and commits them with its id."""
+    """A ``foreachBatch`` function that stages a batch's writes and commits them with its id.
+
+    Batch numbers belong to a checkpoint, which names its stream in its
+    ``metadata`` file.  Several streams can therefore fill one table, and a new
+    checkpoint starts afresh.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        done = committed_batch(ws, progress_table)
-        if done is not None and batch_id <= done:
+        stream = json.loads(read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        done = committed_batches(ws, progress_table)
+        if batch_id <= done.get(stream, -1):
             return
         staged = stage(batch, batch_id)
-        ws.commit(staged, progress={progress_table: str(batch_id)})
+        ws.commit(staged, progress={progress_table: json.dumps(done | {stream: batch_id})})
     return run
 
 
@@ -76,7 +85,7 @@ def ingest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
 
     def stage(batch, _):
         return [ws.stage_append(target, batch)]
-    run_to_end(read_landing(spark, landing, schema, max_files, archive_dir), exactly_once(ws, target, stage),
+    run_to_end(read_landing(spark, landing, schema, max_files, archive_dir), exactly_once(ws, target, checkpoint, stage),
                checkpoint)
     return ws.read(target)
 
@@ -94,7 +103,7 @@ def dedupe_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
 
     def stage(batch, _):
         return [ws.stage_append(target, batch.select(*FACT))]
-    run_to_end(stream.dropDuplicates(FACT), exactly_once(ws, target, stage), checkpoint)
+    run_to_end(stream.dropDuplicates(FACT), exactly_once(ws, target, checkpoint, stage), checkpoint)
     return ws.read(target)
 
 
@@ -137,7 +146,7 @@ def latest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
 
     def stage(batch, _):
         return [upsert_buckets(ws, target, latest(batch), latest)]
-    run_to_end(stream, exactly_once(ws, target, stage), checkpoint)
+    run_to_end(stream, exactly_once(ws, target, checkpoint, stage), checkpoint)
     return ws.read(target)
 
 
@@ -162,7 +171,7 @@ def lowest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
 
     def stage(batch, _):
         return [upsert_buckets(ws, target, lows(batch).drop("Rank"), lows)]
-    run_to_end(stream, exactly_once(ws, target, stage), checkpoint)
+    run_to_end(stream, exactly_once(ws, target, checkpoint, stage), checkpoint)
     return ws.read(target)
 
 
@@ -180,5 +189,5 @@ def bronze_append_stream(spark: SparkSession, landing: str, ws: Workspace, check
 
     def stage(batch, _):
         return list(ws.stage_split(target, rejected, tag_by_rules(batch, table), "_ok"))
-    run_to_end(stream, exactly_once(ws, target, stage), checkpoint)
+    run_to_end(stream, exactly_once(ws, target, checkpoint, stage), checkpoint)
     return ws.read(target)
