@@ -7,6 +7,9 @@ one-line script that calls :func:`main` with the same arguments.
 
 The job reads its source tables from the given folder (``<table>.parquet``),
 writes into the workspace ``--root`` when it writes, and prints its result.
+Jobs on landed files (``file_ingest`` and the ``stream_`` jobs) take the landing
+folder instead, and ``csv_to_database`` takes a CSV file.  A report with a
+``violations`` column above zero makes the command exit with status 1.
 """
 
 from __future__ import annotations
@@ -14,7 +17,26 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from stratiform.plans import audits, customers, hr, hr_maintenance, hr_reports, store_budget, sync
+from stratiform import schemas
+from stratiform.plans import audits, customers, files, hr, hr_maintenance, hr_reports, store_budget, sync
+from stratiform.session import new_workspace_path
+from stratiform.sinks.workspace import Workspace
+from stratiform.streaming import file_streams
+
+
+def stream_job(stream, **options):
+    """A stream over a landing folder that keeps its tables and its checkpoint under ``root``."""
+    def run(spark, landing, root=None):
+        root = root or new_workspace_path(spark, "stream")
+        return stream(spark, landing, Workspace(spark, root), f"{root}/checkpoints/{stream.__name__}", **options)
+    return run
+
+
+def file_ingest(spark, landing, root=None):
+    """Load the first landed store budget file and move it to ``<landing>/processed``."""
+    ws = Workspace(spark, root or new_workspace_path(spark, "files"))
+    return files.file_ingest(spark, landing, "", ws, "warehouse", f"{landing}/processed", schemas.STORE_BUDGET_DATA)
+
 
 # Jobs that run from a folder of source tables, by name.
 JOBS = {
@@ -57,6 +79,14 @@ JOBS = {
     "update_where": sync.update_state_mark,
     "json_fields": sync.json_settings,
     "jdbc_incremental_sync": sync.jdbc_incremental_sync,
+    "database_sync": sync.database_sync,
+    "csv_to_database": sync.csv_to_workspace,
+    "file_ingest": file_ingest,
+    "stream_ingest": stream_job(file_streams.ingest_stream),
+    "stream_bronze_dedupe": stream_job(file_streams.dedupe_stream),
+    "stream_latest_store_budget": stream_job(file_streams.latest_stream),
+    "stream_lowest_per_group": stream_job(file_streams.lowest_stream),
+    "stream_bronze_append": stream_job(file_streams.bronze_append_stream),
     "lowest_per_group": store_budget.lowest_per_group,
     "latest_store_budget": store_budget.latest_store_budget,
     "store_budget_dedupe": store_budget.store_budget_dedupe,
@@ -92,7 +122,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     job = JOBS[args.job]
     kwargs = {"root": args.root} if args.root and "root" in inspect.signature(job).parameters else {}
-    job(spark, args.source_dir, **kwargs).show(args.show, truncate=False)
+    result = job(spark, args.source_dir, **kwargs)
+    result.show(args.show, truncate=False)
+    if "violations" in result.columns and not result.where("violations > 0").isEmpty():
+        raise SystemExit(1)
 
 
 if __name__ == "__main__":

@@ -1,45 +1,26 @@
-"""Joins of the HR model and the checked broadcast helper."""
+"""Joins of the HR model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a capped count: it stops after ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The bound is checked with a capped count (it stops after ``max_rows + 1``
-    rows), so a dimension that grows past the bound falls back to a shuffle
-    join instead of exhausting executor memory.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def denormalize(employees: DataFrame, dept_emp: DataFrame, departments: DataFrame, salaries: DataFrame,
                 keep_dept_no: bool = False) -> DataFrame:
     """The silver join: each person's names, every department stint and every pay row.
 
     Inner equi-joins on ``emp_no`` (employees, dept_emp, salaries) and exact
     ``dept_no`` (departments), with no date condition, so a person with ``d``
-    stints and ``s`` pay rows yields ``d * s`` rows and repeats multiply.  The
-    person-keyed joins share one hash partitioning on ``emp_no``; the small
-    departments table is broadcast after a size check, so the heavily used
-    department never becomes one hot join partition.
+    stints and ``s`` pay rows yields ``d * s`` rows and repeats multiply.  Spark
+    broadcasts departments while its measured size allows.  Pay is joined to the
+    people first: both sides of that join come straight from a shuffle, so
+    adaptive execution can split a person with a very long pay history.
     """
     stints = (dept_emp.select("emp_no", "dept_no")
-              .join(small_side(departments.select("dept_no", "dept_name")), "dept_no", "inner"))
+              .join(departments.select("dept_no", "dept_name"), "dept_no", "inner"))
     people = employees.select("emp_no", "first_name", "last_name")
     pay = salaries.select("emp_no", "from_date", "salary")
-    joined = people.join(stints, "emp_no", "inner").join(pay, "emp_no", "inner")
+    joined = people.join(pay, "emp_no", "inner").join(stints, "emp_no", "inner")
     cols = ["first_name", "last_name", "emp_no", "dept_name", "from_date", "salary"]
     return joined.select(*cols, *(["dept_no"] if keep_dept_no else []))
 
@@ -53,14 +34,9 @@ def current_assignment(dept_emp: DataFrame) -> DataFrame:
     """Stints whose dates equal both of their person's latest dates.
 
     The maxima are aggregated (map-side partial aggregation keeps a busy person
-    cheap) and joined back on ``emp_no``, the partitioning the aggregate
-    already has, so only the stints are shuffled; adaptive execution splits
-    the join if one person dominates.  A person whose maxima come from
+    cheap) and joined back on person and dates, which spreads a person with
+    very many stints over many tasks.  A person whose maxima come from
     different rows has no current row; tied rows all appear.
     """
-    latest = latest_dates(dept_emp).select("emp_no", F.col("from_date").alias("_from"), F.col("to_date").alias("_to"))
-    # A date can never exceed its person's maximum, so ">=" means "=" here; it
-    # keeps the dates out of the join keys, which stay the aggregate's emp_no.
-    return (dept_emp.join(latest, "emp_no", "inner")
-            .where((F.col("from_date") >= F.col("_from")) & (F.col("to_date") >= F.col("_to")))
+    return (dept_emp.join(latest_dates(dept_emp), ["emp_no", "from_date", "to_date"], "inner")
             .select("emp_no", "dept_no", "from_date", "to_date"))

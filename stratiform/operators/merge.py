@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratiform.operators.joins import small_side
-
 
 class AmbiguousMergeError(ValueError):
     """A target row matched more than one source row."""
@@ -66,8 +64,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, on: list[str], update: di
 
     Plan: the source is aggregated per key (row count plus one row, combined
     map-side) and left-outer-joined to the target; the raw source is
-    left-anti-joined to the target for the inserts.  Both join types let
-    adaptive execution split a skewed key, which a full outer join would not.
+    left-anti-joined to the target for the inserts.  Target rows without a
+    complete key match nothing and skip the join, where they would all meet in
+    one task.
     A target row whose key has several source rows fails the job that
     computes the result (``raise_error``), so nothing built from it can be
     committed; wrap the action in :func:`ambiguity_as_error`.  With
@@ -76,7 +75,8 @@ def merge_upsert(target: DataFrame, source: DataFrame, on: list[str], update: di
     if check:
         check_unambiguous(target, source, on)
     tcols = target.columns
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
+    loose = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
+    t = target.where(~loose).select(*[F.col(c).alias(f"t_{c}") for c in tcols])
     one = (source.groupBy(*on)
            .agg(F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*source.columns)).alias("_r"))
            .select(*[F.col(k).alias(f"s_{k}") for k in on], "_n", "_r"))
@@ -88,11 +88,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, on: list[str], update: di
                 .otherwise(F.raise_error(F.lit(AMBIGUOUS_MARK))).cast(target.schema[c].dataType))
     kept = t.join(one, cond, "left_outer").select(*[pick(c).alias(c) for c in tcols])
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns])
-    tkeys = target.select(*[F.col(k).alias(f"t_{k}") for k in on])
+    tkeys = target.where(~loose).select(*[F.col(k).alias(f"t_{k}") for k in on])
     added = s.join(tkeys, cond, "left_anti").select(*[
         (F.col(f"s_{insert[c]}") if c in insert else F.lit(None)).cast(target.schema[c].dataType).alias(c)
         for c in tcols])
-    return kept.unionByName(added)
+    return kept.unionByName(added).unionByName(target.where(loose))
 
 
 def merge_all(target: DataFrame, source: DataFrame, on: list[str], check: bool = False) -> DataFrame:
@@ -137,8 +137,8 @@ def union_all(dfs: list[DataFrame]) -> DataFrame:
 def without_keys(df: DataFrame, col: str, keys) -> DataFrame:
     """Rows whose ``col`` is not among ``keys`` (a list or a one-column DataFrame); NULL is never listed."""
     if isinstance(keys, DataFrame):
-        k = keys.select(F.col(keys.columns[0]).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-        return df.join(small_side(k), df[col] == F.col("_key"), "left_anti")
+        k = keys.select(F.col(keys.columns[0]).alias("_key")).where(F.col("_key").isNotNull())
+        return df.join(k, df[col] == F.col("_key"), "left_anti")
     wanted = [v for v in keys if v is not None]
     if not wanted:
         return df

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratiform.functions.text import too_long
-from stratiform.operators.joins import small_side
 
 REPORT = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rule", T.StringType()),
@@ -89,23 +88,15 @@ def check_unique(tables: dict[str, DataFrame], keys: list[tuple[str, list[str]]]
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent value."""
-    keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull())
     return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_pk"), "left_anti")
 
 
-def check_foreign_key(tables: dict[str, DataFrame], references: list[tuple[str, str, str, str]],
-                      small_parents: tuple = ()) -> DataFrame:
-    """Orphan rows and distinct orphan values per reference, zero counts included.
-
-    Parents named in ``small_parents`` are broadcast after a size check, which
-    keeps a heavily referenced value from becoming one hot join partition.
-    """
+def check_foreign_key(tables: dict[str, DataFrame], references: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Orphan rows and distinct orphan values per reference, zero counts included."""
     parts = []
     for child, col, parent, pcol in references:
-        ptable = tables[parent]
-        if parent in small_parents:
-            ptable = small_side(ptable.select(pcol))
-        o = orphans(tables[child], col, ptable, pcol)
+        o = orphans(tables[child], col, tables[parent], pcol)
         parts.append(o.agg(F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct(col).alias("orphan_keys")).select(
             F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
             "orphan_rows", "orphan_keys"))
@@ -113,8 +104,7 @@ def check_foreign_key(tables: dict[str, DataFrame], references: list[tuple[str,
 
 
 def constraint_report(tables: dict[str, DataFrame], required: dict[str, list[str]], keys: list,
-                      references: list, domains: list[tuple[str, str, list]], widths: list,
-                      small_parents: tuple = ()) -> DataFrame:
+                      references: list, domains: list[tuple[str, str, list]], widths: list) -> DataFrame:
     """All constraint violations as (table_name, rule, column_name, violations), zero counts included.
 
     Each table is scanned once for its NOT NULL, allowed-value and width rules.
@@ -130,7 +120,7 @@ def constraint_report(tables: dict[str, DataFrame], required: dict[str, list[str
     uniq = check_unique(tables, keys).select("table_name", F.lit("unique").alias("rule"),
                                              F.col("key_columns").alias("column_name"),
                                              F.col("surplus_rows").alias("violations"))
-    refs = check_foreign_key(tables, references, small_parents).select(
+    refs = check_foreign_key(tables, references).select(
         F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("rule"),
         F.col("child_column").alias("column_name"), F.col("orphan_rows").alias("violations"))
     return reduce(DataFrame.unionByName, parts + [uniq, refs])

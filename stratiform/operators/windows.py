@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratiform.operators.joins import has_at_most
 from stratiform.session import new_workspace_path
 
 
@@ -122,6 +121,15 @@ def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str], name: st
     return surplus.select(*cols, pos.alias("_pos")).select(*cols, F.col("_pos").cast(T.IntegerType()).alias(name))
 
 
+# Most groups whose minima are sent to every task instead of shuffling the rows to them.
+MINIMA_BROADCAST_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, max_rows: int = MINIMA_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (the count stops after ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def lowest_per_group(df: DataFrame, group: str, value: str, floor, cols: list[str], rank_name: str = "Rank",
                      order_desc: bool = True, group_domain: DataFrame | None = None) -> DataFrame:
     """Per ``group``, every row whose ``value`` is the group's smallest value above ``floor``.

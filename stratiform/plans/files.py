@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratiform.functions.paths import archive_path_of
 from stratiform.operators.filters import sql_transform
 from stratiform.sinks import fs
 from stratiform.sinks.workspace import LOADS, Workspace
@@ -26,9 +25,11 @@ def file_ingest_run(spark: SparkSession, landing: str, prefix: str, ws: Workspac
                     schema: T.StructType, transform_sql: str | None = None, view: str = "landed") -> str | None:
     """One run: load the first pending file into ``target``, then move it to ``processed``.
 
-    The load and a progress note naming the file commit together; the file
+    The load and a progress note identifying the file commit together; the file
     is moved afterwards.  If a run stops between the commit and the move, the
-    next run sees the note, finishes the move and loads nothing twice.
+    next run sees the note, finishes the move and loads nothing twice.  A name
+    that lands again with other content is loaded again and archived beside
+    the first.
     Errors are raised, never swallowed.  Returns the loaded file name, or
     None when no file was pending.
     """
@@ -39,13 +40,14 @@ def file_ingest_run(spark: SparkSession, landing: str, prefix: str, ws: Workspac
         if not files:
             return None
         name = files[0]
-        if ws.table(target).progress == name:
-            fs.rename(spark, f"{landing}/{name}", archive_path_of(name, processed))
+        landed = fs.file_id(spark, f"{landing}/{name}")
+        if ws.table(target).progress == landed:
+            fs.archive(spark, f"{landing}/{name}", processed)
             continue
         rows = spark.read.schema(schema).parquet(f"{landing}/{name}")
         shaped = sql_transform(spark, rows, view, transform_sql).withColumn("landed_file", F.lit(name))
-        ws.commit([ws.stage_append(target, shaped)], progress={target: name})
-        fs.rename(spark, f"{landing}/{name}", archive_path_of(name, processed))
+        ws.commit([ws.stage_append(target, shaped)], progress={target: landed})
+        fs.archive(spark, f"{landing}/{name}", processed)
         return name
     return None
 

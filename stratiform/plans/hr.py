@@ -1,7 +1,7 @@
 """The layered HR job: source tables to bronze (by key mark), silver (join + merge), gold (average + merge).
 
-Bronze keeps raw rows, appended per run above a stored ``emp_no`` mark per
-table; rows breaking bronze's rules go to a reject table with their reasons.
+Bronze keeps raw rows, appended per run above the ``emp_no`` mark that the
+state table ``load_state`` holds per table; rows breaking bronze's rules go to a reject table with their reasons.
 Silver is the denormalized person x department x pay join, merged on
 (emp_no, from_date, salary, dept_name).  Gold is the average silver salary per
 department as single precision, merged on dept_name.  Every layer lives in one
@@ -11,6 +11,7 @@ and earlier versions stay readable.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -25,14 +26,16 @@ from stratiform.operators.aggregates import group_avg
 from stratiform.operators.joins import denormalize
 from stratiform.operators.merge import ambiguity_as_error, merge_all, merge_upsert
 from stratiform.operators.quality import failed_rules
+from stratiform.plans import sync
 from stratiform.session import new_workspace_path
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
-from stratiform.sources.tables import source_tables
+from stratiform.sources.tables import inline_rows, source_tables
 
 KEY = "emp_no"
 SILVER = "silver"
 SILVER_ASIDE = "silver_set_aside"
 GOLD = "gold"
+LOAD_STATE = "load_state"
 
 
 def bronze(name: str) -> str:
@@ -68,14 +71,14 @@ def bronze_rules(table: str) -> list[tuple[str, Column]]:
 
 
 def create_layers(ws: Workspace) -> None:
-    """Declare the bronze, reject, silver and gold tables (empty version 0) in one commit."""
+    """Declare the bronze, reject, silver, gold and state tables (empty version 0) in one commit."""
     staged = []
     for t in schemas.KEYED_HR_TABLES:
         if not ws.has(bronze(t)):
-            staged.append(ws.create(bronze(t), schemas.HR_TABLES[t], LOADS, commit=False))
+            staged.append(ws.create(bronze(t), schemas.HR_TABLES[t], LOADS, commit=False, key=KEY))
         if not ws.has(rejects(t)):
             staged.append(ws.create(rejects(t), rejects_schema(t), LOADS, commit=False))
-    for name, schema, layout in ((bronze("departments"), schemas.DEPARTMENTS, SNAPSHOT),
+    for name, schema, layout in ((bronze("departments"), schemas.DEPARTMENTS, LOADS), (LOAD_STATE, schemas.LOAD_STATE, SNAPSHOT),
                                  (SILVER, schemas.SILVER, SNAPSHOT),
                                  (SILVER_ASIDE, schemas.SILVER, SNAPSHOT), (GOLD, schemas.GOLD, SNAPSHOT)):
         if not ws.has(name):
@@ -84,6 +87,11 @@ def create_layers(ws: Workspace) -> None:
         ws.commit(staged)
 
 
+def stored_marks(ws: Workspace) -> dict[str, int | None]:
+    """The mark of every table loaded so far, from the state table (one row per table)."""
+    return {r.table_name: r.check_mark for r in ws.read(LOAD_STATE).collect()}
+
+
 def tag_by_rules(df: DataFrame, table: str) -> DataFrame:
     """``df`` with ``reasons`` (the bronze rules a row breaks, in order) and ``_ok`` (it breaks none)."""
     rules = bronze_rules(table)
@@ -101,19 +109,19 @@ def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspac
     it).  Each batch is read once and written once: rows passing bronze's
     rules become the next bronze load and the others the next load of the
     table's reject table, with their reasons.  The new mark is the largest
-    ``emp_no`` in the bronze table afterwards, kept current from each batch
-    instead of rescanning bronze.  The loads, the departments copy and the new
-    marks become visible in a single catalog commit, so a run that stops
+    ``emp_no`` in the bronze table afterwards, kept current by every job that
+    adds rows instead of rescanning bronze.  The loads, the departments copy and
+    the state table with the new marks become visible in a single commit, so a run that stops
     midway and is rerun neither repeats nor loses a row.  Independent tables
     are written as concurrent Spark jobs.
 
     Returns one row per table: rows_loaded, rows_rejected, checkmark.
     """
     create_layers(ws)
-    marks = marks or {}
+    stored = stored_marks(ws)
     batches = {}
     for t in tables:
-        mark = marks.get(t, ws.table(bronze(t)).mark)
+        mark = (marks or {}).get(t, stored.get(t))
         batch = sources[t] if mark is None else sources[t].where(F.col(KEY) > F.lit(mark))
         batches[t] = (mark, tag_by_rules(batch, t))
 
@@ -129,10 +137,10 @@ def bronze_load(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspac
         split = {t: f.result() for t, f in futures.items()}
         departments = departments_f.result()
     staged = [st for pair in split.values() for st in pair] + ([departments] if departments else [])
-    new_marks = {bronze(t): ok.state.max_key if ok.state.max_key is not None else batches[t][0]
-                 for t, (ok, _) in split.items()}
-    ws.commit(staged, marks=new_marks)
-    rows = [(t, int(ok.rows), int(bad.rows), new_marks[bronze(t)]) for t, (ok, bad) in split.items()]
+    new_marks = {t: ok.state.max_key if ok.state.max_key is not None else batches[t][0] for t, (ok, _) in split.items()}
+    state = inline_rows(spark, sorted((stored | new_marks).items()), schemas.LOAD_STATE)
+    ws.commit(staged + [ws.stage_snapshot(LOAD_STATE, state.coalesce(1))])
+    rows = [(t, int(ok.rows), int(bad.rows), new_marks[t]) for t, (ok, bad) in split.items()]
     if copy_departments:
         rows.append(("departments", int(ws.read(bronze("departments")).count()), 0, None))
     schema = "table_name string, rows_loaded bigint, rows_rejected bigint, checkmark bigint"
@@ -153,20 +161,26 @@ def silver_source(tables: dict[str, DataFrame], joined: DataFrame | None = None)
     return joined.where(~has_null), joined.where(has_null)
 
 
-def write_silver(ws: Workspace, tables: dict[str, DataFrame]) -> None:
+def write_silver(ws: Workspace, tables: dict[str, DataFrame], built_from: dict[str, int] | None = None) -> None:
     """Merge the join of ``tables`` into silver and replace the set-aside rows, in one commit.
 
-    The join feeds two writes (silver and the set-aside rows), so it is
-    persisted (memory, spilling to disk) and computed once; lost blocks are
-    recomputed from the lineage.
+    A first run has nothing to merge with and writes both tables in one pass.
+    Later the join feeds two writes, so it is persisted (memory, spilling to
+    disk) and computed once; lost blocks are recomputed from the lineage.
+    ``built_from`` (the bronze versions joined) is noted with the commit.
     """
-    joined = denormalize(tables["employees"], tables["dept_emp"], tables["departments"],
-                         tables["salaries"]).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = denormalize(tables["employees"], tables["dept_emp"], tables["departments"], tables["salaries"])
+    note = {SILVER: json.dumps(built_from) if built_from else None}
+    if not ws.table(SILVER).data:
+        complete = joined.withColumn("_complete", ~_any_null(schemas.SILVER.names))
+        ws.commit(list(ws.stage_split(SILVER, SILVER_ASIDE, complete, "_complete")), progress=note)
+        return
+    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         source, aside = silver_source(tables, joined)
         with ambiguity_as_error():
             merged = ws.stage_snapshot(SILVER, merge_into(ws.read(SILVER), source))
-        ws.commit([merged, ws.stage_snapshot(SILVER_ASIDE, aside.select(*schemas.SILVER.names))])
+        ws.commit([merged, ws.stage_snapshot(SILVER_ASIDE, aside.select(*schemas.SILVER.names))], progress=note)
     finally:
         joined.unpersist()
 
@@ -180,10 +194,26 @@ def silver_refresh(spark: SparkSession, ws: Workspace) -> DataFrame:
     before anything is written.
     """
     create_layers(ws)
-    write_silver(ws, bronze_frames(ws))
+    write_silver(ws, bronze_frames(ws), {t: ws.table(bronze(t)).version for t in JOINED_TABLES})
     return ws.read(SILVER)
 
 
+def silver_is_current(ws: Workspace) -> bool:
+    """True when silver was built from the rows that bronze holds now.
+
+    Keyed tables only ever gain files.  Departments are copied whole on every
+    load, so their rows are compared.
+    """
+    note = ws.table(SILVER).progress
+    if not note:
+        return False
+    built = json.loads(note)
+    if not all(ws.same_data(bronze(t), built[t]) for t in JOINED_TABLES if t != "departments"):
+        return False
+    now, then = ws.read(bronze("departments")), ws.read(bronze("departments"), built["departments"])
+    return now.exceptAll(then).isEmpty() and then.exceptAll(now).isEmpty()
+
+
 def gold_source(silver: DataFrame) -> DataFrame:
     """Average silver salary per department, narrowed to single precision."""
     return group_avg(silver, ["dept_name"], "salary", alias="salary", as_float=True)
@@ -200,13 +230,19 @@ def gold_refresh(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 HR_SOURCE_TABLES = list(schemas.HR_TABLES)
+JOINED_TABLES = ("employees", "dept_emp", "departments", "salaries")
 
 
 def medallion_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Run bronze, silver and gold in order over the HR tables in ``source_dir``; return gold."""
+    """Run bronze, silver and gold in order over the HR tables in ``source_dir``; return gold.
+
+    A run that follows a stopped one, or that finds no new rows, merges silver
+    only if bronze changed since silver was built.
+    """
     ws = Workspace(spark, root or new_workspace_path(spark, "medallion"))
     bronze_load(spark, source_tables(spark, source_dir, HR_SOURCE_TABLES), ws)
-    silver_refresh(spark, ws)
+    if not silver_is_current(ws):
+        silver_refresh(spark, ws)
     return gold_refresh(spark, ws)
 
 
@@ -274,7 +310,7 @@ GROUP BY dept_name
 
 def gold_as_of(ws: Workspace, version: int) -> DataFrame:
     """Gold as a first silver and gold run would build it from bronze as of ``version``."""
-    tables = {t: ws.read(bronze(t), version) for t in ("employees", "dept_emp", "departments", "salaries")}
+    tables = {t: ws.read(bronze(t), version) for t in JOINED_TABLES}
     silver, _ = silver_source(tables)
     return gold_source(silver)
 
@@ -288,8 +324,7 @@ def create_tables(spark: SparkSession, source_dir: str, root: str | None = None)
     """
     ws = Workspace(spark, root or new_workspace_path(spark, "layers"))
     create_layers(ws)
-    if not ws.has("state_sync_config"):
-        ws.create("state_sync_config", schemas.SYNC_CONFIG, SNAPSHOT)
+    ws.ensure(sync.STATE, schemas.SYNC_CONFIG)
     sources = source_tables(spark, source_dir, HR_SOURCE_TABLES)
     checks = []
     for t in HR_SOURCE_TABLES:
@@ -301,6 +336,8 @@ def create_tables(spark: SparkSession, source_dir: str, root: str | None = None)
     conformance = reduce(DataFrame.unionByName, checks)
 
     def layer(name: str) -> str:
+        if name in (LOAD_STATE, sync.STATE):
+            return "state"
         return name.split("_", 1)[0] if "_" in name else name
     listing = spark.createDataFrame(
         [(n, layer(n), st.layout, st.version, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in st.schema))
@@ -361,6 +398,5 @@ def gated_bronze_load(spark: SparkSession, source_dir: str, root: str | None = N
 
     sources = source_tables(spark, source_dir, HR_SOURCE_TABLES)
     require_clean(constraint_report(sources, schemas.HR_NOT_NULL, schemas.HR_KEYS, schemas.HR_REFERENCES,
-                                    [("employees", "gender", schemas.GENDERS)], schemas.HR_WIDTHS,
-                                    small_parents=("departments",)))
+                                    [("employees", "gender", schemas.GENDERS)], schemas.HR_WIDTHS))
     return bronze_load(spark, sources, Workspace(spark, root or new_workspace_path(spark, "gated")))

@@ -18,7 +18,7 @@ from stratiform.plans import hr
 from stratiform.session import new_workspace_path
 from stratiform.sinks.destinations import WorkspaceDestination
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
-from stratiform.sources.tables import source_table, source_tables
+from stratiform.sources.tables import inline_rows, source_table, source_tables
 
 
 def _ws(spark, root, label):
@@ -85,7 +85,7 @@ def departments_copy(spark: SparkSession, source_dir: str, root: str | None = No
     """Append departments whole to bronze by position ``runs`` times; each run is a readable version."""
     ws = _ws(spark, root, "departments")
     name = hr.bronze("departments")
-    ws.ensure(name, schemas.DEPARTMENTS, LOADS)
+    hr.create_layers(ws)
     src = source_table(spark, source_dir, "departments")
     for _ in range(runs):
         ws.commit([ws.stage_append(name, insert_by_position(src, schemas.DEPARTMENTS))])
@@ -96,7 +96,7 @@ def table_truncate(spark: SparkSession, source_dir: str, root: str | None = None
     """Copy ``table`` to bronze, then truncate bronze: the new version is empty, the old one stays readable."""
     ws = _ws(spark, root, "truncate")
     name = hr.bronze(table)
-    ws.ensure(name, schemas.HR_TABLES[table], LOADS)
+    hr.create_layers(ws)
     ws.commit([ws.stage_append(name, source_table(spark, source_dir, table))])
     ws.commit([ws.stage_truncate(name)])
     return ws.read(name)
@@ -152,7 +152,7 @@ def cascade_delete(spark: SparkSession, source_dir: str, root: str | None = None
     if emp_nos is None:
         emp_nos = _smallest(before["employees"], "emp_no", 10)
     refs = [(c, col, p) for c, col, p, _ in schemas.HR_REFERENCES]
-    after = cascade_frames(before, {"employees": ("emp_no", emp_nos), "departments": ("dept_no", list(dept_nos))},
+    after = cascade_frames(before, {"employees": ("emp_no", emp_nos), "departments": ("dept_no", dept_nos)},
                            refs)
     staged = [ws.stage_snapshot(t, after[t]) for t in hr.HR_SOURCE_TABLES]
     counts_before = {t: before[t].count() for t in hr.HR_SOURCE_TABLES}
@@ -198,13 +198,18 @@ def employee_rules() -> list:
     return [("not_null", not_null), ("unique", F.col("_keyed_rows") > 1), ("domain", domain), ("length", length)]
 
 
+LOAD_REPORT = schemas.struct(("table_name", schemas.S), ("version", schemas.L), ("accepted", schemas.L),
+                             ("quarantined", schemas.L))
+
+
 def validated_bronze_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load employees into bronze only if they pass the source rules; quarantine the rest with reasons.
 
     Exact repeats collapse first.  ``unique`` fails a row when another
     distinct row has the same emp_no (counted per key with partial
     aggregation, then joined back).  The checked rows are written once, split
-    into bronze and quarantine, and committed together.  Returns the
+    into bronze and quarantine, and committed together with a row of accepted
+    and quarantined counts in ``validated_load_report``.  Returns the
     quarantined rows.
     """
     rows = source_table(spark, source_dir, "employees").distinct()
@@ -213,13 +218,14 @@ def validated_bronze_load(spark: SparkSession, source_dir: str, root: str | None
     keyed = rows.join(per_key, "emp_no", "left").select(*schemas.EMPLOYEES.names, "_keyed_rows")
     tagged = keyed.withColumn("reasons", failed_rules(employee_rules()))
     ws = _ws(spark, root, "validated")
-    ws.ensure("bronze_employees", schemas.EMPLOYEES, LOADS)
+    hr.create_layers(ws)
+    ws.ensure("validated_load_report", LOAD_REPORT, LOADS)
     ws.ensure("quarantine_employees", T.StructType(schemas.EMPLOYEES.fields + [
         T.StructField("reasons", T.ArrayType(T.StringType()))]), LOADS)
     ok, bad = ws.stage_split("bronze_employees", "quarantine_employees",
                              tagged.withColumn("_ok", F.size("reasons") == 0), "_ok")
-    ws.commit([ok, bad], progress={"bronze_employees": f"accepted={ok.rows}",
-                                   "quarantine_employees": f"quarantined={bad.rows}"})
+    counts = inline_rows(spark, [("employees", ok.state.version, ok.rows, bad.rows)], LOAD_REPORT)
+    ws.commit([ok, bad, ws.stage_append("validated_load_report", counts.coalesce(1))])
     return ws.read("quarantine_employees")
 
 

@@ -82,7 +82,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan child rows per HR reference."""
-    return quality.check_foreign_key(_hr(spark, source_dir), schemas.HR_REFERENCES, small_parents=("departments",))
+    return quality.check_foreign_key(_hr(spark, source_dir), schemas.HR_REFERENCES)
 
 
 def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def data_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every HR constraint violation count in one report; pass it to ``quality.require_clean`` to gate a load."""
     return quality.constraint_report(_hr(spark, source_dir), schemas.HR_NOT_NULL, schemas.HR_KEYS,
                                      schemas.HR_REFERENCES, [("employees", "gender", schemas.GENDERS)],
-                                     schemas.HR_WIDTHS, small_parents=("departments",))
+                                     schemas.HR_WIDTHS)
 
 
 def pay_history_breaks(salaries: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ surrogate keys and fixed-size chunking."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,7 @@ from stratiform.operators.windows import dense_key as number_rows
 from stratiform.operators.windows import ordered_context
 from stratiform.operators.windows import lowest_per_group as lowest_rows
 from stratiform.session import new_workspace_path
+from stratiform.sinks import fs
 from stratiform.sources.tables import source_table
 
 LINE = schemas.STORE_BUDGET_LINE
@@ -118,8 +121,8 @@ def split_chunks(df: DataFrame, order_by: list, path: str, rows_per_chunk: int =
                  max_chunks: int | None = None) -> DataFrame:
     """Write consecutive chunks of ``rows_per_chunk`` rows in a total order, one Snappy file per chunk.
 
-    Each chunk is labelled by the position of its first row and written to its
-    own folder ``chunk=<offset>``.  Chunks past ``max_chunks`` are not written.
+    Each chunk is labelled by the position of its first row and written as
+    ``chunk=<offset>/<offset>.snappy.parquet``.  Chunks past ``max_chunks`` are not written.
     Returns the written rows read back with their ``chunk``.
     """
     numbered = number_rows(df, order_by, 0, "_pos")
@@ -128,6 +131,13 @@ def split_chunks(df: DataFrame, order_by: list, path: str, rows_per_chunk: int =
     staged = kept.select(*df.columns, (chunk_no * F.lit(rows_per_chunk)).cast(T.LongType()).alias("chunk"))
     (staged.repartition("chunk").write.option("compression", "snappy")
      .partitionBy("chunk").parquet(path))
+
+    def name_by_offset(file: str) -> None:
+        folder = file.rsplit("/", 1)[0]
+        if "/chunk=" in file:
+            fs.rename(df.sparkSession, file, f"{folder}/{folder.rsplit('=', 1)[1]}.snappy.parquet")
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(name_by_offset, fs.list_files(df.sparkSession, path)))
     schema = T.StructType(df.schema.fields + [T.StructField("chunk", T.LongType())])
     return df.sparkSession.read.schema(schema).parquet(path)
 

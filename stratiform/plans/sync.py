@@ -12,8 +12,9 @@ from stratiform.functions.types import conform_types, widen_shorts
 from stratiform.operators.merge import update_where
 from stratiform.operators.windows import dense_key
 from stratiform.session import new_workspace_path
+from stratiform.sinks.destinations import WorkspaceDestination
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
-from stratiform.sources.jdbc import FileTable, jdbc_scan
+from stratiform.sources.jdbc import FileTable, jdbc_scan, mysql_table
 from stratiform.sources.tables import csv_scan, source_table
 
 STATE = "sync_config"
@@ -49,13 +50,13 @@ def update_state_mark(spark: SparkSession, source_dir: str, root: str | None = N
     return ws.read(STATE)
 
 
-def read_partitions(mark, hi, keys_per_partition: int = 1_000_000, most: int = 512) -> int:
+def read_partitions(mark, hi, keys_per_partition: int = 1_000_000) -> int:
     """Parallel database reads for the key range (mark, hi]: one per ``keys_per_partition`` keys."""
     lo = 0 if mark is None else mark
-    return int(max(1, min(most, (hi - lo) // keys_per_partition + 1)))
+    return int(max(1, (hi - lo) // keys_per_partition + 1))
 
 
-def incremental_sync(spark: SparkSession, ws: Workspace, job_name: str, resolve_source, key: str = "pri_key",
+def incremental_sync(spark: SparkSession, ws: Workspace, job_name: str, resolve_source=mysql_table, key: str = "pri_key",
                      target: str = "warehouse_planes", num_partitions: int | None = None) -> DataFrame:
     """Copy the source rows above the job's mark to the warehouse table, then store the new mark.
 
@@ -67,11 +68,11 @@ def incremental_sync(spark: SparkSession, ws: Workspace, job_name: str, resolve_
     a rerun after a stop never appends a row twice, and rows committed while
     the job runs wait for the next run instead of being skipped.  An empty
     batch leaves the mark alone.  ``resolve_source(settings)`` turns the decoded
-    settings (a dict without the password) into a source with ``read`` and
-    ``max_key``.  Returns the appended rows.
+    settings into a source with ``read`` and ``max_key``.  ``num_partitions``
+    bounds the database connections held at once.  Returns the appended rows.
     """
     state = ws.read(STATE)
-    mine = decode_settings(state.where(F.col("job_name") == F.lit(job_name))).collect()
+    mine = json_fields(state.where(F.col("job_name") == F.lit(job_name)), "config_data", schemas.SYNC_SETTINGS).collect()
     if len(mine) != 1:
         raise KeyError(f"state table has {len(mine)} rows for job {job_name!r}")
     settings = mine[0].asDict()
@@ -100,6 +101,24 @@ def jdbc_incremental_sync(spark: SparkSession, source_dir: str, root: str | None
                             lambda s: FileTable(f"{source_dir.rstrip('/')}/{s['table_']}.parquet"))
 
 
+def database_sync(spark: SparkSession, source_dir: str, root: str, job_name: str = PLANES_JOB) -> DataFrame:
+    """The planes sync from the MySQL database that the job's settings name.
+
+    The workspace ``root`` keeps the state between runs; a first run takes it
+    from the ``sync_config`` table in ``source_dir``.
+    """
+    ws = Workspace(spark, root)
+    if not ws.has(STATE):
+        seed_state(ws, source_table(spark, source_dir, "sync_config"))
+    return incremental_sync(spark, ws, job_name)
+
+
+def csv_to_workspace(spark: SparkSession, csv_path: str, root: str | None = None) -> DataFrame:
+    """The first 500 rows of a planes CSV file, appended to ``planes`` in a workspace."""
+    ws = Workspace(spark, root or new_workspace_path(spark, "csv"))
+    return csv_slice_to_table(spark, csv_path, WorkspaceDestination(ws))[0]
+
+
 def read_csv_numbered(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read headerless CSV under ``schema`` ("NA" is NULL) and number rows in file order from 0.
 

@@ -95,6 +95,9 @@ STORE_BUDGET_LINE = ["StoreId", "BusinessDate", "BudgetLine"]
 CUSTOMERS = struct(("customer_id", L), ("name", S), ("state", S))
 CUSTOMER_BATCHES = struct(("customer_id", L), ("name", S), ("state", S), ("batch_no", I))
 
+# The largest key loaded so far, per bronze table.
+LOAD_STATE = struct(("table_name", S), ("check_mark", L))
+
 SYNC_CONFIG = struct(("job_name", S), ("check_mark", L), ("config_data", S))
 # Settings held as JSON text in sync_config.config_data.
 SYNC_SETTINGS = struct(("jdbc_hostname", S), ("jdbc_port", I), ("database", S), ("username", S),

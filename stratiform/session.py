@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here is planned for: adaptive execution (runtime join
-# conversion, partition coalescing, skew splitting), UTC timestamps so dates
+# conversion, partition coalescing, skew splitting even at the cost of another
+# shuffle), UTC timestamps so dates
 # and times compare the same everywhere, streaming state kept in RocksDB (off
 # the JVM heap, so large de-duplication state does not pressure executors),
 # and no web UI.
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

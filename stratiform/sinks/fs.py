@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from stratiform.functions.paths import archive_path_of
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,6 +56,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def archive(spark: SparkSession, path: str, zone: str) -> str:
+    """Move a file into the folder ``zone`` under its name, or the next free ``name.N`` if that is taken."""
+    wanted = archive_path_of(path, zone)
+    target, copy = wanted, 1
+    while exists(spark, target):
+        copy += 1
+        target = f"{wanted}.{copy}"
+    rename(spark, path, target)
+    return target
+
+
+def file_id(spark: SparkSession, path: str) -> str:
+    """Name, size and modification time of a file: a name that lands again is another file."""
+    fs, p = _fs_and_path(spark, path)
+    status = fs.getFileStatus(p)
+    return f"{p.getName()} {status.getLen()} {status.getModificationTime()}"
+
+
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file so readers see either nothing or the whole file.
 

@@ -42,13 +42,12 @@ class TableState:
     version: int
     first_load: int | None
     schema: T.StructType
-    mark: int | None = None
+    key: str | None = None
     max_key: int | None = None
     progress: str | None = None
     data: tuple = ()
 
 
-
 @dataclass(frozen=True)
 class Staged:
     """A written but not yet committed table version."""
@@ -89,7 +88,7 @@ class Workspace:
     def _load(self, seq: int) -> dict[str, TableState]:
         entries = json.loads(fs.read_text(self.spark, self._manifest(seq)))
         return {e["name"]: TableState(e["name"], e["layout"], e["version"], e["first_load"],
-                                      T.StructType.fromJson(e["schema"]), e["mark"], e["max_key"], e["progress"],
+                                      T.StructType.fromJson(e["schema"]), e.get("key"), e["max_key"], e["progress"],
                                       tuple(e.get("data", ())))
                 for e in entries}
 
@@ -104,7 +103,7 @@ class Workspace:
     @staticmethod
     def _entry(t: TableState) -> dict:
         return {"name": t.name, "layout": t.layout, "version": t.version, "first_load": t.first_load,
-                "schema": t.schema.jsonValue(), "mark": t.mark, "max_key": t.max_key, "progress": t.progress,
+                "schema": t.schema.jsonValue(), "key": t.key, "max_key": t.max_key, "progress": t.progress,
                 "data": list(t.data)}
 
     def has(self, name: str) -> bool:
@@ -116,14 +115,11 @@ class Workspace:
             raise KeyError(f"table {name!r} is not in workspace {self.root}")
         return st[name]
 
-    def commit(self, staged: list[Staged] | tuple = (), marks: dict | None = None,
-               progress: dict | None = None) -> int:
-        """Make staged versions, marks and progress notes visible in one step."""
+    def commit(self, staged: list[Staged] | tuple = (), progress: dict | None = None) -> int:
+        """Make staged versions and progress notes visible in one step."""
         new = dict(self.state())
         for s in staged:
             new[s.state.name] = s.state
-        for name, mark in (marks or {}).items():
-            new[name] = replace(new[name], mark=None if mark is None else int(mark))
         for name, note in (progress or {}).items():
             new[name] = replace(new[name], progress=note)
         seq = 0 if self._seq is None else self._seq + 1
@@ -133,11 +129,15 @@ class Workspace:
         return seq
 
     # ------------------------------------------------------------------ tables
-    def create(self, name: str, schema: T.StructType, layout: str = SNAPSHOT, commit: bool = True) -> Staged:
-        """Declare an empty table; its version 0 is the empty table."""
+    def create(self, name: str, schema: T.StructType, layout: str = SNAPSHOT, commit: bool = True,
+               key: str | None = None) -> Staged:
+        """Declare an empty table; its version 0 is the empty table.
+
+        The largest ``key`` of a loads table is kept up to date by every load, whichever job adds it.
+        """
         if layout not in (SNAPSHOT, LOADS):
             raise ValueError(f"unknown layout {layout!r}")
-        st = Staged(TableState(name, layout, 0, 1 if layout == LOADS else None, schema))
+        st = Staged(TableState(name, layout, 0, 1 if layout == LOADS else None, schema, key))
         if commit:
             self.commit([st])
         return st
@@ -154,10 +154,6 @@ class Workspace:
         fs.write_text_atomic(self.spark, self._manifest(seq), json.dumps(entries))
         self._state, self._seq = new, seq
 
-    def mark(self, name: str):
-        """The stored key mark of a table (None when unset or when the table is unknown)."""
-        return self.table(name).mark if self.has(name) else None
-
     def ensure(self, name: str, schema: T.StructType, layout: str = SNAPSHOT) -> None:
         if not self.has(name):
             self.create(name, schema, layout)
@@ -172,6 +168,10 @@ class Workspace:
                 return past
         raise ValueError(f"table {name!r} has no version {version}")
 
+    def same_data(self, name: str, version: int) -> bool:
+        """True when no load or rewrite changed the table's files since ``version``."""
+        return self._history(name, version).data == self.table(name).data
+
     def versions(self, name: str) -> range:
         return range(0, self.table(name).version + 1)
 
@@ -194,22 +194,25 @@ class Workspace:
         return folder, self._data_path(folder)
 
     def stage_snapshot(self, name: str, df: DataFrame) -> Staged:
-        """Write ``df`` as the next version of a snapshot table (not yet visible)."""
+        """Write ``df`` as the whole next version of a table (not yet visible)."""
         cur = self.table(name)
         v = cur.version + 1
-        folder, path = self._new_folder(name, f"v={v}")
+        loads = cur.layout == LOADS
+        folder, path = self._new_folder(name, f"load_id={v}" if loads else f"v={v}")
         df.write.parquet(path)
-        return Staged(replace(cur, version=v, schema=df.schema, data=(folder,)))
+        return Staged(replace(cur, version=v, schema=df.schema, first_load=v if loads else None, data=(folder,)))
 
     def stage_append(self, name: str, df: DataFrame, key: str | None = None) -> Staged:
         """Write ``df`` as the next load of a loads table, counting rows while writing.
 
         The row count (and, with ``key``, the batch's largest key) are observed
         during the write itself, so no second pass reads the load back.  With
-        ``key`` the largest key of the whole table is kept up to date from the
-        batch alone, so no later step has to scan the table for it.
+        ``key`` (by default the table's own) the largest key of the whole table
+        is kept up to date from the batch alone, so no later step has to scan
+        the table for it.
         """
         cur = self.table(name)
+        key = key or cur.key
         if cur.layout != LOADS:
             raise ValueError(f"table {name!r} is not a loads table")
         v = cur.version + 1
@@ -222,7 +225,8 @@ class Workspace:
         max_key = cur.max_key
         if batch_max is not None:
             max_key = batch_max if max_key is None else max(max_key, batch_max)
-        return Staged(replace(cur, version=v, max_key=max_key, data=cur.data + (folder,)), rows, batch_max)
+        data = cur.data + ((folder,) if rows else ())
+        return Staged(replace(cur, version=v, max_key=max_key, data=data), rows, batch_max)
 
     @staticmethod
     def _bucket_of(entry: str) -> str | None:
@@ -290,19 +294,18 @@ class Workspace:
 
     def stage_split(self, accepted: str, rejected: str, df: DataFrame, ok: str, key: str | None = None
                     ) -> tuple[Staged, Staged]:
-        """Write one batch once and append its halves to two loads tables.
+        """Write one batch once and give its halves to two tables.
 
         ``df`` carries a boolean column ``ok``; rows where it is true become the
         next load of ``accepted``, the others the next load of ``rejected``
-        (each table keeps only its own columns).  The batch is read and
+        (each table keeps only its own columns; a snapshot table takes its half
+        as its whole next version).  The batch is read and
         written a single time, partitioned by the flag, and the counts of both
         halves (and the accepted rows' largest ``key``) are observed during
         that write.
         """
         good, bad = self.table(accepted), self.table(rejected)
-        for t in (good, bad):
-            if t.layout != LOADS:
-                raise ValueError(f"table {t.name!r} is not a loads table")
+        key = key or good.key
         v_good, v_bad = good.version + 1, bad.version + 1
         folder, path = self._new_folder(accepted, f"load_id={v_good}")
         flag = F.col("_accepted")
@@ -316,8 +319,9 @@ class Workspace:
          .write.partitionBy("_accepted").parquet(path))
         stats = obs.get
         n_good, n_bad, hi = int(stats["good"] or 0), int(stats["bad"] or 0), stats.get("hi")
-        good_data = good.data + ((f"{folder}/_accepted=true",) if n_good else ())
-        bad_data = bad.data + ((f"{folder}/_accepted=false",) if n_bad else ())
+        earlier = lambda t: t.data if t.layout == LOADS else ()
+        good_data = earlier(good) + ((f"{folder}/_accepted=true",) if n_good else ())
+        bad_data = earlier(bad) + ((f"{folder}/_accepted=false",) if n_bad else ())
         max_key = good.max_key
         if hi is not None:
             max_key = hi if max_key is None else max(max_key, hi)

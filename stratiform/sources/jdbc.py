@@ -36,6 +36,13 @@ class JdbcTable:
                 .options(**self.properties).load().first()["hi"])
 
 
+def mysql_table(settings: dict, driver: str = "com.mysql.cj.jdbc.Driver") -> JdbcTable:
+    """The MySQL table that a job's decoded settings name."""
+    url = f"jdbc:mysql://{settings['jdbc_hostname']}:{settings['jdbc_port']}/{settings['database']}"
+    login = {"user": settings["username"], "password": settings["password"], "driver": driver}
+    return JdbcTable(url, settings["table_"], login)
+
+
 @dataclass
 class FileTable:
     """A table held as files (Parquet by default), read the same way as a database table."""

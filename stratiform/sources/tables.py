@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,7 +42,17 @@ def inline_rows(spark: SparkSession, rows: list, schema: T.StructType) -> DataFr
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA") -> DataFrame:
     """Read headerless CSV under the given column names and types; ``null_value`` reads as NULL.
 
-    Malformed lines fail the read instead of turning into NULLs.
+    An empty text field stays an empty text, quoted or not; an empty number or
+    date is NULL.  Malformed lines and values fail the read instead of turning
+    into NULLs.
     """
-    return (spark.read.schema(schema).option("header", "false").option("nullValue", null_value)
-            .option("mode", "FAILFAST").csv(path))
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    lines = spark.read.schema(text).option("header", "false").option("mode", "FAILFAST").csv(path)
+
+    def typed(f: T.StructField) -> Column:
+        value = F.coalesce(F.col(f.name), F.lit(""))
+        if isinstance(f.dataType, T.StringType):
+            return F.when(value != null_value, value)
+        wrong = F.raise_error(F.concat(F.lit(f"column {f.name} holds a malformed value: "), value))
+        return F.when(~value.isin("", null_value), F.coalesce(value.try_cast(f.dataType), wrong.cast(f.dataType)))
+    return lines.select(*[typed(f).alias(f.name) for f in schema.fields])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +20,21 @@ from pyspark.sql import types as T
 
 from stratiform import schemas
 from stratiform.operators.windows import lowest_per_group as lowest_rows
-from stratiform.plans.hr import bronze, rejects, rejects_schema, tag_by_rules
+from stratiform.plans.hr import bronze, create_layers, rejects, tag_by_rules
 from stratiform.plans.store_budget import FACT, SALES_FLOOR, latest_lines
-from stratiform.sinks.fs import read_text
+from stratiform.sinks import fs
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Staged, Workspace
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, max_files: int | None = None,
-                 archive_dir: str | None = None, with_file_name: bool = True) -> DataFrame:
+                 with_file_name: bool = True) -> DataFrame:
     """A stream of the Parquet files landing in ``landing``, read with a fixed schema.
 
-    ``landed_file`` is the name of the file each row came from.  With
-    ``archive_dir`` Spark moves each file there once its batch is committed.
+    ``landed_file`` is the name of the file each row came from.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     stream = reader.parquet(landing)
     return stream.withColumn("landed_file", F.col("_metadata.file_name")) if with_file_name else stream
 
@@ -56,7 +54,7 @@ def exactly_once(ws: Workspace, progress_table: str, checkpoint: str,
     checkpoint starts afresh.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        stream = json.loads(read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        stream = json.loads(fs.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
         done = committed_batches(ws, progress_table)
         if batch_id <= done.get(stream, -1):
             return
@@ -76,17 +74,36 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = N
         raise query.exception()
 
 
+def landed_files(spark: SparkSession, landing: str) -> list[str]:
+    """Names of the files that a stream over ``landing`` reads (hidden ones are skipped)."""
+    return [n for n, is_dir in fs.list_dir(spark, landing) if not is_dir and n[0] not in "._"]
+
+
 def ingest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint: str, target: str = "warehouse",
                   schema: T.StructType = schemas.STORE_BUDGET_DATA, max_files: int | None = 1,
                   archive_dir: str | None = None) -> DataFrame:
-    """Append every landed file's rows, with ``landed_file``, to the warehouse table; return it."""
+    """Append every landed file's rows, with ``landed_file``, to the warehouse table; return it.
+
+    With ``archive_dir``, files are moved there once the run has taken them.  A
+    run takes every file that was there when it started, so files left behind
+    by a stopped run move after the next one.  Spark takes a name only once: a
+    file that lands under an archived name is first renamed to ``name.N``.
+    """
     table_schema = T.StructType(schema.fields + [T.StructField("landed_file", T.StringType())])
     ws.ensure(target, table_schema, LOADS)
 
     def stage(batch, _):
         return [ws.stage_append(target, batch)]
-    run_to_end(read_landing(spark, landing, schema, max_files, archive_dir), exactly_once(ws, target, checkpoint, stage),
-               checkpoint)
+    if archive_dir:
+        archived = {n for n, _ in fs.list_dir(spark, archive_dir)}
+        for name in archived.intersection(landed_files(spark, landing)):
+            taken = archived.union(landed_files(spark, landing))
+            free = next(f"{name}.{i}" for i in count(2) if f"{name}.{i}" not in taken)
+            fs.rename(spark, f"{landing}/{name}", f"{landing}/{free}")
+    present = landed_files(spark, landing) if archive_dir else []
+    run_to_end(read_landing(spark, landing, schema, max_files), exactly_once(ws, target, checkpoint, stage), checkpoint)
+    for name in present:
+        fs.archive(spark, f"{landing}/{name}", archive_dir)
     return ws.read(target)
 
 
@@ -183,8 +200,7 @@ def bronze_append_stream(spark: SparkSession, landing: str, ws: Workspace, check
     """
     schema = schemas.HR_TABLES[table]
     target, rejected = bronze(table), rejects(table)
-    ws.ensure(target, schema, LOADS)
-    ws.ensure(rejected, rejects_schema(table), LOADS)
+    create_layers(ws)
     stream = read_landing(spark, landing, schema, max_files, with_file_name=False)
 
     def stage(batch, _):

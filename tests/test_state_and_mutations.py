@@ -11,6 +11,7 @@ from stratiform import schemas
 from stratiform.operators.merge import AmbiguousMergeError, ambiguity_as_error, merge_all, merge_upsert
 from stratiform.plans import customers, hr, hr_maintenance, store_budget, sync
 from stratiform.plans.files import file_ingest
+from stratiform.sinks.fs import file_id
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
 from tests import hand_tables as H
 from tests.conftest import bag, d, write_tables
@@ -167,6 +168,8 @@ def test_split_into_chunks(spark, tmp_path):
     out = store_budget.split_chunks(df, ["k"], str(tmp_path / "chunks"), rows_per_chunk=10)
     assert bag(out.groupBy("chunk").count().collect()) == [(0, 10), (10, 10), (20, 5)]
     assert bag(out.where("chunk = 10").select("k").collect()) == [(k,) for k in range(10, 20)]
+    assert sorted(p.name for p in (tmp_path / "chunks").glob("chunk=*/*.parquet")) == [
+        "0.snappy.parquet", "10.snappy.parquet", "20.snappy.parquet"]
     capped = store_budget.split_chunks(df, ["k"], str(tmp_path / "capped"), rows_per_chunk=10, max_chunks=2)
     assert capped.count() == 20
 
@@ -206,7 +209,7 @@ def test_stop_between_commit_and_move(spark, tmp_path):
     ws.create("wh", schemas.STORE_BUDGET, LOADS)
     rows = spark.read.schema(schemas.STORE_BUDGET_DATA).parquet(str(landing / "f1")).withColumn(
         "landed_file", F.lit("f1"))
-    ws.commit([ws.stage_append("wh", rows)], progress={"wh": "f1"})  # committed, then stopped before the move
+    ws.commit([ws.stage_append("wh", rows)], progress={"wh": file_id(spark, str(landing / "f1"))})  # committed, then stopped before the move
     out = file_ingest(spark, str(landing), "f", Workspace(spark, ws.root), "wh", str(processed),
                       schemas.STORE_BUDGET_DATA, runs=3)
     assert bag(out.select("landed_file").collect()) == [("f1",), ("f2",)]
@@ -245,7 +248,6 @@ def test_drop_tables_keeps_other_tables_and_old_manifests(spark, tmp_path):
     ws.drop(["a"])
     fresh = Workspace(spark, ws.root)
     assert not fresh.has("a") and fresh.has("b")
-    assert fresh.mark("a") is None
 
 
 def test_quality_gate_raises_on_violations(spark, sf):
@@ -261,7 +263,7 @@ def test_quality_gate_raises_on_violations(spark, sf):
 def test_read_partitions_grow_with_the_key_range():
     assert sync.read_partitions(None, 10) == 1
     assert sync.read_partitions(0, 5_000_000) == 6
-    assert sync.read_partitions(0, 10**12) == 512
+    assert sync.read_partitions(0, 10**12) == 1_000_001
 
 
 def test_settings_errors_never_quote_the_text(spark):
@@ -293,13 +295,13 @@ def test_compaction_keeps_rows_versions_and_marks(spark, tmp_path):
     for keys in ([1, 2], [3], [4, 5]):
         _load(spark, ws, _salaries(spark, keys))
     before = bag(ws.read("bronze_salaries").collect())
-    mark = ws.mark("bronze_salaries")
+    marks = hr.stored_marks(ws)
     ws.commit([ws.stage_compact("bronze_salaries", files=1)])
     fresh = Workspace(spark, ws.root)
     assert len(fresh.table("bronze_salaries").data) == 1
     assert bag(fresh.read("bronze_salaries").collect()) == before
     assert fresh.read("bronze_salaries", 2).count() == 3
-    assert fresh.mark("bronze_salaries") == mark
+    assert hr.stored_marks(fresh) == marks
     r = _load(spark, fresh, _salaries(spark, [1, 2, 3, 4, 5, 6]))
     assert (r.rows_loaded, r.checkmark) == (1, 6)
 
@@ -340,7 +342,7 @@ def test_sync_rerun_after_a_stop_appends_no_row_twice(spark, sf, tmp_path, monke
     ws.create("warehouse_planes", schemas.PLANES_WAREHOUSE, LOADS)
     original = Workspace.commit
 
-    def stop(self, staged=(), marks=None, progress=None):
+    def stop(self, staged=(), progress=None):
         raise RuntimeError("stopped before the state write (made up for the test)")
     monkeypatch.setattr(Workspace, "commit", stop)
 

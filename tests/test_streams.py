@@ -49,11 +49,11 @@ def failing_once(monkeypatch, at_call):
     original = Workspace.commit
     calls = {"n": 0}
 
-    def commit(self, staged=(), marks=None, progress=None):
+    def commit(self, staged=(), progress=None):
         calls["n"] += 1
         if calls["n"] == at_call:
             raise RuntimeError("stopped inside a batch (made up for the test)")
-        return original(self, staged, marks, progress)
+        return original(self, staged, progress)
     monkeypatch.setattr(Workspace, "commit", commit)
 
 
