@@ -18,7 +18,7 @@ import argparse
 import inspect
 
 from stratiform import schemas
-from stratiform.plans import audits, customers, files, hr, hr_maintenance, hr_reports, store_budget, sync
+from stratiform.plans import audits, customers, files, hr, hr_history, hr_maintenance, hr_reports, store_budget, sync
 from stratiform.session import new_workspace_path
 from stratiform.sinks.workspace import Workspace
 from stratiform.streaming import file_streams
@@ -72,6 +72,9 @@ JOBS = {
     "sorted_listing": hr_reports.sorted_listing,
     "missed_late_rows": hr_reports.missed_late_rows,
     "salary_history_gaps": hr_reports.salary_history_gaps,
+    "dated_silver": hr_history.dated_silver,
+    "department_payroll_by_month": hr_history.department_payroll_by_month,
+    "employee_change_history": hr_history.employee_change_history,
     "merge_upsert": customers.merge_batch,
     "merge_all": customers.merge_batch_all,
     "upsert_batches": customers.upsert_batches,
@@ -79,6 +82,7 @@ JOBS = {
     "update_where": sync.update_state_mark,
     "json_fields": sync.json_settings,
     "jdbc_incremental_sync": sync.jdbc_incremental_sync,
+    "sync_all_jobs": sync.sync_all_jobs,
     "database_sync": sync.database_sync,
     "csv_to_database": sync.csv_to_workspace,
     "file_ingest": file_ingest,

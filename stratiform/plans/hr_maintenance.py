@@ -40,6 +40,23 @@ def incremental_load(spark: SparkSession, source_dir: str, root: str | None = No
     return ws.read(hr.bronze(table))
 
 
+def load_lag(sources: dict[str, DataFrame], ws: Workspace) -> DataFrame:
+    """Per keyed table, the source rows at or below the stored mark that bronze still lacks, and their persons.
+
+    Later loads skip these rows; a backfill of the persons brings them in.  Rows
+    that bronze's rules reject are not missing.
+    """
+    marks, reports = hr.stored_marks(ws), []
+    for t in schemas.KEYED_HR_TABLES:
+        mark, names = F.lit(marks.get(t)).cast("bigint"), schemas.HR_TABLES[t].names
+        due = hr.tag_by_rules(sources[t], t).where(F.col("_ok") & (F.col(hr.KEY) <= mark)).alias("due")
+        same = [F.col(f"due.{c}").eqNullSafe(F.col(f"bronze.{c}")) for c in names]
+        missing = due.join(ws.read(hr.bronze(t)).alias("bronze"), same, "left_anti")
+        reports.append(missing.agg(F.count(F.lit(1)).alias("missing_rows"), F.countDistinct(hr.KEY).alias("missing_persons"))
+                       .select(F.lit(t).alias("table_name"), mark.alias("checkmark"), "missing_rows", "missing_persons"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def replay_loads(spark: SparkSession, snapshots: list[DataFrame], ws: Workspace, table: str = "salaries") -> DataFrame:
     """Run the mark-based load once per snapshot of a growing source and report each run.
 

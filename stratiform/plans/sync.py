@@ -101,6 +101,50 @@ def jdbc_incremental_sync(spark: SparkSession, source_dir: str, root: str | None
                             lambda s: FileTable(f"{source_dir.rstrip('/')}/{s['table_']}.parquet"))
 
 
+SYNC_KEYS = {"planes": "pri_key"} | dict.fromkeys(schemas.KEYED_HR_TABLES, "emp_no")
+
+
+def sync_jobs(spark: SparkSession, ws: Workspace, resolve_source=mysql_table) -> DataFrame:
+    """Run every job of the state table: append the rows above its mark to its own target, then advance the mark.
+
+    All appends and the new marks become visible in one commit, so a run that
+    stops before it is simply run again.  A job without new rows keeps its mark.
+    Malformed settings or a table without a known key fail the run.  Returns one
+    row per job; passwords stay in the state table.
+    """
+    state = ws.read(STATE)
+    staged, report, marks = [], [], {}
+    for row in json_fields(state, "config_data", schemas.SYNC_SETTINGS).collect():
+        job = row.asDict()
+        name, table, mark = job["job_name"], job["table_"], job["check_mark"]
+        if table not in SYNC_KEYS:
+            raise KeyError(f"job {name!r} names the unknown table {table!r}")
+        key, source, rows = SYNC_KEYS[table], resolve_source(job), 0
+        hi = source.max_key(spark, key)
+        if hi is not None and (mark is None or hi > mark):
+            new = widen_shorts(jdbc_scan(spark, source, key, above=mark, up_to=hi, num_partitions=read_partitions(mark, hi)))
+            target = f"sync_{name}"
+            if not ws.has(target):
+                ws.create(target, new.schema, LOADS)
+            staged.append(ws.stage_append(target, new, key=key))
+            rows, mark = staged[-1].rows, hi
+            marks[name] = hi
+        report.append((name, table, mysql_table(job).url, rows, mark))
+    if staged:
+        changed = spark.createDataFrame(list(marks.items()), "job_name string, _mark bigint")
+        renewed = state.join(F.broadcast(changed), "job_name", "left").withColumn("check_mark", F.coalesce("_mark", "check_mark"))
+        ws.commit([*staged, ws.stage_snapshot(STATE, renewed.select(*schemas.SYNC_CONFIG.names))])
+    return spark.createDataFrame(report, "job_name string, source_table string, url string, rows_loaded bigint, check_mark bigint")
+
+
+def sync_all_jobs(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every configured sync over tables in ``source_dir``, where the settings' ``table_`` names the source table."""
+    ws = Workspace(spark, root or new_workspace_path(spark, "sync-all"))
+    if not ws.has(STATE):
+        seed_state(ws, source_table(spark, source_dir, "sync_config"))
+    return sync_jobs(spark, ws, lambda s: FileTable(f"{source_dir.rstrip('/')}/{s['table_']}.parquet"))
+
+
 def database_sync(spark: SparkSession, source_dir: str, root: str, job_name: str = PLANES_JOB) -> DataFrame:
     """The planes sync from the MySQL database that the job's settings name.
 
@@ -172,3 +216,20 @@ SELECT pri_key, tailnum, CAST(year AS BIGINT) AS year, type, manufacturer, model
 FROM planes
 WHERE (SELECT check_mark FROM job) IS NULL OR pri_key > (SELECT check_mark FROM job)
 """
+
+# Reference SQL for the report of a first run of all sync jobs.
+SYNC_ALL_JOBS_SQL = """
+WITH keys AS (
+  SELECT 'planes' AS t, pri_key AS k FROM planes UNION ALL SELECT 'employees', emp_no FROM employees
+  UNION ALL SELECT 'salaries', emp_no FROM salaries UNION ALL SELECT 'titles', emp_no FROM titles),
+jobs AS (
+  SELECT job_name, check_mark, json_extract_string(config_data, '$.table_') AS t,
+         'jdbc:mysql://' || trim(json_extract_string(config_data, '$.jdbc_hostname'))
+         || coalesce(':' || json_extract_string(config_data, '$.jdbc_port'), '')
+         || '/' || json_extract_string(config_data, '$.database') AS url
+  FROM sync_config)
+SELECT job_name, t AS source_table, url, count(k) FILTER (WHERE check_mark IS NULL OR k > check_mark) AS rows_loaded,
+       CASE WHEN check_mark IS NULL OR max(k) > check_mark THEN max(k) ELSE check_mark END AS check_mark
+FROM jobs LEFT JOIN keys USING (t)
+GROUP BY job_name, t, url, check_mark
+"""

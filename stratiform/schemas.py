@@ -80,6 +80,12 @@ SILVER = struct(("first_name", S), ("last_name", S), ("emp_no", L), ("dept_name"
                 ("salary", I))
 SILVER_KEY = ["emp_no", "from_date", "salary", "dept_name"]
 GOLD = struct(("dept_name", S), ("salary", T.FloatType()))
+DATED_SILVER = struct(("first_name", S), ("last_name", S), ("emp_no", L), ("dept_name", S), ("title", S), ("salary", I),
+                      ("valid_from", D), ("valid_to", D))
+PAYROLL_BY_MONTH = struct(("dept_name", S), ("month", D), ("persons", L), ("paid_persons", L), ("payroll", L))
+EMPLOYEE_LOADS = struct(*[(f.name, f.dataType) for f in EMPLOYEES.fields], ("load_date", D))
+EMPLOYEE_HISTORY = struct(("emp_no", L), ("first_name", S), ("last_name", S), ("hire_date", D), ("valid_from", D),
+                          ("valid_to", D))
 
 PLANES = struct(("pri_key", L), ("tailnum", S), ("year", SH), ("type", S), ("manufacturer", S), ("model", S),
                 ("engines", SH), ("seats", SH), ("speed", S), ("engine", S))

@@ -37,8 +37,9 @@ class JdbcTable:
 
 
 def mysql_table(settings: dict, driver: str = "com.mysql.cj.jdbc.Driver") -> JdbcTable:
-    """The MySQL table that a job's decoded settings name."""
-    url = f"jdbc:mysql://{settings['jdbc_hostname']}:{settings['jdbc_port']}/{settings['database']}"
+    """The MySQL table that a job's decoded settings name; without a port the driver's own is used."""
+    port = "" if settings["jdbc_port"] is None else f":{settings['jdbc_port']}"
+    url = f"jdbc:mysql://{settings['jdbc_hostname'].strip()}{port}/{settings['database']}"
     login = {"user": settings["username"], "password": settings["password"], "driver": driver}
     return JdbcTable(url, settings["table_"], login)
 
