@@ -43,6 +43,7 @@ def gram_shares(docs: DataFrame, text: str = "text", lang: str = "lang", least_s
     """``lang, gram, share`` of the 4-grams that make up at least ``least_share`` of a language's text.
 
     All labelled rows are counted.  At most ``1 / least_share`` rows per language remain.
+    Only the totals, one row per language, are broadcast, so the counts are not dealt by language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,7 @@ def gram_shares(docs: DataFrame, text: str = "text", lang: str = "lang", least_s
     rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    return (counts.join(totals, "lang").where(F.col("n") >= least_share * F.col("total"))
+    return (counts.join(F.broadcast(totals), "lang").where(F.col("n") >= least_share * F.col("total"))
             .select("lang", "gram", (F.col("n") / F.col("total")).alias("share")))
 
 
