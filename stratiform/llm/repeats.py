@@ -10,12 +10,18 @@ windows with one anchor form a *passage*:
 3. One of each is cut out of its document and dealt by anchor into shards.
    There an index decides for each window whether it occurs again.
 4. The verdicts return to the places that the passages came from.
+
+A line that stands in very many documents would gather all its surroundings under
+one anchor.  So frequent grams become anchors only of windows that have no other,
+and where too many different passages still share an anchor, each of their windows
+is its own passage, with the whole window as anchor.  Both rules look at nothing
+but the window's symbols, so equal windows still meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +33,12 @@ from stratiform.llm.text import gram_hashes, run_hashes, slices, utf8, word_boun
 from stratiform.session import new_workspace_path
 
 SHARD_SYMBOLS = 1 << 20
+# Different passages that one anchor may bring into a shard.
+ANCHOR_PASSAGES = 2048
+# Frequent grams are estimated from one document in SAMPLED_DOCS and there from one gram in SAMPLED_GRAMS.
+SAMPLED_DOCS, SAMPLED_GRAMS = 16, 4
+FREQUENT_GRAMS = 1 << 18
+FLAGS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -61,21 +73,32 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1:width - 1 + count])
 
 
-def passages(data: np.ndarray, offsets: np.ndarray, unit: Unit) -> tuple[np.ndarray, ...]:
+def passages(data: np.ndarray, offsets: np.ndarray, unit: Unit, frequent: np.ndarray | None = None,
+             crowded: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """(row, anchor, content, first, last): runs of windows first..last of a row that share an anchor.
 
     ``content`` is a hash of all bytes from the first window's start to the last window's end.
+    Grams flagged in ``frequent`` rank behind all others.  With ``crowded`` anchors, only their
+    windows are returned, each as a passage whose anchor and content are a hash of its symbols.
     """
     starts, ends, first = unit.bounds(data, offsets)
     none = np.zeros(0, np.int64)
     if len(starts) < unit.window:
         return none, none, none, none, none
     grams = unit.gram_values(data, starts, ends)
-    ranked = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
+    ranked = grams >> np.uint64(1)
+    if frequent is not None:
+        ranked |= frequent[grams & np.uint64(FLAGS - 1)].astype(np.uint64) << np.uint64(63)
+    ranked = ranked & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
     anchor = (lowest(ranked, unit.window - unit.gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     # Windows that reach into the next row are none.
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[:len(anchor)]
     good = np.arange(len(anchor)) + unit.window <= first[row + 1]
+    if crowded is not None:
+        heads = np.flatnonzero(good & np.isin(grams[anchor].view(np.int64), crowded))
+        whole = replace(unit, gram=unit.window).gram_values(data, starts, ends)[heads].view(np.int64)
+        row = row[heads]
+        return row, whole, whole, heads - first[row], heads - first[row]
     change = np.ones(len(anchor), bool)
     change[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (good[1:] != good[:-1])
     heads = np.flatnonzero(change)
@@ -86,8 +109,37 @@ def passages(data: np.ndarray, offsets: np.ndarray, unit: Unit) -> tuple[np.ndar
     return row, grams[anchor[heads]].view(np.int64), content.view(np.int64), heads - first[row], tails - first[row]
 
 
-def _places(docs: DataFrame, unit: Unit, columns: str) -> DataFrame:
-    """Passages of every document, with the document's ``k`` and ``h``; ``columns`` says which to return."""
+def frequent_grams(docs: DataFrame, unit: Unit) -> np.ndarray | None:
+    """Flags, by the last bits of their hash, of grams in about ANCHOR_PASSAGES / 4 places or more; None if there are none.
+
+    Flags only steer which anchors are chosen, so an estimate from a sample serves.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("t"))
+            for i, j in slices(offsets):
+                starts, ends, _ = unit.bounds(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+                if len(starts) >= unit.gram:
+                    grams = unit.gram_values(data[offsets[i]:offsets[j]], starts, ends)[i % SAMPLED_GRAMS::SAMPLED_GRAMS]
+                    yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], ["gram"])
+
+    least = ANCHOR_PASSAGES // (4 * SAMPLED_DOCS * SAMPLED_GRAMS)
+    found = (docs.where(F.col("h") % SAMPLED_DOCS == 0).select("t").mapInArrow(run, "gram long")
+             .groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+             .orderBy(F.desc("n"), "gram").limit(FREQUENT_GRAMS).select("gram").toArrow()["gram"].to_numpy())
+    if not len(found):
+        return None
+    flags = np.zeros(FLAGS, bool)
+    flags[found & (FLAGS - 1)] = True
+    return flags
+
+
+def _places(docs: DataFrame, unit: Unit, columns: str, *rules) -> DataFrame:
+    """Passages of every document, with the document's ``k`` and ``h``; ``columns`` says which to return.
+
+    ``rules`` are the last arguments of :func:`passages`.
+    """
     names = [c.split()[0] for c in columns.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +147,7 @@ def _places(docs: DataFrame, unit: Unit, columns: str) -> DataFrame:
             data, offsets = utf8(batch.column("t"))
             parts = []
             for i, j in slices(offsets):
-                row, *rest = passages(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], unit)
+                row, *rest = passages(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], unit, *rules)
                 parts.append((row + i, *rest))
             row, anchor, content, first, last = (np.concatenate(p) for p in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 5
             found = {"anchor": pa.array(anchor, pa.int64()), "content": pa.array(content, pa.int64()),
@@ -172,11 +224,24 @@ def repeated_ranges(docs: DataFrame, unit: Unit, index: Callable, key: str, text
     spark = docs.sparkSession
     folder = new_workspace_path(spark, "repeats")
     docs = keyed(docs, key, text)
-    (_places(docs, unit, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-     .write.parquet(f"{folder}/often"))
-    (_places(docs, unit, "k long, h long, anchor long, content long, first int, last int")
-     .join(spark.read.parquet(f"{folder}/often"), "anchor", "left_semi").write.parquet(f"{folder}/places"))
-    places = spark.read.parquet(f"{folder}/places")
+    frequent = frequent_grams(docs, unit)
+
+    def meeting(name: str, *rules) -> tuple[DataFrame, DataFrame]:
+        """Places whose anchor occurs twice or more, and the counts of these anchors."""
+        (_places(docs, unit, "anchor long", frequent, *rules).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+         .write.parquet(f"{folder}/{name}_anchors"))
+        anchors = spark.read.parquet(f"{folder}/{name}_anchors")
+        (_places(docs, unit, "k long, h long, anchor long, content long, first int, last int", frequent, *rules)
+         .join(anchors, "anchor", "left_semi").write.parquet(f"{folder}/{name}"))
+        return spark.read.parquet(f"{folder}/{name}"), anchors
+
+    places, anchors = meeting("places")
+    crowded = (places.join(anchors.where(F.col("n") > ANCHOR_PASSAGES), "anchor", "left_semi").select("anchor", "content").distinct()
+               .groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ANCHOR_PASSAGES).select("anchor")
+               .toArrow()["anchor"].to_numpy())
+    if len(crowded):
+        split = spark.createDataFrame(pa.table({"anchor": crowded}))
+        places = places.join(F.broadcast(split), "anchor", "left_anti").unionByName(meeting("windows", crowded)[0])
 
     kinds = places.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("weight"), F.min(F.struct("k", "h", "first", "last")).alias("at"))

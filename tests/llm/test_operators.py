@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stratiform.llm import bpe, embeddings, fm_index, language, mixing, ngrams, quality, search, suffixes, warc
+from stratiform.llm import bpe, embeddings, fm_index, language, mixing, ngrams, quality, repeats, search, suffixes, warc
 
 DOCS = "doc_id long, text string, source string, score string"
 
@@ -164,3 +164,32 @@ def test_languages_and_quality_are_learned(spark, words):
     labels = docs.selectExpr("doc_id", "int(doc_id % 3 > 0) quality").where("doc_id % 4 > 0 and doc_id < 900")
     scored = quality.score(noisy, quality.train(noisy, labels)).where("doc_id < 900 and doc_id % 4 = 0").collect()
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in scored]) > 0.95
+
+
+def test_frequent_lines_do_not_fill_a_shard(spark):
+    """One line between ever different neighbours, and texts made of nothing but eight lines in any order."""
+    draw, window = random.Random(6), 200
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line, lines = text(170), [text(60) for _ in range(8)]
+    alone = [text(200) + line + text(200) for _ in range(15_000)]
+    mixed = ["".join(draw.choices(lines, k=10)) for _ in range(6000)]
+    seen = Counter(t[i:i + window] for t in mixed for i in range(len(t) - window + 1))
+
+    def index(symbols, first, weights, window):
+        assert len(symbols) < 1.9 * repeats.SHARD_SYMBOLS
+        return suffixes.repeated_windows(symbols, first, weights, window)
+
+    def kept(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        left = repeats.without_repeats(docs, repeats.Unit(words=False, window=window, gram=24), index)
+        return {r.doc_id: bytes(r.kept).decode() for r in left.select("row.doc_id", "kept").collect()}
+
+    assert kept([*alone, alone[0]]) == dict(enumerate(["", *alone[1:], ""]))
+    want = {}
+    for k, t in enumerate(mixed):
+        hit = np.zeros(len(t), bool)
+        for i in range(len(t) - window + 1):
+            if seen[t[i:i + window]] > 1:
+                hit[i:i + window] = True
+        want[k] = "".join(c for c, h in zip(t, hit) if not h)
+    assert kept(mixed) == want
