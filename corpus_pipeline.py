@@ -7,6 +7,7 @@ written and read again before the next one.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,14 @@ from stratiform.sources.tables import source_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from ``labels`` in ``folder``."""
+    """Documents that the quality classifier accepts; it learns from ``labels`` in ``folder``.
+
+    When no label belongs to a document, nothing can be judged and all documents stay.
+    """
     model = quality.train(docs, source_table(spark, folder, "labels"))
+    if not model.learned:
+        warnings.warn("No label belongs to a document: the quality filter keeps all documents.", stacklevel=2)
+        return docs
     name = unused(docs.columns, "_quality")
     return quality.score(docs, model, name=name).where(F.col(name) >= GOOD_SCORE).select(*docs.columns)
 

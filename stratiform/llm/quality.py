@@ -108,6 +108,7 @@ class Model:
     spread: np.ndarray
     layers: list
     temperature: float = 1.0
+    learned: bool = True
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
@@ -150,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Learn word vectors from all ``docs`` and the network from at most ``rows`` labelled ones.
 
     Labelled rows are taken in the order of a hash of their key.  NULL keys and
-    labels are ignored.  Without labels every document scores 0.5.
+    labels are ignored.  Without labels every document scores 0.5 and the model's ``learned`` is False.
     """
     vectors = word_vectors(docs, text)
     chosen = (labels.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("_label")).dropna()
@@ -166,7 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     got = sample.select(F.col("_key").cast("string"), "_label", "_text").mapInArrow(features, "key string, label double, features array<float>").toPandas()
     got = got.sort_values("key", kind="stable")
     if got.empty:
-        return Model(vectors, np.zeros(WIDTH + 1), np.ones(WIDTH + 1), [np.zeros((WIDTH + 1, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])
+        return Model(vectors, np.zeros(WIDTH + 1), np.ones(WIDTH + 1), [np.zeros((WIDTH + 1, 1)), np.zeros(1), np.zeros(1), np.zeros(1)], learned=False)
     return _fit(np.stack(got["features"].to_numpy()), got["label"].to_numpy(), vectors)
 
 
