@@ -26,12 +26,14 @@ HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(values, row): every 4-gram with letters in its two middle bytes, and the row that holds it."""
+    """(values, row): every 4-gram with letters in its two middle bytes, every word of one byte, and the row that holds it."""
     b = FOLD[data].astype(np.uint32)
     if len(b) < 4:
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
     values = b[:-3] | b[1:-2] << 8 | b[2:-1] << 16 | b[3:] << 24
-    good = (b[1:-2] != 0x20) & (b[2:-1] != 0x20)
+    alone = (b[:-3] == 0x20) & (b[1:-2] != 0x20) & (b[2:-1] == 0x20)
+    values[alone] = values[alone] & 0xFFFFFF | 0x20 << 24
+    good = alone | (b[1:-2] != 0x20) & (b[2:-1] != 0x20)
     for back in (1, 2, 3):
         ends = offsets[1:-1] - back
         good[ends[(ends >= 0) & (ends < len(good))]] = False
@@ -39,6 +41,11 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return values[places], np.searchsorted(offsets, places, side="right") - 1
 
 
+def _padded(text: str):
+    """The text in lower case between blanks, so that its first and last word are cut like all others."""
+    return F.concat(F.lit(" "), F.lower(text), F.lit("  "))
+
+
 def gram_shares(docs: DataFrame, text: str = "text", lang: str = "lang", least_share: float = 1e-4) -> DataFrame:
     """``lang, gram, share`` of the 4-grams that make up at least ``least_share`` of a language's text.
 
@@ -69,7 +76,7 @@ def gram_shares(docs: DataFrame, text: str = "text", lang: str = "lang", least_s
                                               pa.array((part & np.uint64(0xFFFFFFFF)).astype(np.int64)),
                                               pa.array(counts[i:i + 100_000])], ["lang", "gram", "n"])
 
-    rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.lower(text).alias("t"), F.col(lang).alias("l"))
+    rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(_padded(text).alias("t"), F.col(lang).alias("l"))
     path = new_workspace_path(docs.sparkSession, "grams")
     rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
@@ -142,6 +149,6 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text") -> DataFrame
                                               pa.array(score)], [*kept, "lang_pred", "score"])
 
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    ready = docs.select(*kept, F.lower(text).alias(folded), letters.alias(spoken_in))
+    ready = docs.select(*kept, _padded(text).alias(folded), letters.alias(spoken_in))
     schema = docs.select(*kept, F.lit("").cast("string").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return ready.mapInArrow(run, schema)
