@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.llm import bpe, embeddings, fm_index, language, mixing, ngrams, quality, repeats, search, suffixes, warc
+from stratiform.llm import bpe, embeddings, fm_index, language, mixing, ngrams, quality, repeats, search, suffixes, token_files, warc
+from stratiform.session import new_workspace_path
 from stratiform.sources.tables import source_table
 
 GOOD_SCORE = 0.7
@@ -37,6 +38,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to sequence files and report what is read back for each document."""
+    path, place = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), new_workspace_path(spark, "sequences")
+    files = token_files.write_sequences(source_table(spark, folder, "documents"), place, path)
+    back = token_files.read_documents(files, place)
+    return back.select(F.col("key").alias("doc_id"), "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                       F.crc32("tokens").alias("ids_crc32"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives and report what is read back."""
     back = warc.archive_round_trip(source_table(spark, folder, "pages"))
