@@ -13,8 +13,8 @@ windows with one anchor form a *passage*:
 
 A line that stands in very many documents would gather all its surroundings under
 one anchor.  So frequent grams become anchors only of windows that have no other,
-and where too many different passages still share an anchor, each of their windows
-is its own passage, with the whole window as anchor.  Both rules look at nothing
+and where too many different passages still share an anchor, their windows take a
+longer gram as anchor, and in the end the whole window.  Both rules look at nothing
 but the window's symbols, so equal windows still meet.
 """
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,11 @@ class Unit:
     window: int
     gram: int
 
+    @property
+    def levels(self) -> list[Unit]:
+        """The same window with longer and longer anchors, up to the whole window."""
+        return [replace(self, gram=g) for g in sorted({self.gram, (self.gram + self.window) // 2, self.window})]
+
     def bounds(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(starts, ends, first) in bytes of every symbol, and each row's first symbol."""
         if self.words:
@@ -74,35 +80,35 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def passages(data: np.ndarray, offsets: np.ndarray, unit: Unit, frequent: np.ndarray | None = None,
-             crowded: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+             crowded: tuple = ()) -> tuple[np.ndarray, ...]:
     """(row, anchor, content, first, last): runs of windows first..last of a row that share an anchor.
 
     ``content`` is a hash of all bytes from the first window's start to the last window's end.
-    Grams flagged in ``frequent`` rank behind all others.  With ``crowded`` anchors, only their
-    windows are returned, each as a passage whose anchor and content are a hash of its symbols.
+    Grams flagged in ``frequent`` rank behind all others.  ``crowded`` flags the crowded anchors of
+    one level after the other; then only their windows are returned, with an anchor of the next level.
     """
     starts, ends, first = unit.bounds(data, offsets)
-    none = np.zeros(0, np.int64)
-    if len(starts) < unit.window:
+    count, none = len(starts) - unit.window + 1, np.zeros(0, np.int64)
+    if count <= 0:
         return none, none, none, none, none
-    grams = unit.gram_values(data, starts, ends)
-    ranked = grams >> np.uint64(1)
-    if frequent is not None:
-        ranked |= frequent[grams & np.uint64(FLAGS - 1)].astype(np.uint64) << np.uint64(63)
-    ranked = ranked & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
-    anchor = (lowest(ranked, unit.window - unit.gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     # Windows that reach into the next row are none.
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[:len(anchor)]
-    good = np.arange(len(anchor)) + unit.window <= first[row + 1]
-    if crowded is not None:
-        heads = np.flatnonzero(good & np.isin(grams[anchor].view(np.int64), crowded))
-        whole = replace(unit, gram=unit.window).gram_values(data, starts, ends)[heads].view(np.int64)
-        row = row[heads]
-        return row, whole, whole, heads - first[row], heads - first[row]
-    change = np.ones(len(anchor), bool)
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[:count]
+    good = np.arange(count) + unit.window <= first[row + 1]
+    for level, size in enumerate(unit.levels[:len(crowded) + 1]):
+        grams = size.gram_values(data, starts, ends)
+        ranked = grams >> np.uint64(1)
+        if frequent is not None and not level:
+            ranked |= frequent[grams & np.uint64(FLAGS - 1)].astype(np.uint64) << np.uint64(63)
+        ranked = ranked & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
+        anchor = (lowest(ranked, unit.window - size.gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        if level < len(crowded):
+            good &= crowded[level][grams[anchor] & np.uint64(FLAGS - 1)]
+            if not good.any():
+                return none, none, none, none, none
+    change = np.ones(count, bool)
     change[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (good[1:] != good[:-1])
     heads = np.flatnonzero(change)
-    tails = np.append(heads[1:], len(anchor)) - 1
+    tails = np.append(heads[1:], count) - 1
     heads, tails = heads[good[heads]], tails[good[heads]]
     content = run_hashes(data, starts[heads], ends[tails + unit.window - 1])
     row = row[heads]
@@ -197,8 +203,16 @@ def _judge(batches: Iterator[pa.RecordBatch], unit: Unit, index: Callable) -> It
         return pa.RecordBatch.from_arrays([table["anchor"].combine_chunks(), table["content"].combine_chunks(), spans],
                                           ["anchor", "content", "ranges"])
 
-    held, size, last = [], 0, None
+    held, size, last, seen = [], 0, None, None
     for batch in batches:
+        # Rows that repeat key and text each bring the same passages.
+        kinds = np.stack([batch.column(n).to_numpy() for n in ("anchor", "content")], axis=1)
+        if not len(kinds):
+            continue
+        fresh = np.append(seen is None or (kinds[0] != seen).any(), (kinds[1:] != kinds[:-1]).any(axis=1))
+        seen, batch = kinds[-1], batch.filter(pa.array(fresh))
+        if not batch.num_rows:
+            continue
         anchors = batch.column("anchor").to_numpy()
         reach = np.cumsum(pc.binary_length(batch.column("passage")).to_numpy())
         heads = np.flatnonzero(np.append(anchors[:1] != last, anchors[1:] != anchors[:-1]))
@@ -224,24 +238,31 @@ def repeated_ranges(docs: DataFrame, unit: Unit, index: Callable, key: str, text
     spark = docs.sparkSession
     folder = new_workspace_path(spark, "repeats")
     docs = keyed(docs, key, text)
-    frequent = frequent_grams(docs, unit)
-
-    def meeting(name: str, *rules) -> tuple[DataFrame, DataFrame]:
-        """Places whose anchor occurs twice or more, and the counts of these anchors."""
-        (_places(docs, unit, "anchor long", frequent, *rules).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-         .write.parquet(f"{folder}/{name}_anchors"))
-        anchors = spark.read.parquet(f"{folder}/{name}_anchors")
-        (_places(docs, unit, "k long, h long, anchor long, content long, first int, last int", frequent, *rules)
-         .join(anchors, "anchor", "left_semi").write.parquet(f"{folder}/{name}"))
-        return spark.read.parquet(f"{folder}/{name}"), anchors
-
-    places, anchors = meeting("places")
-    crowded = (places.join(anchors.where(F.col("n") > ANCHOR_PASSAGES), "anchor", "left_semi").select("anchor", "content").distinct()
-               .groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ANCHOR_PASSAGES).select("anchor")
-               .toArrow()["anchor"].to_numpy())
-    if len(crowded):
-        split = spark.createDataFrame(pa.table({"anchor": crowded}))
-        places = places.join(F.broadcast(split), "anchor", "left_anti").unionByName(meeting("windows", crowded)[0])
+    frequent, columns = frequent_grams(docs, unit), "k long, h long, anchor long, content long, first int, last int"
+    flag, found, crowded = F.col("anchor").bitwiseAND(F.lit(FLAGS - 1)), [], []
+    for level in range(len(unit.levels)):
+        path, rules = f"{folder}/level={level}", (frequent, tuple(crowded))
+        rows = _places(docs, unit, columns, *rules)
+        if level:  # few windows are left, so they are written before their anchors are counted
+            rows.write.parquet(f"{path}/all")
+            anchors = rows = spark.read.parquet(f"{path}/all")
+        else:
+            anchors = _places(docs, unit, "anchor long", *rules)
+        anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(f"{path}/anchors")
+        anchors = spark.read.parquet(f"{path}/anchors")
+        rows.join(anchors, "anchor", "left_semi").write.parquet(f"{path}/places")
+        places = spark.read.parquet(f"{path}/places")
+        if level + 1 < len(unit.levels):
+            busy = (places.join(anchors.where(F.col("n") > ANCHOR_PASSAGES), "anchor", "left_semi").select("anchor", "content").distinct()
+                    .groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ANCHOR_PASSAGES).select(flag.alias("flag")).distinct())
+            flagged = busy.toArrow()["flag"].to_numpy()  # at most FLAGS numbers
+            if len(flagged):
+                crowded.append(np.isin(np.arange(FLAGS), flagged))
+                found.append(places.join(spark.createDataFrame(pa.table({"flag": flagged})), flag == F.col("flag"), "left_anti"))
+                continue
+        found.append(places)
+        break
+    places = reduce(DataFrame.unionByName, found)
 
     kinds = places.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("weight"), F.min(F.struct("k", "h", "first", "last")).alias("at"))
@@ -253,7 +274,7 @@ def repeated_ranges(docs: DataFrame, unit: Unit, index: Callable, key: str, text
     judged = shards.mapInArrow(lambda b: _judge(b, unit, index), "anchor long, content long, ranges array<int>")
     judged.where(F.size("ranges") > 0).write.parquet(f"{folder}/judged")
     return (places.join(spark.read.parquet(f"{folder}/judged"), ["anchor", "content"]).groupBy("k", "h")
-            .agg(F.flatten(F.collect_list(F.transform("ranges", lambda x, i: x + F.col("first") + F.when(i % 2 == 1, unit.window - 1).otherwise(0)))).alias("ranges")))
+            .agg(F.flatten(F.collect_set(F.transform("ranges", lambda x, i: x + F.col("first") + F.when(i % 2 == 1, unit.window - 1).otherwise(0)))).alias("ranges")))
 
 
 def keyed(docs: DataFrame, key: str, text: str, *more) -> DataFrame:

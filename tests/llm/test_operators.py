@@ -193,3 +193,18 @@ def test_frequent_lines_do_not_fill_a_shard(spark):
                 hit[i:i + window] = True
         want[k] = "".join(c for c, h in zip(t, hit) if not h)
     assert kept(mixed) == want
+
+
+def test_a_common_passage_costs_few_rows(spark, monkeypatch):
+    """3,000 different texts around one passage of 60 words; rows that repeat key and text are judged once."""
+    draw = random.Random(9)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    common, ranges, judged = text(60), fm_index.repeated_windows, []
+    docs = [(i, f"{text(40)} {common} {text(40)}") for i in range(3000)]
+    docs += [(9000, docs[0][1] + " " + text(300))] * 400
+    found = repeats.repeated_ranges(spark.createDataFrame(docs, "doc_id long, text string"), repeats.Unit(words=True, window=35, gram=8), ranges, "doc_id", "text")
+    rows = found.collect()
+    size = {r.k: {x for a, b in zip(r.ranges[::2], r.ranges[1::2]) for x in range(a, b)} for r in rows}
+    assert all(size[i] >= set(range(40, 100)) for i in range(3000)) and size[1] == set(range(40, 100)) and len(size[9000]) == 440
+    folder = found.inputFiles()[0].partition("/level=")[0]
+    assert sum(spark.read.parquet(f"{folder}/level={n}/places").where("k < 9000").count() for n in range(3)) < 40_000
