@@ -3,7 +3,7 @@
 The ids of all documents form one stream in key order, every document closed by
 an end id.  Each write task holds a range of keys and writes one Arrow file: batches of
 fixed-size lists, ``ids`` and ``mask`` (1: a real id, 0: padding after the file's
-last document).  Sequence *i* of a file therefore lies at a known place and is
+last document), the ids in the smallest type that holds the vocabulary.  Sequence *i* of a file therefore lies at a known place and is
 read without copying or decoding.  A second small file says where documents start.
 File names are unique per task attempt, and the list of files, written last,
 names only those of attempts that counted.
@@ -60,7 +60,7 @@ class SequenceFile:
         size, parts = BATCH_SEQUENCES * self.length, []
         while start < end:
             ids = self.batch(start // size)[0].ravel()
-            parts.append(ids[start % size:start % size + end - start].tobytes())
+            parts.append(ids[start % size:start % size + end - start].astype("<u4").tobytes())
             start = (start // size + 1) * size
         return b"".join(parts)
 
@@ -68,8 +68,8 @@ class SequenceFile:
 class _Writer:
     """Cuts a stream of ids into batches of sequences."""
 
-    def __init__(self, sink, length: int):
-        self.kinds = [pa.list_(pa.uint32(), length), pa.list_(pa.uint8(), length)]
+    def __init__(self, sink, length: int, id_bits: int):
+        self.kinds = [pa.list_({16: pa.uint16(), 32: pa.uint32()}[id_bits], length), pa.list_(pa.uint8(), length)]
         self.schema = pa.schema(list(zip(["ids", "mask"], self.kinds)))
         self.file, self.length, self.held, self.waiting = pa.ipc.new_file(sink, self.schema), length, [], 0
 
@@ -96,11 +96,12 @@ class _Writer:
         self.file.close()
 
 
-def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int = 2048, end: int = 1, key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int = 2048, end: int = 1, id_bits: int = 16,
+                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode ``text`` and write it below ``folder`` in ascending order of ``key``; returns the list of files.
 
-    ``tokenizer`` is what :func:`stratiform.llm.bpe.encode` takes.  NULL and empty
+    ``tokenizer`` is what :func:`stratiform.llm.bpe.encode` takes.  Ids are stored in ``id_bits`` (16 or 32) bits, and
+    an id that doesn't fit ends the job.  NULL and empty
     texts are an end id alone.  Rows without a key come first, and rows with one
     key stand together, ordered by a hash of their text.  An empty table gives no files.
     """
@@ -116,10 +117,13 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
             if out is None:
                 store.create_dir(root, recursive=True)
                 sink = store.open_output_stream(f"{root}/{name}", compression=None)
-                out = _Writer(sink, length)
+                out = _Writer(sink, length, id_bits)
             lists = batch.column("ids")
             ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
-            out.add(np.insert(lists.flatten().to_numpy(), ends, end).astype(np.uint32))
+            ids = np.insert(lists.flatten().to_numpy(), ends, end)
+            if len(ids) and int(ids.max()) >> id_bits:
+                raise ValueError(f"id {ids.max()} needs more than {id_bits} bits")
+            out.add(ids.astype(f"uint{id_bits}"))
             keys.append(batch.column("key"))
             sizes.append(np.diff(ends, prepend=0) + 1)
         if out is not None:
