@@ -36,6 +36,7 @@ from stratiform.session import new_workspace_path
 SHARD_SYMBOLS = 1 << 20
 # Different passages that one anchor may bring into a shard.
 ANCHOR_PASSAGES = 2048
+RUN_WINDOWS = 8
 # Frequent grams are estimated from one document in SAMPLED_DOCS and there from one gram in SAMPLED_GRAMS.
 SAMPLED_DOCS, SAMPLED_GRAMS = 16, 4
 FREQUENT_GRAMS = 1 << 18
@@ -81,16 +82,18 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 def passages(data: np.ndarray, offsets: np.ndarray, unit: Unit, frequent: np.ndarray | None = None,
              crowded: tuple = ()) -> tuple[np.ndarray, ...]:
-    """(row, anchor, content, first, last): runs of windows first..last of a row that share an anchor.
+    """(row, anchor, content, n, first, last): runs of windows first..last of a row that share an anchor.
 
+    A text that repeats itself meets equal anchors in ``n`` places one after the other; they make one run too,
+    of RUN_WINDOWS windows' length at most.
     ``content`` is a hash of all bytes from the first window's start to the last window's end.
     Grams flagged in ``frequent`` rank behind all others.  ``crowded`` flags the crowded anchors of
     one level after the other; then only their windows are returned, with an anchor of the next level.
     """
     starts, ends, first = unit.bounds(data, offsets)
-    count, none = len(starts) - unit.window + 1, np.zeros(0, np.int64)
+    count, none = len(starts) - unit.window + 1, (np.zeros(0, np.int64),) * 6
     if count <= 0:
-        return none, none, none, none, none
+        return none
     # Windows that reach into the next row are none.
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[:count]
     good = np.arange(count) + unit.window <= first[row + 1]
@@ -104,15 +107,20 @@ def passages(data: np.ndarray, offsets: np.ndarray, unit: Unit, frequent: np.nda
         if level < len(crowded):
             good &= crowded[level][grams[anchor] & np.uint64(FLAGS - 1)]
             if not good.any():
-                return none, none, none, none, none
-    change = np.ones(count, bool)
-    change[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (good[1:] != good[:-1])
+                return none
+    value, change, moved = grams[anchor], np.ones(count, bool), np.ones(count, np.int32)
+    change[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1]) | (good[1:] != good[:-1])
+    moved[1:] = anchor[1:] != anchor[:-1]
     heads = np.flatnonzero(change)
-    tails = np.append(heads[1:], count) - 1
-    heads, tails = heads[good[heads]], tails[good[heads]]
+    most = RUN_WINDOWS * unit.window
+    if (np.diff(heads, append=count) > most).any():
+        change |= (np.arange(count) - np.repeat(heads, np.diff(heads, append=count))) % most == 0
+        heads = np.flatnonzero(change)
+    tails, places = np.append(heads[1:], count) - 1, np.add.reduceat(moved, heads)
+    heads, tails, places = heads[good[heads]], tails[good[heads]], places[good[heads]]
     content = run_hashes(data, starts[heads], ends[tails + unit.window - 1])
     row = row[heads]
-    return row, grams[anchor[heads]].view(np.int64), content.view(np.int64), heads - first[row], tails - first[row]
+    return row, value[heads].view(np.int64), content.view(np.int64), np.maximum(places, 1), heads - first[row], tails - first[row]
 
 
 def frequent_grams(docs: DataFrame, unit: Unit) -> np.ndarray | None:
@@ -155,8 +163,8 @@ def _places(docs: DataFrame, unit: Unit, columns: str, *rules) -> DataFrame:
             for i, j in slices(offsets):
                 row, *rest = passages(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], unit, *rules)
                 parts.append((row + i, *rest))
-            row, anchor, content, first, last = (np.concatenate(p) for p in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 5
-            found = {"anchor": pa.array(anchor, pa.int64()), "content": pa.array(content, pa.int64()),
+            row, anchor, content, n, first, last = (np.concatenate(p) for p in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 6
+            found = {"anchor": pa.array(anchor, pa.int64()), "content": pa.array(content, pa.int64()), "n": pa.array(n, pa.int32()),
                      "first": pa.array(first.astype(np.int32)), "last": pa.array(last.astype(np.int32))}
             rows = pa.array(row)
             yield pa.RecordBatch.from_arrays([found[n] if n in found else batch.column(n).take(rows) for n in names], names)
@@ -238,7 +246,7 @@ def repeated_ranges(docs: DataFrame, unit: Unit, index: Callable, key: str, text
     spark = docs.sparkSession
     folder = new_workspace_path(spark, "repeats")
     docs = keyed(docs, key, text)
-    frequent, columns = frequent_grams(docs, unit), "k long, h long, anchor long, content long, first int, last int"
+    frequent, columns = frequent_grams(docs, unit), "k long, h long, anchor long, content long, n int, first int, last int"
     flag, found, crowded = F.col("anchor").bitwiseAND(F.lit(FLAGS - 1)), [], []
     for level in range(len(unit.levels)):
         path, rules = f"{folder}/level={level}", (frequent, tuple(crowded))
@@ -247,10 +255,10 @@ def repeated_ranges(docs: DataFrame, unit: Unit, index: Callable, key: str, text
             rows.write.parquet(f"{path}/all")
             anchors = rows = spark.read.parquet(f"{path}/all")
         else:
-            anchors = _places(docs, unit, "anchor long", *rules)
-        anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(f"{path}/anchors")
+            anchors = _places(docs, unit, "anchor long, n int", *rules)
+        anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").write.parquet(f"{path}/anchors")
         anchors = spark.read.parquet(f"{path}/anchors")
-        rows.join(anchors, "anchor", "left_semi").write.parquet(f"{path}/places")
+        rows.join(anchors, "anchor", "left_semi").drop("n").write.parquet(f"{path}/places")
         places = spark.read.parquet(f"{path}/places")
         if level + 1 < len(unit.levels):
             busy = (places.join(anchors.where(F.col("n") > ANCHOR_PASSAGES), "anchor", "left_semi").select("anchor", "content").distinct()
