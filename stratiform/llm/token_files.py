@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from stratiform.llm import bpe
 
 BATCH_SEQUENCES = 256
+KEPT_PIECES = 600_000
 FILES = "part long, name string, tokens long, documents long"
 
 
@@ -71,7 +72,7 @@ class _Writer:
     def __init__(self, sink, length: int, id_bits: int):
         self.kinds = [pa.list_({16: pa.uint16(), 32: pa.uint32()}[id_bits], length), pa.list_(pa.uint8(), length)]
         self.schema = pa.schema(list(zip(["ids", "mask"], self.kinds)))
-        self.file, self.length, self.held, self.waiting = pa.ipc.new_file(sink, self.schema), length, [], 0
+        self.file, self.length, self.id_bits, self.held, self.waiting = pa.ipc.new_file(sink, self.schema), length, id_bits, [], 0
 
     def add(self, ids: np.ndarray) -> None:
         self.held.append(ids)
@@ -85,7 +86,9 @@ class _Writer:
             self.held, self.waiting = [rest], len(rest)
 
     def _write(self, ids: np.ndarray, real: int) -> None:
-        mask = (np.arange(len(ids)) < real).astype(np.uint8)
+        if int(ids.max()) >> self.id_bits:
+            raise ValueError(f"id {ids.max()} needs more than {self.id_bits} bits")
+        ids, mask = ids.astype(f"uint{self.id_bits}"), (np.arange(len(ids)) < real).astype(np.uint8)
         self.file.write_batch(pa.RecordBatch.from_arrays(
             [pa.FixedSizeListArray.from_arrays(pa.array(v), type=k) for v, k in zip((ids, mask), self.kinds)], schema=self.schema))
 
@@ -100,7 +103,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode ``text`` and write it below ``folder`` in ascending order of ``key``; returns the list of files.
 
-    ``tokenizer`` is what :func:`stratiform.llm.bpe.encode` takes.  Ids are stored in ``id_bits`` (16 or 32) bits, and
+    ``tokenizer`` is the path of a ``tokenizers`` JSON file that every executor can read.  Ids are stored in ``id_bits`` (16 or 32) bits, and
     an id that doesn't fit ends the job.  NULL and empty
     texts are an end id alone.  Rows without a key come first, and rows with one
     key stand together, ordered by a hash of their text.  An empty table gives no files.
@@ -111,32 +114,30 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
         out, keys, sizes, name = None, [], [], f"{uuid.uuid4().hex}.arrow"
+        coder, closing = bpe.Encoder(tokenizer), np.int32(end).tobytes()
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            if out is None:
+            if batch.num_rows and out is None:
                 store.create_dir(root, recursive=True)
                 sink = store.open_output_stream(f"{root}/{name}", compression=None)
                 out = _Writer(sink, length, id_bits)
-            lists = batch.column("ids")
-            ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
-            ids = np.insert(lists.flatten().to_numpy(), ends, end)
-            if len(ids) and int(ids.max()) >> id_bits:
-                raise ValueError(f"id {ids.max()} needs more than {id_bits} bits")
-            out.add(ids.astype(f"uint{id_bits}"))
             keys.append(batch.column("key"))
-            sizes.append(np.diff(ends, prepend=0) + 1)
+            for value in batch.column("text"):
+                if len(coder) > KEPT_PIECES:
+                    coder.clear()
+                ids = np.frombuffer(coder.encode(value.as_py() or "") + closing, np.int32)
+                sizes.append(len(ids))
+                out.add(ids)
         if out is not None:
             out.close()
             sink.close()
-            sizes = np.concatenate(sizes).astype(np.int64)
+            sizes = np.array(sizes, np.int64)
             places = pa.table({"key": pa.chunked_array(keys), "first": np.cumsum(sizes) - sizes, "n": sizes})
             with store.open_output_stream(f"{root}/{name}.documents", compression=None) as sink, pa.ipc.new_file(sink, places.schema) as file:
                 file.write_table(places, max_chunksize=1 << 16)
             part = TaskContext.get().partitionId()
             yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "tokens": int(sizes.sum()), "documents": len(sizes)}])
 
-    bpe.encode(placed, tokenizer).select("key", "ids").mapInArrow(write, FILES).write.parquet(f"{folder}/files")
+    placed.mapInArrow(write, FILES).write.parquet(f"{folder}/files")
     return file_list(docs.sparkSession, folder)
 
 
