@@ -104,6 +104,9 @@ CUSTOMER_BATCHES = struct(("customer_id", L), ("name", S), ("state", S), ("batch
 # The largest key loaded so far, per bronze table.
 LOAD_STATE = struct(("table_name", S), ("check_mark", L))
 
+# The same marks as reporting tools see them.
+CONFIGURATIONS = struct(("table_name", S), ("checkmark", L))
+
 SYNC_CONFIG = struct(("job_name", S), ("check_mark", L), ("config_data", S))
 # Settings held as JSON text in sync_config.config_data.
 SYNC_SETTINGS = struct(("jdbc_hostname", S), ("jdbc_port", I), ("database", S), ("username", S),

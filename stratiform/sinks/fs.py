@@ -6,6 +6,9 @@ they go through the same FileSystem Spark itself uses for reading and writing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from stratiform.functions.paths import archive_path_of
@@ -67,6 +70,42 @@ def archive(spark: SparkSession, path: str, zone: str) -> str:
     return target
 
 
+def archive_all(spark: SparkSession, folder: str, names: list[str], zone: str) -> None:
+    """Move files of ``folder`` into ``zone`` from tasks, each under its name or the next free ``name.N``.
+
+    A task that runs again finds moved files in place and goes on.  After a stop, the files that are left move
+    with the next call.
+    """
+    if not names:
+        return
+    mkdirs(spark, zone)
+    taken, moves = {n for n, _ in list_dir(spark, zone)}, []
+    for name in names:
+        target, copy = name, 1
+        while target in taken:
+            copy += 1
+            target = f"{name}.{copy}"
+        taken.add(target)
+        moves.append((name, target))
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as stores
+
+        where = lambda path: path if "://" in path else "file://" + path.removeprefix("file:")
+        (store, source), (_, target) = stores.FileSystem.from_uri(where(folder)), stores.FileSystem.from_uri(where(zone))
+        for batch in batches:
+            for old, new in zip(*(c.to_pylist() for c in batch.columns)):
+                before, after = store.get_file_info([f"{source}/{old}", f"{target}/{new}"])
+                if before.type == stores.FileType.File:
+                    store.move(before.path, after.path)
+                elif after.type != stores.FileType.File:
+                    raise FileNotFoundError(before.path)
+            yield batch.slice(0, 0)
+
+    tasks = min(len(moves), 4 * spark.sparkContext.defaultParallelism)
+    spark.createDataFrame(moves, "old string, new string").repartition(tasks).mapInArrow(move, "old string, new string").count()
+
+
 def file_id(spark: SparkSession, path: str) -> str:
     """Name, size and modification time of a file: a name that lands again is another file."""
     fs, p = _fs_and_path(spark, path)

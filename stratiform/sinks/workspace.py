@@ -17,6 +17,10 @@ unchanged and its folders unreferenced; its retry writes fresh folders under
 the same version numbers, so nothing is lost, loaded twice or deleted.
 Several tables staged together change together.  Each workspace has a single
 writer at a time.
+
+Rows can also leave every version at once (:meth:`Workspace.rewrite_without`).
+The folders that held them are written anew, and the newest manifest says which
+folder stands for which.
 """
 
 from __future__ import annotations
@@ -63,6 +67,7 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict[str, TableState] | None = None
+        self._moved: dict[str, str | None] = {}
         self._seq: int | None = None
 
     # ------------------------------------------------------------------ paths
@@ -85,8 +90,11 @@ class Workspace:
         return sorted(int(n[len("commit-"):-len(".json")]) for n, is_dir in fs.list_dir(self.spark, self.catalog_path)
                       if not is_dir and n.startswith("commit-") and n.endswith(".json"))
 
+    def _entries(self, seq: int) -> list[dict]:
+        return json.loads(fs.read_text(self.spark, self._manifest(seq)))
+
     def _load(self, seq: int) -> dict[str, TableState]:
-        entries = json.loads(fs.read_text(self.spark, self._manifest(seq)))
+        entries = [e for e in self._entries(seq) if "name" in e]
         return {e["name"]: TableState(e["name"], e["layout"], e["version"], e["first_load"],
                                       T.StructType.fromJson(e["schema"]), e.get("key"), e["max_key"], e["progress"],
                                       tuple(e.get("data", ())))
@@ -98,6 +106,7 @@ class Workspace:
             seqs = self._seqs()
             self._seq = seqs[-1] if seqs else None
             self._state = self._load(self._seq) if seqs else {}
+            self._moved = next((e["moved"] for e in self._entries(self._seq) if "moved" in e), {}) if seqs else {}
         return self._state
 
     @staticmethod
@@ -115,17 +124,21 @@ class Workspace:
             raise KeyError(f"table {name!r} is not in workspace {self.root}")
         return st[name]
 
-    def commit(self, staged: list[Staged] | tuple = (), progress: dict | None = None) -> int:
-        """Make staged versions and progress notes visible in one step."""
+    def commit(self, staged: list[Staged] | tuple = (), progress: dict | None = None, moved: dict | None = None) -> int:
+        """Make staged versions, progress notes and rewritten folders visible in one step."""
         new = dict(self.state())
         for s in staged:
             new[s.state.name] = s.state
         for name, note in (progress or {}).items():
             new[name] = replace(new[name], progress=note)
+        moved = moved or {}
+        return self._publish(new, {old: moved.get(now, now) for old, now in self._moved.items()} | moved)
+
+    def _publish(self, new: dict[str, TableState], moved: dict[str, str | None]) -> int:
         seq = 0 if self._seq is None else self._seq + 1
-        entries = [self._entry(t) for t in new.values()]
+        entries = [self._entry(t) for t in new.values()] + ([{"moved": moved}] if moved else [])
         fs.write_text_atomic(self.spark, self._manifest(seq), json.dumps(entries))
-        self._state, self._seq = new, seq
+        self._state, self._seq, self._moved = new, seq, moved
         return seq
 
     # ------------------------------------------------------------------ tables
@@ -148,11 +161,7 @@ class Workspace:
         Their folders are left in place (nothing is deleted); earlier manifests
         still describe them.
         """
-        new = {n: t for n, t in self.state().items() if n not in set(names)}
-        seq = 0 if self._seq is None else self._seq + 1
-        entries = [self._entry(t) for t in new.values()]
-        fs.write_text_atomic(self.spark, self._manifest(seq), json.dumps(entries))
-        self._state, self._seq = new, seq
+        self._publish({n: t for n, t in self.state().items() if n not in set(names)}, self._moved)
 
     def ensure(self, name: str, schema: T.StructType, layout: str = SNAPSHOT) -> None:
         if not self.has(name):
@@ -182,13 +191,51 @@ class Workspace:
         if v < 0 or v > cur.version:
             raise ValueError(f"table {name!r} has versions 0..{cur.version}, not {v}")
         st = self._history(name, v)
-        if not st.data:
-            return self.spark.createDataFrame([], st.schema)
-        return self.spark.read.schema(st.schema).parquet(*[self._data_path(d) for d in st.data])
+        return self._read(st.schema, st.data)
 
     def _data_path(self, entry: str) -> str:
         return f"{self.root}/tables/{entry}"
 
+    def folders(self, entries) -> dict[str, str]:
+        """Where the rows of data folders lie now; folders left without rows are missing."""
+        now = {e: self._moved.get(e, e) for e in entries}
+        return {e: self._data_path(at) for e, at in now.items() if at is not None}
+
+    def _read(self, schema: T.StructType, entries) -> DataFrame:
+        paths = self.folders(entries).values()
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def rewrite_without(self, name: str, gone: DataFrame, key: str) -> dict[str, str | None]:
+        """Write every folder of any version of a table anew that holds rows whose ``key`` is in ``gone``, without these rows.
+
+        Folders without such rows stay.  Returns which folder stands for which (None: no rows are
+        left), for :meth:`commit`; until then nothing changes.  The old folders are not deleted.
+        """
+        schema = self.table(name).schema
+        history = [self._load(seq).get(name) for seq in self._seqs()]
+        places = self.folders(dict.fromkeys(d for st in history if st for d in st.data))
+        if not places:
+            return {}
+        rows = self.spark.read.schema(schema).parquet(*places.values())
+        inside = F.regexp_extract(F.col("_metadata.file_path"), f"/tables/({name}/.*)/[^/]*$", 1)
+        hit = {r[0] for r in rows.select(key, inside.alias("folder")).join(gone.select(key), key, "left_semi").select("folder").distinct().collect()}
+        places = {e: path.removeprefix(f"{self.root}/tables/") for e, path in places.items()}
+        touched = [e for e, at in places.items() if at in hit]
+        if not touched:
+            return {}
+        folder, path = self._new_folder(name, "rewritten")
+        parts = self.spark.createDataFrame([(places[e], n) for n, e in enumerate(touched)], "folder string, part int")
+        kept = (self.spark.read.schema(schema).parquet(*[self._data_path(places[e]) for e in touched]).withColumn("folder", inside)
+                .join(parts, "folder").drop("folder").join(gone.select(key), key, "left_anti"))
+        kept.select(*schema.names, "part").write.partitionBy("part").parquet(path)
+        left = {n for n, is_dir in fs.list_dir(self.spark, path) if is_dir}
+        return {old: f"{folder}/part={n}" if f"part={n}" in left else None for n, e in enumerate(touched) for old in (e, places[e])}
+
+    def replaced_folders(self) -> list[str]:
+        """Folders that :meth:`rewrite_without` has replaced.  No version reads them; whoever owns the storage may delete them."""
+        self.state()
+        return [self._data_path(old) for old in self._moved]
+
     def _new_folder(self, name: str, label: str) -> tuple[str, str]:
         folder = f"{name}/{label}/{uuid.uuid4().hex}"
         return folder, self._data_path(folder)
@@ -237,10 +284,7 @@ class Workspace:
         """Only the rows of the given buckets of a bucketed snapshot table (latest version)."""
         cur = self.table(name)
         wanted = {str(b) for b in buckets}
-        folders = [d for d in cur.data if self._bucket_of(d) in wanted]
-        if not folders:
-            return self.spark.createDataFrame([], cur.schema)
-        return self.spark.read.schema(cur.schema).parquet(*[self._data_path(d) for d in folders])
+        return self._read(cur.schema, [d for d in cur.data if self._bucket_of(d) in wanted])
 
     def stage_buckets(self, name: str, df: DataFrame, bucket: str, replaced) -> Staged:
         """Next version of a snapshot table that rewrites only some buckets.
@@ -287,10 +331,7 @@ class Workspace:
     def read_load(self, name: str, load_id: int) -> DataFrame:
         """Only the rows of one committed load of a loads table."""
         cur = self.table(name)
-        folders = [d for d in cur.data if f"/load_id={load_id}/" in f"/{d}"]
-        if not folders:
-            return self.spark.createDataFrame([], cur.schema)
-        return self.spark.read.schema(cur.schema).parquet(*[self._data_path(d) for d in folders])
+        return self._read(cur.schema, [d for d in cur.data if f"/load_id={load_id}/" in f"/{d}"])
 
     def stage_split(self, accepted: str, rejected: str, df: DataFrame, ok: str, key: str | None = None
                     ) -> tuple[Staged, Staged]:

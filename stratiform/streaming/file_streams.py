@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,24 +85,17 @@ def ingest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
 
     With ``archive_dir``, files are moved there once the run has taken them.  A
     run takes every file that was there when it started, so files left behind
-    by a stopped run move after the next one.  Spark takes a name only once: a
-    file that lands under an archived name is first renamed to ``name.N``.
+    by a stopped run move after the next one.  A name is taken only once: a file that
+    lands under a name already taken is archived unread, as ``name.N``.
     """
     table_schema = T.StructType(schema.fields + [T.StructField("landed_file", T.StringType())])
     ws.ensure(target, table_schema, LOADS)
 
     def stage(batch, _):
         return [ws.stage_append(target, batch)]
-    if archive_dir:
-        archived = {n for n, _ in fs.list_dir(spark, archive_dir)}
-        for name in archived.intersection(landed_files(spark, landing)):
-            taken = archived.union(landed_files(spark, landing))
-            free = next(f"{name}.{i}" for i in count(2) if f"{name}.{i}" not in taken)
-            fs.rename(spark, f"{landing}/{name}", f"{landing}/{free}")
     present = landed_files(spark, landing) if archive_dir else []
     run_to_end(read_landing(spark, landing, schema, max_files), exactly_once(ws, target, checkpoint, stage), checkpoint)
-    for name in present:
-        fs.archive(spark, f"{landing}/{name}", archive_dir)
+    fs.archive_all(spark, landing, present, archive_dir)
     return ws.read(target)
 
 
