@@ -80,6 +80,9 @@ SILVER = struct(("first_name", S), ("last_name", S), ("emp_no", L), ("dept_name"
                 ("salary", I))
 SILVER_KEY = ["emp_no", "from_date", "salary", "dept_name"]
 GOLD = struct(("dept_name", S), ("salary", T.FloatType()))
+SILVER_CHANGES = struct(*[(f.name, f.dataType) for f in SILVER.fields], ("rows_before", L), ("rows_after", L))
+FINGERPRINTS = struct(("emp_no", L), ("rows", L), ("print", T.DecimalType(30, 0)))
+GOLD_SUMS = struct(("dept_name", S), ("total", L), ("rows", L))
 DATED_SILVER = struct(("first_name", S), ("last_name", S), ("emp_no", L), ("dept_name", S), ("title", S), ("salary", I),
                       ("valid_from", D), ("valid_to", D))
 PAYROLL_BY_MONTH = struct(("dept_name", S), ("month", D), ("persons", L), ("paid_persons", L), ("payroll", L))
@@ -96,6 +99,7 @@ PLANES_WAREHOUSE = struct(*[(f.name, L if isinstance(f.dataType, T.ShortType) el
 STORE_BUDGET_DATA = struct(("StoreId", L), ("BusinessDate", D), ("BudgetLine", SH), ("Sales", DB),
                            ("sysDateModified", TS))
 STORE_BUDGET = struct(*[(f.name, f.dataType) for f in STORE_BUDGET_DATA.fields], ("landed_file", S))
+STORE_MONTH_SALES = struct(("StoreId", L), ("month", D), ("lines", L), ("lines_without_sales", L), ("sales", DB))
 STORE_BUDGET_LINE = ["StoreId", "BusinessDate", "BudgetLine"]
 
 CUSTOMERS = struct(("customer_id", L), ("name", S), ("state", S))

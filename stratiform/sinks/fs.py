@@ -38,6 +38,14 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(p)]
 
 
+def file_ids(spark: SparkSession, path: str) -> dict[str, str]:
+    """Name, size and modification time of the visible files in a folder, by name (one listing); see :func:`file_id`."""
+    fs, p = _fs_and_path(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return {s.getPath().getName(): f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in found
+            if not s.isDirectory() and s.getPath().getName()[0] not in "._"}
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of every file below ``path`` (one recursive listing)."""
     fs, p = _fs_and_path(spark, path)

@@ -328,6 +328,11 @@ class Workspace:
             return Staged(replace(cur, version=v, first_load=v + 1, max_key=None, data=()), 0)
         return self.stage_snapshot(name, self.spark.createDataFrame([], cur.schema))
 
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The rows that a staged version adds or writes anew."""
+        before = set(self.table(staged.state.name).data)
+        return self._read(staged.state.schema, [d for d in staged.state.data if d not in before])
+
     def read_load(self, name: str, load_id: int) -> DataFrame:
         """Only the rows of one committed load of a loads table."""
         cur = self.table(name)
