@@ -18,7 +18,7 @@ import argparse
 import inspect
 
 from stratiform import schemas
-from stratiform.plans import audits, customers, files, hr, hr_history, hr_maintenance, hr_reports, store_budget, sync
+from stratiform.plans import audits, customers, files, hr, hr_history, hr_maintenance, hr_reports, month_sales, publishing, retention, store_budget, sync
 from stratiform.session import new_workspace_path
 from stratiform.sinks.workspace import Workspace
 from stratiform.streaming import file_streams
@@ -38,6 +38,12 @@ def file_ingest(spark, landing, root=None):
     return files.file_ingest(spark, landing, "", ws, "warehouse", f"{landing}/processed", schemas.STORE_BUDGET_DATA)
 
 
+def store_month_sales(spark, landing, root=None):
+    """Load all landed store budget files, move them to ``<landing>/processed`` and return each store's monthly totals."""
+    ws = Workspace(spark, root or new_workspace_path(spark, "sales"))
+    return month_sales.take_landed_sales(spark, landing, ws, f"{landing}/processed")
+
+
 # Jobs that run from a folder of source tables, by name.
 JOBS = {
     "medallion_run": hr.medallion_run,
@@ -46,6 +52,8 @@ JOBS = {
     "silver_refresh": hr.silver_first_run,
     "gold_refresh": hr.gold_first_run,
     "create_tables": hr.create_tables,
+    "publish_layers": publishing.publish_layers,
+    "retention_purge": retention.retention_purge,
     "incremental_load": hr_maintenance.incremental_load,
     "backfill_keys": hr_maintenance.backfill_keys,
     "departments_copy": hr_maintenance.departments_copy,
@@ -86,6 +94,7 @@ JOBS = {
     "database_sync": sync.database_sync,
     "csv_to_database": sync.csv_to_workspace,
     "file_ingest": file_ingest,
+    "store_month_sales": store_month_sales,
     "stream_ingest": stream_job(file_streams.ingest_stream),
     "stream_bronze_dedupe": stream_job(file_streams.dedupe_stream),
     "stream_latest_store_budget": stream_job(file_streams.latest_stream),
