@@ -1,10 +1,12 @@
 """Exact top-k inner-product search over an impact-ordered index, one score at a time.
 
 Vectors are whole numbers.  For every dimension the index lists vectors in segments
-of similar value.  A query adds segments to its scores in descending order of what they
-can contribute.  It stops when no more than a few vectors can still belong to the
-result, which the scores so far and the largest outstanding contributions prove,
-and those vectors are scored exactly.
+of similar value, and keeps a segment's mean in place of its values.  A query adds
+segments to its scores in descending order of what they can contribute.  What a score
+still lacks is bounded by two parts: the segments to come, none of which contributes
+more than the next one, and the rounding to means, at most the length of a vector's
+rounding error times the length of the query.  The search stops when these bounds prove that
+few vectors can still belong to the result, and those are scored exactly.
 """
 
 from __future__ import annotations
@@ -20,53 +22,57 @@ from stratiform.session import new_workspace_path
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 4_096
-SEGMENTS = 12
+SEGMENTS = 64
+SEGMENTS_A_STEP = 256  # read between two attempts at a proof
 
 
 class ImpactIndex:
-    """Per dimension, vectors sorted by value and cut into segments; ``bounds`` holds each segment's lowest and highest value."""
+    """Per dimension, vectors sorted by value and cut into segments; ``mean`` and ``reach`` hold each segment's mean and largest size."""
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.values = ids[order], values[order]
-        n, width = values.shape
-        self.postings = np.argsort(self.values, axis=0, kind="stable").T.copy()
+        n = len(ids)
+        self.postings = np.argsort(self.values, axis=0, kind="stable").T.astype(np.int32)
         self.cuts = np.unique(np.linspace(0, n, min(SEGMENTS, n) + 1).astype(np.int64))
-        ranked = np.take_along_axis(self.values.T, self.postings, axis=1)
-        self.low, self.high = ranked[:, self.cuts[:-1]], ranked[:, self.cuts[1:] - 1]
-
-    def search(self, query: np.ndarray, own: int, k: int, few: int = 256) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, scores) of the ``k`` best vectors other than ``own``; equal scores go to the smaller id."""
+        sizes = np.diff(self.cuts)
+        ranked = np.take_along_axis(self.values.T, self.postings, axis=1).astype(np.float64)
+        self.mean = np.add.reduceat(ranked, self.cuts[:-1], axis=1) / sizes
+        self.reach = np.maximum(np.abs(ranked[:, self.cuts[:-1]]), np.abs(ranked[:, self.cuts[1:] - 1]))
+        lost = np.zeros(n)
+        for posting, row, mean in zip(self.postings, ranked, self.mean):
+            lost[posting] += (row - np.repeat(mean, sizes)) ** 2
+        self.error = np.sqrt(lost)
+
+    def candidates(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+        """Positions of all vectors that can be among the ``k`` best, and how many segments were read to prove it."""
         n, width = self.values.shape
-        ends = np.stack([self.low * query[:, None], self.high * query[:, None]])
-        least, most = ends.min(axis=0), ends.max(axis=0)
-        floor = least.min(axis=1)
-        # Scores start at the lowest possible sum; a segment raises its vectors by what it guarantees.
-        score = np.full(n, floor.sum(), np.int64)
-        gain, slack = least - floor[:, None], (most - least).max(axis=1)
-        order = np.argsort(-(most - floor[:, None]), axis=None, kind="stable")
+        few = max(4 * k, n // 50)
+        if n <= few:
+            return np.arange(n), 0
+        reach = (self.reach * np.abs(query)[:, None]).ravel()
+        order = np.argsort(-reach, kind="stable")
+        reach, impact = np.append(reach[order], 0.0), (self.mean * query[:, None]).ravel()[order]
         dimension, segment = np.divmod(order, len(self.cuts) - 1)
-        # What a dimension can still add: its best segment to come, or the rounding within segments seen.
-        ahead = most - floor[:, None]
-        left = [sorted(row.tolist()) for row in ahead]
-        open_ = np.array([row[-1] for row in left])
-        few = max(few, 4 * k)
-        for step, (d, s) in enumerate(zip(dimension.tolist(), segment.tolist()), 1):
-            if gain[d, s]:
-                score[self.postings[d, self.cuts[s]:self.cuts[s + 1]]] += gain[d, s]
-            left[d].pop()
-            open_[d] = max(left[d][-1] if left[d] else 0, slack[d])
-            if step % (2 * width) == 0 or step == len(order):
-                if n <= few:
-                    break
-                sure = np.partition(score, n - k - 1)[n - k - 1]
-                if np.count_nonzero(score + open_.sum() >= sure) <= few:
-                    break
-        if n > k + 1:
-            sure = np.partition(score, n - k - 1)[n - k - 1]
-            member = np.flatnonzero(score + open_.sum() >= sure)
-        else:
-            member = np.arange(n)
+        first, last = self.cuts[segment], self.cuts[segment + 1]
+        rounding = self.error * np.linalg.norm(query) + 1  # scores are whole numbers, so 1 covers float arithmetic
+        score, seen = np.zeros(n), np.zeros(n, np.int64)
+        for start in range(0, len(order), SEGMENTS_A_STEP):
+            step = slice(start, min(start + SEGMENTS_A_STEP, len(order)))
+            listed = np.concatenate([self.postings[d, a:b] for d, a, b in zip(dimension[step], first[step], last[step])])
+            score += np.bincount(listed, np.repeat(impact[step], last[step] - first[step]), n)
+            seen += np.bincount(listed, minlength=n)
+            # One more than k, since the query's own vector may lead.
+            leaders = np.argpartition(score, n - k - 1)[n - k - 1:]
+            sure = (self.values[leaders] @ query).min()
+            member = np.flatnonzero(score + (width - seen) * reach[step.stop] + rounding >= sure)
+            if len(member) <= few:
+                break
+        return member, step.stop
+
+    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, scores) of the ``k`` best vectors other than ``own``; equal scores go to the smaller id."""
+        member, _ = self.candidates(query, k)
         member = member[self.ids[member] != own]
         exact = self.values[member] @ query
         best = np.lexsort((self.ids[member], -exact))[:k]
