@@ -33,7 +33,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, repeated rows included; NULL and empty texts are near to nothing and stay."""
     return ngrams.without_similar(docs)
 
 
@@ -53,12 +53,17 @@ def fresh_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs)
+    """Documents as often as the mix of sources takes them; those with a better quality score are taken earlier.
+
+    NULL and empty texts have no words to count, and rows that repeat key and text are taken together.
+    """
+    name = unused(docs.columns, "_quality")
+    scored = quality.score(docs, quality.train(docs, source_table(spark, folder, "labels")), name=name)
+    return mixing.mixed_documents(scored, weight=name).select(*docs.columns)
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, repeated rows included; NULL and empty texts have none."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     coded = bpe.encode(docs.select("doc_id", "source", "text"), path)
     return coded.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids")

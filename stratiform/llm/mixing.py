@@ -17,6 +17,8 @@ from stratiform.session import new_workspace_path
 
 BLANKS = " \t\n\x0b\f\r"
 BUCKETS = 4096
+LEAST_WEIGHT = 0.01
+PLAN_BYTES = 32 << 20  # a larger plan isn't broadcast
 
 
 def word_count(text: str):
@@ -25,16 +27,17 @@ def word_count(text: str):
     return F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, f"[{BLANKS}]+"))).otherwise(0).cast("long")
 
 
-def quality_weight(text: str):
-    """Between 0 and 1, lower the more runs of two or more symbols a text has for its length (NULL: 1)."""
-    runs = F.regexp_count(F.col(text), F.lit(r"[^\p{L}\p{N}\s]{2,}"))
-    return F.coalesce(1 / (1 + 20 * runs / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", weight: str | None = None, seed: int = 7) -> list:
+    """The columns that mixing adds to documents: size in words, and the sampling key (smaller joins earlier).
 
-
-def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 7) -> list:
-    """The columns that mixing adds to documents: size in words, and the sampling key (smaller joins earlier)."""
+    ``weight`` names a column with quality weights: a document of twice the weight
+    tends to join twice as early.  Weights count to three digits, so that a score computed
+    again gives the same key, and are at least ``LEAST_WEIGHT``; NULL and NaN weigh 1, as does every document without such a column.
+    """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 11)
-    return [word_count(text).alias("size"), (-F.log((draw + 0.5) / 2.0**53) / quality_weight(text)).alias("order")]
+    known = F.lit(1.0) if weight is None else F.coalesce(F.nanvl(F.col(weight).cast("double"), F.lit(1.0)), F.lit(1.0))
+    return [word_count(text).alias("size"),
+            (-F.log((draw + 0.5) / 2.0**53) / F.greatest(F.round(known, 3), F.lit(LEAST_WEIGHT))).alias("order")]
 
 
 def source_targets(sizes: DataFrame, weights: tuple = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -93,20 +96,31 @@ def mix_sources(measured: DataFrame, rows: DataFrame | None = None, **rules) ->
     plan = plan.alias("p").join(cut.alias("c"), F.expr("p.source <=> c.source"), "left").select("p.*", "_cut", "_key")
     extra = (F.col("_bucket") < F.col("_cut")) | ((F.col("_bucket") == F.col("_cut")) & (F.col("order") <= F.col("_key")))
     passes = F.col("_passes") + F.when(extra, 1).otherwise(0)
+    path = new_workspace_path(rows.sparkSession, "mix-plan")
+    plan.write.parquet(path)
+    plan = rows.sparkSession.read.parquet(path)
+    plan_bytes = plan.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 128)).first()[0] or 0
+    plan = F.broadcast(plan) if plan_bytes <= PLAN_BYTES else plan
     joined = rows.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source"))
     return joined.select(*[f"m.{c}" for c in rows.columns if c != "_bucket"], "source_size", "target",
                          (F.col("size") * passes).cast("long").alias("taken"), passes.cast("int").alias("passes"))
 
 
-def measured_table(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def measured_table(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                   weight: str | None = None) -> DataFrame:
     """``key``, ``source``, size and sampling key of every document, written once to the shared folder."""
     path = new_workspace_path(docs.sparkSession, "measured")
-    docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), *measure(docs, key, text)).write.parquet(path)
+    docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), *measure(docs, key, text, weight)).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **rules) -> DataFrame:
-    """The mix itself: every document as often as the mix takes it, with the columns of ``docs``."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), *measure(docs, key, text))
-    mixed = mix_sources(measured_table(docs, key, source, text), rows, **rules).where("passes > 0")
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                    weight: str | None = None, **rules) -> DataFrame:
+    """The mix itself: every document as often as the mix takes it, with the columns of ``docs``.
+
+    Documents with a NULL source form a source of their own.  Those without words (NULL, empty or blank)
+    have size 0 and come and go with their neighbours in the sampling order.  Rows that repeat key and text are taken together.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), *measure(docs, key, text, weight))
+    mixed = mix_sources(measured_table(docs, key, source, text, weight), rows, **rules).where("passes > 0")
     return mixed.select("row", F.explode(F.sequence(F.lit(1), "passes"))).select("row.*")

@@ -54,8 +54,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes."""
-    mixed = mixing.mix_sources(mixing.measured_table(source_table(spark, folder, "documents")))
+    """How many words of each document a mix by source weights takes; better documents, by the quality classifier, join earlier."""
+    docs = source_table(spark, folder, "documents").select("doc_id", "source", "text")
+    scored = quality.score(docs, quality.train(docs, source_table(spark, folder, "labels")), name="quality")
+    mixed = mixing.mix_sources(mixing.measured_table(scored, weight="quality"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from stratiform.llm import bpe, embeddings, fm_index, language, mixing, ngrams, quality, repeats, search, suffixes, warc
@@ -96,13 +97,33 @@ def test_near_vectors_and_top_k_match_brute_force(spark, vectors):
         assert [got[q, r] for r in range(1, 6)] == [(i, -s) for s, i in best]
 
 
-def test_index_stops_early_and_stays_exact():
-    draw = np.random.default_rng(3)
-    x = np.floor(draw.normal(size=(5000, 32)) * 60).astype(np.int64)
-    index = search.ImpactIndex(np.arange(5000), x)
-    for q in range(20):
+@pytest.mark.parametrize("table", [None, "sf0.1"])
+def test_index_stops_early_and_stays_exact(data_dir, table):
+    if table:
+        stored = pq.read_table(os.path.join(data_dir, table, "embeddings.parquet"))["embedding"].to_pylist()
+        x = np.array([v for v in stored if v and None not in v and np.isfinite(v).all()])
+    else:
+        x = np.random.default_rng(3).normal(size=(5000, 32)) / 4
+    x = np.floor(256 * x).astype(np.int64)
+    index, rescored, read = search.ImpactIndex(np.arange(len(x)), x), [], []
+    for q in range(0, len(x), 50):
         ids, scores = index.search(x[q], q, 5)
-        assert [(-s, i) for i, s in zip(ids, scores)] == sorted((-s, i) for i, s in enumerate(x @ x[q]) if i != q)[:5]
+        best = np.lexsort((np.arange(len(x)), -(x @ x[q])))[:6]
+        assert list(ids) == [i for i in best if i != q][:5] and list(scores) == list(x[ids] @ x[q])
+        member, segments = index.candidates(x[q], 5)
+        rescored.append(len(member) / len(x))
+        read.append(segments / index.mean.size)
+    assert max(rescored) < 0.1 and np.mean(read) < 0.9
+
+
+def test_better_documents_join_a_mix_earlier(spark):
+    docs = spark.range(4000).selectExpr("id doc_id", "'s' source", "'a b c' text", "if(id % 2 = 0, 0.9D, 0.1D) worth")
+    taken = mixing.mix_sources(mixing.measured_table(docs, weight="worth"), share=0.4).where("taken > 0")
+    good, bad = taken.where("doc_id % 2 = 0").count(), taken.where("doc_id % 2 = 1").count()
+    assert good + bad == 1600 and good > 4 * bad
+    odd = docs.selectExpr("doc_id", "source", "text", "case doc_id % 3 when 0 then null when 1 then double('NaN') else 0D end worth")
+    assert mixing.mixed_documents(odd, weight="worth").columns == odd.columns
+    assert mixing.mixed_documents(odd.limit(0), weight="worth").count() == 0
 
 
 def test_tokens_equal_those_of_the_library(spark, rows):
