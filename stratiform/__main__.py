@@ -18,7 +18,8 @@ import argparse
 import inspect
 
 from stratiform import schemas
-from stratiform.plans import audits, customers, files, hr, hr_history, hr_maintenance, hr_reports, month_sales, publishing, retention, store_budget, sync
+from stratiform.plans import (audits, customers, files, fleet, hr, hr_history, hr_maintenance, hr_reports, month_sales, pay_gap, publishing,
+                              retention, sales_revisions, store_budget, sync)
 from stratiform.session import new_workspace_path
 from stratiform.sinks.workspace import Workspace
 from stratiform.streaming import file_streams
@@ -83,6 +84,7 @@ JOBS = {
     "dated_silver": hr_history.dated_silver,
     "department_payroll_by_month": hr_history.department_payroll_by_month,
     "employee_change_history": hr_history.employee_change_history,
+    "pay_gap_report": pay_gap.pay_gap_report,
     "merge_upsert": customers.merge_batch,
     "merge_all": customers.merge_batch_all,
     "upsert_batches": customers.upsert_batches,
@@ -111,6 +113,8 @@ JOBS = {
     "row_count": audits.row_counts,
     "approx_duplicate_audit": audits.approx_duplicate_audit,
     "duplicate_tailnums": audits.duplicate_tailnums,
+    "fleet_master": fleet.fleet_master,
+    "sales_revision_triangle": sales_revisions.sales_revision_triangle,
 }
 
 

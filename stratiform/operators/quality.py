@@ -4,7 +4,8 @@ Parquet tables enforce no keys, references or CHECK rules, so each rule is
 evaluated as a DataFrame that counts (or lists) its violations.  Column-level
 rules on one table (NOT NULL, widths, allowed values) are evaluated together
 in a single aggregate pass; key rules use partially aggregated group counts;
-references use anti-joins with the parent keys.
+references meet the parent keys in one
+shuffle for all of them.
 """
 
 from __future__ import annotations
@@ -86,21 +87,28 @@ def check_unique(tables: dict[str, DataFrame], keys: list[tuple[str, list[str]]]
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent value."""
-    keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_pk"), "left_anti")
-
-
 def check_foreign_key(tables: dict[str, DataFrame], references: list[tuple[str, str, str, str]]) -> DataFrame:
-    """Orphan rows and distinct orphan values per reference, zero counts included."""
-    parts = []
-    for child, col, parent, pcol in references:
-        o = orphans(tables[child], col, tables[parent], pcol)
-        parts.append(o.agg(F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct(col).alias("orphan_keys")).select(
-            F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), F.lit(parent).alias("parent_table"),
-            "orphan_rows", "orphan_keys"))
-    return reduce(DataFrame.unionByName, parts)
+    """Orphan rows and distinct orphan values per reference, zero counts included; a NULL refers to nothing.
+
+    All references are checked together: every table is read once, and the
+    child and parent keys meet in one shuffle, as counts per key.  A key held by very many rows is one count per task.
+    """
+    tagged = []
+    for name in dict.fromkeys(t for child, _, parent, _ in references for t in (child, parent)):
+        held = {(p, c): None for _, _, p, c in references if p == name}
+        keys = [(F.lit(None).cast("int"), f"{p}.{c}", c) for p, c in held]
+        keys += [(F.lit(i), f"{p}.{pc}", c) for i, (child, c, p, pc) in enumerate(references) if child == name]
+        entries = [F.struct(ref.alias("reference"), F.lit(target).alias("target"), F.col(c).cast("string").alias("key")) for ref, target, c in keys]
+        tagged.append(tables[name].select(F.inline(F.array(*entries))))
+    counts = [F.count_if(F.col("reference") == i).alias(f"_{i}") for i in range(len(references))]
+    met = (reduce(DataFrame.unionByName, tagged).where(F.col("key").isNotNull()).groupBy("target", "key")
+           .agg(F.max(F.col("reference").isNull()).alias("_known"), *counts).where(~F.col("_known")))
+    totals = met.agg(*[x for i in range(len(references)) for x in (F.coalesce(F.sum(f"_{i}"), F.lit(0)).alias(f"rows_{i}"),
+                                                                    F.count_if(F.col(f"_{i}") > 0).alias(f"keys_{i}"))])
+    found = [F.struct(F.lit(child).alias("child_table"), F.lit(c).alias("child_column"), F.lit(parent).alias("parent_table"),
+                      F.col(f"rows_{i}").alias("orphan_rows"), F.col(f"keys_{i}").alias("orphan_keys"))
+             for i, (child, c, parent, _) in enumerate(references)]
+    return totals.select(F.inline(F.array(*found)))
 
 
 def constraint_report(tables: dict[str, DataFrame], required: dict[str, list[str]], keys: list,

@@ -3,14 +3,13 @@ settings decoding, state updates and CSV slices loaded into a database table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratiform import schemas
 from stratiform.functions.json import json_fields
 from stratiform.functions.types import conform_types, widen_shorts
 from stratiform.operators.merge import update_where
-from stratiform.operators.windows import dense_key
 from stratiform.session import new_workspace_path
 from stratiform.sinks.destinations import WorkspaceDestination
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
@@ -163,18 +162,23 @@ def csv_to_workspace(spark: SparkSession, csv_path: str, root: str | None = None
     return csv_slice_to_table(spark, csv_path, WorkspaceDestination(ws))[0]
 
 
-def read_csv_numbered(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headerless CSV under ``schema`` ("NA" is NULL) and number rows in file order from 0.
+def csv_rows(spark: SparkSession, path: str, schema, offset: int, n: int) -> DataFrame:
+    """Rows ``offset .. offset+n-1`` of headerless CSV in file order ("NA" is NULL), with their position ``_pos`` from 0.
 
-    File order is (file, split start, position inside the split), so the
-    file is still read by many tasks in parallel.
+    File order is (file, place in the file).  Every task reads a piece of a
+    file.  A first read counts the rows of each piece; a second keeps the rows of the
+    pieces that hold the slice, numbered from where their piece begins.  No rows are sorted or moved.
     """
-    raw = (csv_scan(spark, path, schema)
-           .select("*", F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_block"))
-           .withColumn("_row", F.monotonically_increasing_id()))
-    numbered = dense_key(raw, ["_file", "_block", "_row"], 0, "_pos")
-    return numbered.drop("_file", "_block", "_row")
+    rows = (csv_scan(spark, path, schema)
+            .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
+            .withColumn("_row", F.monotonically_increasing_id()))
+    pieces = rows.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    held = pieces.withColumn("_start", start).where((F.col("_start") < offset + n) & (F.col("_start") + F.col("_rows") > offset))
+    # One row per piece of a file, and at most n of them.
+    found = rows.join(F.broadcast(held), ["_file", "_block"]).withColumn("_pos", F.col("_start") + F.col("_row") - F.col("_first"))
+    return found.where((F.col("_pos") >= offset) & (F.col("_pos") < offset + n)).select("_pos", *schema.names)
 
 
 def csv_slice_to_table(spark: SparkSession, csv_path: str, destination, table: str = "planes",
@@ -183,8 +187,7 @@ def csv_slice_to_table(spark: SparkSession, csv_path: str, destination, table: s
 
     Returns the appended rows and how many were written.
     """
-    numbered = read_csv_numbered(spark, csv_path, schemas.PLANES_CSV)
-    part = numbered.where((F.col("_pos") >= F.lit(offset)) & (F.col("_pos") < F.lit(offset + n)))
+    part = csv_rows(spark, csv_path, schemas.PLANES_CSV, offset, n)
     rows = part.select(F.col("_pos").cast("bigint").alias("pri_key"), *schemas.PLANES_CSV.names)
     written = destination.append(table, rows)
     return written, written.count()

@@ -85,6 +85,7 @@ FINGERPRINTS = struct(("emp_no", L), ("rows", L), ("print", T.DecimalType(30, 0)
 GOLD_SUMS = struct(("dept_name", S), ("total", L), ("rows", L))
 DATED_SILVER = struct(("first_name", S), ("last_name", S), ("emp_no", L), ("dept_name", S), ("title", S), ("salary", I),
                       ("valid_from", D), ("valid_to", D))
+PAY_GAP = struct(("dept_name", S), ("title", S), ("women", L), ("men", L), ("median_women", DB), ("median_men", DB), ("gap", DB))
 PAYROLL_BY_MONTH = struct(("dept_name", S), ("month", D), ("persons", L), ("paid_persons", L), ("payroll", L))
 EMPLOYEE_LOADS = struct(*[(f.name, f.dataType) for f in EMPLOYEES.fields], ("load_date", D))
 EMPLOYEE_HISTORY = struct(("emp_no", L), ("first_name", S), ("last_name", S), ("hire_date", D), ("valid_from", D),
@@ -92,6 +93,7 @@ EMPLOYEE_HISTORY = struct(("emp_no", L), ("first_name", S), ("last_name", S), ("
 
 PLANES = struct(("pri_key", L), ("tailnum", S), ("year", SH), ("type", S), ("manufacturer", S), ("model", S),
                 ("engines", SH), ("seats", SH), ("speed", S), ("engine", S))
+FLEET_KEYS = struct(("pri_key", L), ("master_key", L))
 PLANES_CSV = struct(*[(f.name, f.dataType) for f in PLANES.fields if f.name != "pri_key"])
 PLANES_WAREHOUSE = struct(*[(f.name, L if isinstance(f.dataType, T.ShortType) else f.dataType)
                             for f in PLANES.fields])

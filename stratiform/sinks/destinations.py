@@ -19,9 +19,9 @@ def insert_select(df: DataFrame, table: str) -> None:
     df.write.insertInto(table)
 
 
-def warehouse_append(df: DataFrame, fmt: str, options: dict) -> None:
-    """Append to a warehouse table through the connector ``fmt`` (for example a staging-bucket load)."""
-    df.write.format(fmt).options(**options).mode("append").save()
+def warehouse_write(df: DataFrame, fmt: str, options: dict, mode: str = "append") -> None:
+    """Write to a warehouse table through the connector ``fmt`` (for example a staging-bucket load)."""
+    df.write.format(fmt).options(**options).mode(mode).save()
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None, batchsize: int = 10000) -> None:
