@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from stratiform import schemas
-from stratiform.plans import (audits, customers, files, fleet, hr, hr_history, hr_maintenance, hr_reports, month_sales, pay_gap, publishing,
-                              retention, sales_revisions, store_budget, sync)
+from stratiform.plans import (audits, customers, files, fleet, hr, hr_history, hr_maintenance, hr_reports, masking, month_sales, pay_gap,
+                              publishing, retention, sales_revisions, store_budget, sync, turnover)
 from stratiform.session import new_workspace_path
 from stratiform.sinks.workspace import Workspace
 from stratiform.streaming import file_streams
@@ -45,6 +46,11 @@ def store_month_sales(spark, landing, root=None):
     return month_sales.take_landed_sales(spark, landing, ws, f"{landing}/processed")
 
 
+def masked_copy(spark, source_dir, root=None):
+    """Copy the HR tables with masked persons; the secret comes from the environment variable MASKING_SECRET."""
+    return masking.masked_copy(spark, source_dir, os.environ["MASKING_SECRET"], root)
+
+
 # Jobs that run from a folder of source tables, by name.
 JOBS = {
     "medallion_run": hr.medallion_run,
@@ -85,6 +91,8 @@ JOBS = {
     "department_payroll_by_month": hr_history.department_payroll_by_month,
     "employee_change_history": hr_history.employee_change_history,
     "pay_gap_report": pay_gap.pay_gap_report,
+    "department_turnover": turnover.department_turnover,
+    "masked_copy": masked_copy,
     "merge_upsert": customers.merge_batch,
     "merge_all": customers.merge_batch_all,
     "upsert_batches": customers.upsert_batches,

@@ -86,6 +86,8 @@ GOLD_SUMS = struct(("dept_name", S), ("total", L), ("rows", L))
 DATED_SILVER = struct(("first_name", S), ("last_name", S), ("emp_no", L), ("dept_name", S), ("title", S), ("salary", I),
                       ("valid_from", D), ("valid_to", D))
 PAY_GAP = struct(("dept_name", S), ("title", S), ("women", L), ("men", L), ("median_women", DB), ("median_men", DB), ("gap", DB))
+TURNOVER = struct(("dept_name", S), ("year", I), ("joiners", L), ("transfers_in", L), ("leavers", L), ("transfers_out", L),
+                  ("persons_at_end", L))
 PAYROLL_BY_MONTH = struct(("dept_name", S), ("month", D), ("persons", L), ("paid_persons", L), ("payroll", L))
 EMPLOYEE_LOADS = struct(*[(f.name, f.dataType) for f in EMPLOYEES.fields], ("load_date", D))
 EMPLOYEE_HISTORY = struct(("emp_no", L), ("first_name", S), ("last_name", S), ("hire_date", D), ("valid_from", D),
