@@ -1,4 +1,4 @@
-"""Projections, predicates and SQL over a named DataFrame."""
+"""Predicates and SQL over a named DataFrame."""
 
 from __future__ import annotations
 
@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols) -> DataFrame:
-    """Select columns; a dict maps output names to source columns."""
-    if isinstance(cols, dict):
-        return df.select([F.col(src).alias(out) for out, src in cols.items()])
-    return df.select(*cols)
-
-
-def filter_equal(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_above(df: DataFrame, col: str, bound) -> DataFrame:
-    """Strictly above ``bound``; NULLs drop out.  ``bound=None`` keeps every row."""
-    return df if bound is None else df.where(F.col(col) > F.lit(bound))
-
-
 def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     """Half-open range ``lo <= col < hi``."""
     return df.where((F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi)))

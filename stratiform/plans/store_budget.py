@@ -3,8 +3,6 @@ surrogate keys and fixed-size chunking."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +12,7 @@ from stratiform.operators.windows import dense_key as number_rows
 from stratiform.operators.windows import ordered_context
 from stratiform.operators.windows import lowest_per_group as lowest_rows
 from stratiform.session import new_workspace_path
-from stratiform.sinks import fs
+from stratiform.sinks.chunks import write_chunks
 from stratiform.sources.tables import source_table
 
 LINE = schemas.STORE_BUDGET_LINE
@@ -129,15 +127,7 @@ def split_chunks(df: DataFrame, order_by: list, path: str, rows_per_chunk: int =
     chunk_no = F.floor(F.col("_pos") / F.lit(rows_per_chunk))
     kept = numbered if max_chunks is None else numbered.where(chunk_no < F.lit(max_chunks))
     staged = kept.select(*df.columns, (chunk_no * F.lit(rows_per_chunk)).cast(T.LongType()).alias("chunk"))
-    (staged.repartition("chunk").write.option("compression", "snappy")
-     .partitionBy("chunk").parquet(path))
-
-    def name_by_offset(file: str) -> None:
-        folder = file.rsplit("/", 1)[0]
-        if "/chunk=" in file:
-            fs.rename(df.sparkSession, file, f"{folder}/{folder.rsplit('=', 1)[1]}.snappy.parquet")
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(name_by_offset, fs.list_files(df.sparkSession, path)))
+    write_chunks(staged, "chunk", path)
     schema = T.StructType(df.schema.fields + [T.StructField("chunk", T.LongType())])
     return df.sparkSession.read.schema(schema).parquet(path)
 

@@ -9,16 +9,6 @@ from pyspark.sql import DataFrame
 from stratiform.sinks.workspace import LOADS, Workspace
 
 
-def table_append(df: DataFrame, table: str) -> None:
-    """Append to a catalog table, matching columns by name; nothing is de-duplicated."""
-    df.write.mode("append").saveAsTable(table)
-
-
-def insert_select(df: DataFrame, table: str) -> None:
-    """Append to a catalog table, matching columns by position (INSERT INTO ... SELECT)."""
-    df.write.insertInto(table)
-
-
 def warehouse_write(df: DataFrame, fmt: str, options: dict, mode: str = "append") -> None:
     """Write to a warehouse table through the connector ``fmt`` (for example a staging-bucket load)."""
     df.write.format(fmt).options(**options).mode(mode).save()

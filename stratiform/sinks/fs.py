@@ -46,18 +46,6 @@ def file_ids(spark: SparkSession, path: str) -> dict[str, str]:
             if not s.isDirectory() and s.getPath().getName()[0] not in "._"}
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of every file below ``path`` (one recursive listing)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        out.append(it.next().getPath().toString())
-    return out
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``; raises when the store refuses."""
     fs, s = _fs_and_path(spark, src)
@@ -78,6 +66,17 @@ def archive(spark: SparkSession, path: str, zone: str) -> str:
     return target
 
 
+def task_store(path: str):
+    """(store, path in it) of a folder, for use inside a task, where there is no Hadoop FileSystem."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri(path if "://" in path else "file://" + path.removeprefix("file:"))
+
+
+def is_file(store, path: str) -> bool:
+    return store.get_file_info(path).is_file
+
+
 def archive_all(spark: SparkSession, folder: str, names: list[str], zone: str) -> None:
     """Move files of ``folder`` into ``zone`` from tasks, each under its name or the next free ``name.N``.
 
@@ -97,17 +96,14 @@ def archive_all(spark: SparkSession, folder: str, names: list[str], zone: str) -
         moves.append((name, target))
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as stores
-
-        where = lambda path: path if "://" in path else "file://" + path.removeprefix("file:")
-        (store, source), (_, target) = stores.FileSystem.from_uri(where(folder)), stores.FileSystem.from_uri(where(zone))
+        (store, source), (_, target) = task_store(folder), task_store(zone)
         for batch in batches:
             for old, new in zip(*(c.to_pylist() for c in batch.columns)):
-                before, after = store.get_file_info([f"{source}/{old}", f"{target}/{new}"])
-                if before.type == stores.FileType.File:
-                    store.move(before.path, after.path)
-                elif after.type != stores.FileType.File:
-                    raise FileNotFoundError(before.path)
+                before, after = f"{source}/{old}", f"{target}/{new}"
+                if is_file(store, before):
+                    store.move(before, after)
+                elif not is_file(store, after):
+                    raise FileNotFoundError(before)
             yield batch.slice(0, 0)
 
     tasks = min(len(moves), 4 * spark.sparkContext.defaultParallelism)

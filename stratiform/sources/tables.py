@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read Parquet with its own schema, or with ``schema`` when one is given."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
