@@ -79,7 +79,7 @@ def create_layers(ws: Workspace) -> None:
         if not ws.has(rejects(t)):
             staged.append(ws.create(rejects(t), rejects_schema(t), LOADS, commit=False))
     for name, schema, layout in ((bronze("departments"), schemas.DEPARTMENTS, LOADS), (LOAD_STATE, schemas.LOAD_STATE, SNAPSHOT),
-                                 (SILVER, schemas.SILVER, SNAPSHOT),
+                                 (SILVER, schemas.SILVER, LOADS),
                                  (SILVER_ASIDE, schemas.SILVER, SNAPSHOT), (GOLD, schemas.GOLD, SNAPSHOT)):
         if not ws.has(name):
             staged.append(ws.create(name, schema, layout, commit=False))
@@ -198,20 +198,50 @@ def silver_refresh(spark: SparkSession, ws: Workspace) -> DataFrame:
     return ws.read(SILVER)
 
 
+def refresh_changed_persons(spark: SparkSession, ws: Workspace) -> None:
+    """Merge into silver only the persons that got bronze rows since silver was built.
+
+    The other persons' rows would merge into themselves.  Only silver folders that hold a changed person are written
+    anew, so new persons cost what they bring.  If departments changed, if bronze lost rows, or without an earlier
+    refresh, silver is refreshed whole.
+    """
+    silver = ws.table(SILVER)
+    built = json.loads(silver.progress) if silver.progress and silver.data and silver.layout == LOADS else None
+    fresh = [ws.added_since(bronze(t), built[t]) for t in JOINED_TABLES if t != "departments"] if built else [None]
+    if any(rows is None for rows in fresh) or not _same_departments(ws, built):
+        silver_refresh(spark, ws)
+        return
+    changed = reduce(DataFrame.union, [rows.select(KEY) for rows in fresh]).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    some = {t: df if t == "departments" else df.join(changed, KEY, "left_semi") for t, df in bronze_frames(ws).items()}
+    joined = denormalize(some["employees"], some["dept_emp"], some["departments"], some["salaries"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        source, aside = silver_source(some, joined)
+        with ambiguity_as_error():
+            merged = ws.stage_replace(SILVER, changed, KEY, lambda rows: merge_into(rows, source))
+        set_aside = ws.read(SILVER_ASIDE).join(changed, KEY, "left_anti").unionByName(aside.select(*schemas.SILVER.names))
+        now = {t: ws.table(bronze(t)).version for t in JOINED_TABLES}
+        ws.commit([merged, ws.stage_snapshot(SILVER_ASIDE, set_aside.select(*schemas.SILVER.names))], progress={SILVER: json.dumps(now)})
+    finally:
+        joined.unpersist()
+        changed.unpersist()
+
+
+def _same_departments(ws: Workspace, built: dict[str, int]) -> bool:
+    """Departments are copied whole on every load, so their rows are compared."""
+    now, then = ws.read(bronze("departments")), ws.read(bronze("departments"), built["departments"])
+    return now.exceptAll(then).isEmpty() and then.exceptAll(now).isEmpty()
+
+
 def silver_is_current(ws: Workspace) -> bool:
     """True when silver was built from the rows that bronze holds now.
 
-    Keyed tables only ever gain files.  Departments are copied whole on every
-    load, so their rows are compared.
+    Keyed tables only ever gain files.
     """
     note = ws.table(SILVER).progress
     if not note:
         return False
     built = json.loads(note)
-    if not all(ws.same_data(bronze(t), built[t]) for t in JOINED_TABLES if t != "departments"):
-        return False
-    now, then = ws.read(bronze("departments")), ws.read(bronze("departments"), built["departments"])
-    return now.exceptAll(then).isEmpty() and then.exceptAll(now).isEmpty()
+    return all(ws.same_data(bronze(t), built[t]) for t in JOINED_TABLES if t != "departments") and _same_departments(ws, built)
 
 
 def gold_source(silver: DataFrame) -> DataFrame:
@@ -237,12 +267,12 @@ def medallion_run(spark: SparkSession, source_dir: str, root: str | None = None)
     """Run bronze, silver and gold in order over the HR tables in ``source_dir``; return gold.
 
     A run that follows a stopped one, or that finds no new rows, merges silver
-    only if bronze changed since silver was built.
+    only if bronze changed since silver was built, and then only the persons that changed.
     """
     ws = Workspace(spark, root or new_workspace_path(spark, "medallion"))
     bronze_load(spark, source_tables(spark, source_dir, HR_SOURCE_TABLES), ws)
     if not silver_is_current(ws):
-        silver_refresh(spark, ws)
+        refresh_changed_persons(spark, ws)
     return gold_refresh(spark, ws)
 
 

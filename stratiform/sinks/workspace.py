@@ -4,9 +4,9 @@ Plain Parquet has no MERGE, UPDATE or time travel, so a workspace keeps, for
 every table it holds, numbered versions that stay readable:
 
 * a **snapshot** table writes each version as its own folder
-  (silver, gold, state tables, full copies);
+  (gold, state tables, full copies);
 * a **loads** table appends one folder per run; version ``v`` is the union
-  of the loads committed up to ``v`` since the last truncation (bronze,
+  of the loads committed up to ``v`` since the last truncation (bronze, silver,
   warehouse tables).
 
 Every staged folder is new (``v=N/<attempt>`` or ``load_id=N/<attempt>``) and
@@ -181,6 +181,11 @@ class Workspace:
         """True when no load or rewrite changed the table's files since ``version``."""
         return self._history(name, version).data == self.table(name).data
 
+    def added_since(self, name: str, version: int) -> DataFrame | None:
+        """The rows that loads have added since ``version``, or None if earlier rows were also replaced."""
+        then, now = self._history(name, version).data, self.table(name)
+        return self._read(now.schema, [d for d in now.data if d not in then]) if set(then) <= set(now.data) else None
+
     def versions(self, name: str) -> range:
         return range(0, self.table(name).version + 1)
 
@@ -205,6 +210,23 @@ class Workspace:
         paths = self.folders(entries).values()
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def stage_replace(self, name: str, keys: DataFrame, key: str, change) -> Staged:
+        """Next version of a loads table in which ``change(rows)`` stands for the rows whose ``key`` is in ``keys``.
+
+        Only folders that hold such rows are written anew, together with the new rows; all others stay as they are.
+        """
+        cur = self.table(name)
+        places, hit = self.folders(cur.data), set()
+        if places:
+            inside = F.regexp_extract(F.col("_metadata.file_path"), f"/tables/({name}/.*)/[^/]*$", 1)
+            found = self.read(name).select(key, inside.alias("folder")).join(keys.select(key), key, "left_semi")
+            hit = {self._data_path(r[0]) for r in found.select("folder").distinct().collect()}
+        touched = [e for e, path in places.items() if path in hit]
+        rows = self._read(cur.schema, touched)
+        new = rows.join(keys.select(key), key, "left_anti").unionByName(change(rows.join(keys.select(key), key, "left_semi")))
+        staged = self.stage_append(name, new)
+        return replace(staged, state=replace(staged.state, data=tuple(d for d in staged.state.data if d not in touched)))
+
     def rewrite_without(self, name: str, gone: DataFrame, key: str) -> dict[str, str | None]:
         """Write every folder of any version of a table anew that holds rows whose ``key`` is in ``gone``, without these rows.
 

@@ -15,8 +15,8 @@ from stratiform.plans import hr, month_sales, publishing, retention, silver_chan
 from stratiform.sinks import fs
 from stratiform.sinks.workspace import Workspace
 from stratiform.sources.tables import source_tables
-from tests.conftest import bag, d, duck_rows
-from tests.hand_tables import hr_tables
+from tests.conftest import bag, d, duck_rows, write_tables
+from tests.hand_tables import OPEN, hr_tables
 
 
 def test_purged_persons_leave_every_version(spark, sf, tmp_path):
@@ -136,3 +136,23 @@ def test_silver_and_gold_follow_a_changing_source(spark, tmp_path, monkeypatch):
     silver = check(tables | {"departments": tables["departments"].where("dept_no <> 'd001'")}, silver)
     check({t: df.limit(0) for t, df in tables.items()}, silver)
     assert ws.read(hr.GOLD).isEmpty()
+
+
+def test_later_runs_merge_only_changed_persons_into_silver(spark, tmp_path):
+    ws, tables = Workspace(spark, str(tmp_path / "ws")), hr_tables()
+    source = write_tables(spark, tmp_path / "first", tables)
+    hr.medallion_run(spark, source, ws.root)
+    first = Workspace(spark, ws.root).table(hr.SILVER).data
+    new = {"employees": (9, d(1970), "First9", "Last9", "F", d(2001)), "dept_emp": (9, "d001", d(2001), OPEN), "salaries": (9, 50, d(2001), OPEN)}
+    grown = {t: (rows + [new[t]] if t in new else rows, schema) for t, (rows, schema) in tables.items()}
+    source = write_tables(spark, tmp_path / "second", grown)
+    hr.medallion_run(spark, source, ws.root)
+    again = Workspace(spark, ws.root)
+    whole = bag(hr.silver_first_run(spark, source).collect())
+    assert bag(again.read(hr.SILVER).collect()) == whole and set(first) < set(again.table(hr.SILVER).data)
+
+    late = spark.createDataFrame([(2, 450, d(2002), OPEN)], schemas.SALARIES)  # a known person's row, as a backfill brings it
+    again.commit([again.stage_append(hr.bronze("salaries"), late)])
+    hr.refresh_changed_persons(spark, again)
+    assert bag(again.read(hr.SILVER).collect()) == bag(whole + [("First2", "Last2", 2, "Ops", d(2002), 450)])
+    assert not set(first) & set(again.table(hr.SILVER).data) and hr.silver_is_current(again)
