@@ -39,8 +39,10 @@ def compact_by_month(ws: Workspace, name: str, rows_per_file: int = 50_000) -> D
     Within a month, files hold consecutive ranges of ``StoreId`` and ``BusinessDate``; rows without a date make a month of their own.
     Months that an earlier run laid out this way and that got no rows since are left alone.  One
     commit swaps the files: readers see all old ones or all new ones, and a stop before it changes nothing.
-    Returns ``month``, ``rows``, ``files_before`` and ``files_after``.
+    Returns ``month``, ``rows``, ``files_before`` and ``files_after``; nothing for an empty table.
     """
+    if not ws.folders(ws.table(name).data):
+        return ws.spark.createDataFrame([], "month date, rows long, files_before long, files_after long")
     before = month_files(ws.read(name)).collect()  # one row per month
     label = lambda entry: entry.partition(f"/{FILE}=")[2].partition("_")[0]
     state = ws.table(name)

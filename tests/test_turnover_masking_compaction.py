@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratiform import schemas
-from stratiform.plans import compaction, hr, masking, turnover
+from stratiform.plans import compaction, hr, masking, store_budget, turnover
 from stratiform.sinks.workspace import LOADS, Workspace
 from tests.conftest import bag, d, duck_rows, plan_text, write_tables
 from tests.hand_tables import OPEN, hr_tables
@@ -83,3 +83,13 @@ def test_compaction_keeps_rows_and_touches_only_months_with_new_ones(spark, sf,
     compaction.compact_by_month(ws, "sales", 40)
     gone = old - set(ws.table("sales").data)
     assert gone and all(f"={month:%Y-%m}_" in e for e in gone) and ws.read("sales").count() == len(before) + 1
+
+
+def test_empty_tables(spark, tmp_path):
+    source = write_tables(spark, tmp_path / "in", {t: ([], schema) for t, (_, schema) in hr_tables().items()})
+    assert turnover.department_turnover(spark, source).isEmpty()
+    assert masking.masked_copy(spark, source, "made up for the test").isEmpty()
+    ws, sales = Workspace(spark, str(tmp_path / "ws")), spark.createDataFrame([], schemas.STORE_BUDGET)
+    ws.ensure("sales", schemas.STORE_BUDGET, LOADS)
+    assert compaction.compact_by_month(ws, "sales").isEmpty() and not ws.table("sales").version
+    assert store_budget.split_chunks(sales, store_budget.TOTAL_ORDER, str(tmp_path / "chunks")).isEmpty()
