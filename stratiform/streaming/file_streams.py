@@ -63,7 +63,10 @@ def exactly_once(ws: Workspace, progress_table: str, checkpoint: str,
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
-    """Process everything available now, in as many batches as the source allows, then stop."""
+    """Process everything available now, in as many batches as the source allows, then stop.
+
+    The files of a batch are looked up by one task per core, not by one task per file.
+    """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -125,37 +128,55 @@ def month_bucket(col: str = "BusinessDate") -> F.Column:
 
 
 def upsert_buckets(ws: Workspace, target: str, fresh: DataFrame, reduce_rows) -> Staged:
-    """Combine ``fresh`` rows with the target's rows of the same months and rewrite only those months."""
-    fresh = fresh.withColumn("_bucket", month_bucket()).persist()
-    try:
-        touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
-        rows = fresh.drop("_bucket")
-        combined = reduce_rows(ws.read_buckets(target, touched).select(*rows.columns).unionByName(rows))
-        return ws.stage_buckets(target, combined.withColumn("_bucket", month_bucket()), "_bucket", touched)
-    finally:
-        fresh.unpersist()
+    """Combine ``fresh`` rows with the target's rows of the same months and rewrite only those months.
+
+    ``fresh`` is read twice, so it should be stored or persisted.
+    """
+    touched = [r[0] for r in fresh.select(month_bucket()).distinct().collect()]
+    combined = reduce_rows(ws.read_buckets(target, touched).select(*fresh.columns).unionByName(fresh))
+    return ws.stage_buckets(target, combined.withColumn("_bucket", month_bucket()), "_bucket", touched)
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    return latest_lines(rows, with_versions=False).select(*LATEST.names)
+
+
+def latest_now(ws: Workspace, target: str = "latest_store_budget") -> DataFrame:
+    """The latest version of each line as of the last committed batch, also while :func:`latest_stream` runs."""
+    return latest_rows(ws.read(target).unionByName(ws.read(f"{target}_changes")))
 
 
 def latest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint: str,
                   target: str = "latest_store_budget", max_files: int | None = 1) -> DataFrame:
     """Keep one row per budget line holding its latest version, upserting each batch.
 
-    The batch is first reduced to its own latest versions, then combined with
-    the table's rows of the same months by the same ``max`` rule, so a late
-    row never replaces a newer one and repeats change nothing; the outcome
-    does not depend on file order.  Only the months a batch touches are
-    rewritten (the table is stored in month buckets), so a batch costs what
-    it carries, not the size of the table.
+    The batch is reduced to its own latest versions and committed to the table
+    ``<target>_changes``.  Changes are combined with the target's rows of the
+    same months by the same ``max`` rule, so a late row never replaces a newer
+    one and repeats change nothing; the outcome does not depend on file order.
+    That happens when the changes have grown as large as the target, and at
+    the end of every run.  Each row is thus rewritten a few times, however many
+    batches come.  :func:`latest_now` gives the lines as of the last batch at any time.
     """
+    changes = f"{target}_changes"
     ws.ensure(target, LATEST, SNAPSHOT)
+    ws.ensure(changes, LATEST, LOADS)
+    rows = {t: ws.read(t).count() for t in (target, changes)}
     stream = read_landing(spark, landing, schemas.STORE_BUDGET_DATA, max_files, with_file_name=False)
 
-    def latest(rows):
-        return latest_lines(rows, with_versions=False).select(*LATEST.names)
+    def fold():
+        ws.commit([upsert_buckets(ws, target, ws.read(changes), latest_rows), ws.stage_truncate(changes)])
+        rows.update({target: ws.read(target).count(), changes: 0})
 
     def stage(batch, _):
-        return [upsert_buckets(ws, target, latest(batch), latest)]
+        if rows[changes] > rows[target]:
+            fold()
+        staged = ws.stage_append(changes, latest_rows(batch))
+        rows[changes] += staged.rows
+        return [staged]
     run_to_end(stream, exactly_once(ws, target, checkpoint, stage), checkpoint)
+    if rows[changes]:
+        fold()
     return ws.read(target)
 
 

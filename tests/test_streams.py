@@ -134,3 +134,18 @@ def test_bronze_append_stream_rejects_nulls_exactly_once(spark, tmp_path, monkey
     out = file_streams.bronze_append_stream(spark, str(landing), Workspace(spark, ws.root), ckpt, max_files=1)
     assert bag(out.collect()) == bag(r for r in rows if None not in r)
     assert Workspace(spark, ws.root).read("bronze_salaries_rejects").count() == 1
+
+
+def test_latest_stream_rewrites_its_table_less_often_than_batches_come(spark, tmp_path, monkeypatch):
+    files = {f"f{i}.parquet": [(i, d(2021, 1, 1), 1, 1.0, _ts(2)), (0, d(2021, 1, 1), 1, float(i), _ts(i + 1))] for i in range(1, 9)}
+    land(spark, tmp_path, tmp_path / "landing", files)
+    ws, ckpt = Workspace(spark, str(tmp_path / "ws")), str(tmp_path / "ckpt")
+    take = lambda: file_streams.latest_stream(spark, str(tmp_path / "landing"), ws, ckpt, max_files=1)
+    failing_once(monkeypatch, 9)
+    with pytest.raises(Exception):
+        take()
+    monkeypatch.undo()
+    seen = file_streams.latest_now(ws).count()
+    assert 2 < seen < 9 and ws.read("latest_store_budget").count() < seen
+    assert bag(take().collect()) == bag(store_budget.latest_lines(all_rows(spark, files), with_versions=False).collect())
+    assert ws.table("latest_store_budget").version < len(files)
