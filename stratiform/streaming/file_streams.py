@@ -11,7 +11,8 @@ is skipped, or, if it never committed, overwrites its own partial output.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,30 @@ def exactly_once(ws: Workspace, progress_table: str, checkpoint: str,
     return run
 
 
+@contextmanager
+def held_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give the session other settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep what a stream has seen in stores on disk that save only their changes, so a batch costs what it carries.
+
+    There are a few stores per core, as each costs every batch some time.
+    """
+    store, cores = "spark.sql.streaming.stateStore", spark.sparkContext.defaultParallelism
+    return {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.shuffle.partitions": str(min(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * cores))}
+
+
 def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, in as many batches as the source allows, then stop.
 
@@ -70,8 +95,11 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = N
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    spark = stream.sparkSession
+    with held_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}):
+        with held_settings(spark, state_settings(spark)):  # a stream keeps these from its start
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -149,3 +149,13 @@ def test_latest_stream_rewrites_its_table_less_often_than_batches_come(spark, tm
     assert 2 < seen < 9 and ws.read("latest_store_budget").count() < seen
     assert bag(take().collect()) == bag(store_budget.latest_lines(all_rows(spark, files), with_versions=False).collect())
     assert ws.table("latest_store_budget").version < len(files)
+
+
+def test_seen_facts_are_kept_on_disk_whatever_the_session_says(spark, tmp_path, landed):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with file_streams.held_settings(spark, {key: heap}):
+        file_streams.dedupe_stream(spark, str(landed), Workspace(spark, str(tmp_path / "ws")), str(tmp_path / "ckpt"))
+        assert spark.conf.get(key) == heap
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert list((tmp_path / "ckpt" / "state").rglob("*.changelog"))
