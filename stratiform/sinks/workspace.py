@@ -248,7 +248,7 @@ class Workspace:
         folder, path = self._new_folder(name, "rewritten")
         parts = self.spark.createDataFrame([(places[e], n) for n, e in enumerate(touched)], "folder string, part int")
         kept = (self.spark.read.schema(schema).parquet(*[self._data_path(places[e]) for e in touched]).withColumn("folder", inside)
-                .join(parts, "folder").drop("folder").join(gone.select(key), key, "left_anti"))
+                .join(F.broadcast(parts), "folder").drop("folder").join(gone.select(key), key, "left_anti"))
         kept.select(*schema.names, "part").write.partitionBy("part").parquet(path)
         left = {n for n, is_dir in fs.list_dir(self.spark, path) if is_dir}
         return {old: f"{folder}/part={n}" if f"part={n}" in left else None for n, e in enumerate(touched) for old in (e, places[e])}

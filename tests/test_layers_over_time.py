@@ -156,3 +156,15 @@ def test_later_runs_merge_only_changed_persons_into_silver(spark, tmp_path):
     hr.refresh_changed_persons(spark, again)
     assert bag(again.read(hr.SILVER).collect()) == bag(whole + [("First2", "Last2", 2, "Ops", d(2002), 450)])
     assert not set(first) & set(again.table(hr.SILVER).data) and hr.silver_is_current(again)
+
+
+def test_rows_of_one_folder_are_rewritten_by_several_tasks(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path / "ws"))
+    rows = spark.range(400).selectExpr("id AS emp_no")
+    ws.create("persons", rows.schema, "loads")
+    ws.commit([ws.stage_append("persons", rows.repartition(4))])
+    gone = spark.range(10).selectExpr("id AS emp_no").persist()
+    gone.count()
+    ws.commit(moved=ws.rewrite_without("persons", gone, "emp_no"))
+    gone.unpersist()
+    assert ws.read("persons").count() == 390 and len(ws.read("persons").inputFiles()) > 1
