@@ -56,31 +56,50 @@ def dated_silver(spark: SparkSession, source_dir: str, root: str | None = None)
 
 
 def _by_month(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """One row per ``month`` from ``first`` to ``last`` on whose first day a row of ``df`` holds."""
+    """Rows of ``df`` that hold on the first day of a month from ``first`` to ``last``, with these months as ``start`` up to, not including, ``end``."""
     start = F.greatest(F.trunc(F.date_sub(F.add_months("from_date", 1), 1), "month"), F.lit(first))
     end = F.least(F.trunc(F.date_sub("to_date", 1), "month"), F.lit(last))
-    held = df.where(F.col("from_date") < F.col("to_date")).withColumn("_start", start).withColumn("_end", end)
-    months = F.explode(F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH")))
-    return held.where("_start <= _end").withColumn("month", months).drop("_start", "_end")
+    held = df.where(F.col("from_date") < F.col("to_date")).withColumn("start", start).withColumn("end", end)
+    return held.where("start <= end").withColumn("end", F.add_months("end", 1))
 
 
 def payroll_by_month(tables: dict[str, DataFrame]) -> DataFrame:
     """Persons, paid persons and payroll per department on the first day of every month.
 
     The months run from the first to the last start of any pay row.  Of several pay
-    rows that hold, the latest counts, then the highest.  Both sides are reduced
-    to one row per person and month before they are joined.
+    rows that hold, the latest counts, then the highest.
+
+    A person's months are cut where one of their rows starts or ends, and only what changes at a cut
+    goes into the sums, so the work follows the number of rows, not of months.  Rows with the same months are
+    merged first, which bounds what a single person can bring by the calendar.
     """
     lo, hi = tables["salaries"].agg(F.min("from_date"), F.max("from_date")).first()
     lo, hi = (d.replace(day=1) if d else OPEN_END for d in (lo, hi))
     members = (tables["dept_emp"].join(tables["employees"], "emp_no", "left_semi")
                .join(tables["departments"], "dept_no").select("dept_name", "emp_no", "from_date", "to_date"))
-    members = _by_month(members, lo, hi).select("dept_name", "emp_no", "month").distinct()
-    pay = (_by_month(tables["salaries"].where("salary IS NOT NULL"), lo, hi).groupBy("emp_no", "month")
-           .agg(F.max(F.struct("from_date", "salary"))["salary"].alias("pay")))
-    return members.join(pay, ["emp_no", "month"], "left").groupBy("dept_name", "month").agg(
-        F.count(F.lit(1)).alias("persons"), F.count("pay").alias("paid_persons"),
-        F.coalesce(F.sum("pay"), F.lit(0)).cast("bigint").alias("payroll"))
+    members = (_by_month(members, lo, hi).select("dept_name", "emp_no", "start", "end").distinct()
+               .groupBy("emp_no", "dept_name").agg(F.collect_list(F.struct("start", "end")).alias("stints")))
+    pay = (_by_month(tables["salaries"].where("salary IS NOT NULL"), lo, hi).groupBy("emp_no", "start", "end")
+           .agg(F.max(F.struct("from_date", "salary")).alias("pay"))
+           .groupBy("emp_no").agg(F.collect_list(F.struct("start", "end", "pay")).alias("pays")))
+    both = members.join(pay, "emp_no", "left").withColumn("pays", F.expr("coalesce(pays, filter(array(pays[0]), p -> false))"))
+    cuts = both.withColumn("cuts", F.expr("array_sort(array_distinct(concat(stints.start, stints.end, pays.start, pays.end)))"))
+    # What a person adds to the department from each cut on; the last cut ends every row.
+    state = cuts.withColumn("states", F.expr("""transform(cuts, c -> if(exists(stints, s -> s.start <= c and c < s.end),
+        named_struct('month', c, 'persons', 1L, 'pay', cast(array_max(transform(filter(pays, p -> p.start <= c and c < p.end), p -> p.pay)).salary as bigint)),
+        named_struct('month', c, 'persons', 0L, 'pay', cast(null as bigint))))"""))
+    changes = state.select("dept_name", F.posexplode("states").alias("n", "now"), F.expr("if(n > 0, states[n - 1], null)").alias("past"))
+    paid = lambda side: F.when(F.col(f"{side}.pay").isNotNull(), 1).otherwise(0)
+    none = F.lit(0)
+    sums = changes.groupBy("dept_name", F.col("now.month").alias("month")).agg(
+        F.sum(F.col("now.persons") - F.coalesce("past.persons", none)).alias("persons"), F.sum(paid("now") - paid("past")).alias("paid_persons"),
+        F.sum(F.coalesce("now.pay", none) - F.coalesce("past.pay", none)).alias("payroll"))
+    # From here on there is at most one row per department and month.
+    order = Window.partitionBy("dept_name").orderBy("month")
+    totals = sums.select("dept_name", "month", *[F.sum(c).over(order).alias(c) for c in ("persons", "paid_persons", "payroll")],
+                         F.lead("month").over(order).alias("next"))
+    months = F.explode(F.sequence("month", F.add_months("next", -1), F.expr("INTERVAL 1 MONTH")))
+    return totals.where("persons > 0").select("dept_name", months.alias("month"), "persons", "paid_persons", "payroll")
 
 
 def department_payroll_by_month(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

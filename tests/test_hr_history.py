@@ -9,6 +9,7 @@ from stratiform.plans import hr, hr_history, sync
 from stratiform.sinks.workspace import Workspace
 from stratiform.sources.tables import source_table
 from tests.conftest import bag, duck_rows
+from tests.hand_tables import hr_tables
 
 CASES = [
     (hr_history.dated_silver, hr_history.DATED_SILVER_SQL, hr.HR_SOURCE_TABLES),
@@ -39,3 +40,10 @@ def test_second_sync_of_all_jobs_loads_nothing_and_keeps_marks(spark, sf, tmp_pa
     second = sync.sync_all_jobs(spark, sf, str(tmp_path / "ws")).collect()
     assert sum(r.rows_loaded for r in first) > 0 and not any(r.rows_loaded for r in second)
     assert {r.job_name: r.check_mark for r in first} == {r.job_name: r.check_mark for r in second}
+
+
+def test_monthly_payroll_makes_rows_per_month_only_after_its_sums(spark):
+    """A person's rows are joined as they are, not once for every month in which they hold."""
+    tables = {t: spark.createDataFrame(*v) for t, v in hr_tables().items()}
+    plan = hr_history.payroll_by_month(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(sequence") == 1 and plan.index("explode(sequence") < plan.index("Join")
