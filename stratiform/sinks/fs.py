@@ -7,9 +7,11 @@ they go through the same FileSystem Spark itself uses for reading and writing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratiform.functions.paths import archive_path_of
 
@@ -38,12 +40,27 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(p)]
 
 
+def input_names(df: DataFrame) -> set[str]:
+    """Names of the files that a DataFrame reads, handed over as one text, as there may be very many."""
+    join = df.sparkSession.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join
+    return {unquote(uri.rsplit("/", 1)[-1]) for uri in join("\n", df._jdf.inputFiles()).split("\n") if uri}
+
+
+def names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the visible files in a folder, which may hold very many."""
+    return input_names(spark.read.format("binaryFile").load(path)) if exists(spark, path) else set()
+
+
 def file_ids(spark: SparkSession, path: str) -> dict[str, str]:
-    """Name, size and modification time of the visible files in a folder, by name (one listing); see :func:`file_id`."""
-    fs, p = _fs_and_path(spark, path)
-    found = fs.listStatus(p) if fs.exists(p) else []
-    return {s.getPath().getName(): f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in found
-            if not s.isDirectory() and s.getPath().getName()[0] not in "._"}
+    """Name, size and modification time of the visible files in a folder, by name; see :func:`file_id`.
+
+    Tasks look the files up and read none of them.
+    """
+    if not exists(spark, path):
+        return {}
+    name = F.substring_index("path", "/", -1)
+    found = spark.read.format("binaryFile").load(path).select(name, F.concat_ws(" ", name, "length", F.unix_millis("modificationTime")))
+    return dict(map(tuple, found.collect()))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -77,17 +94,17 @@ def is_file(store, path: str) -> bool:
     return store.get_file_info(path).is_file
 
 
-def archive_all(spark: SparkSession, folder: str, names: list[str], zone: str) -> None:
+def archive_all(spark: SparkSession, folder: str, files: list[str], zone: str) -> None:
     """Move files of ``folder`` into ``zone`` from tasks, each under its name or the next free ``name.N``.
 
     A task that runs again finds moved files in place and goes on.  After a stop, the files that are left move
     with the next call.
     """
-    if not names:
+    if not files:
         return
     mkdirs(spark, zone)
-    taken, moves = {n for n, _ in list_dir(spark, zone)}, []
-    for name in names:
+    taken, moves = names(spark, zone), []
+    for name in files:
         target, copy = name, 1
         while target in taken:
             copy += 1

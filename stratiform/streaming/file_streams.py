@@ -106,7 +106,7 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = N
 
 def landed_files(spark: SparkSession, landing: str) -> list[str]:
     """Names of the files that a stream over ``landing`` reads (hidden ones are skipped)."""
-    return [n for n, is_dir in fs.list_dir(spark, landing) if not is_dir and n[0] not in "._"]
+    return sorted(fs.names(spark, landing))
 
 
 def ingest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint: str, target: str = "warehouse",

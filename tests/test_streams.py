@@ -159,3 +159,11 @@ def test_seen_facts_are_kept_on_disk_whatever_the_session_says(spark, tmp_path,
         assert spark.conf.get(key) == heap
     assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
     assert list((tmp_path / "ckpt" / "state").rglob("*.changelog"))
+
+
+def test_files_of_a_batch_are_looked_up_by_one_task_per_core(spark, tmp_path, landed):
+    key, found = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    stream = file_streams.read_landing(spark, str(landed), schemas.STORE_BUDGET_DATA)
+    before = spark.conf.get(key)
+    file_streams.run_to_end(stream, lambda batch, _: found.append(spark.conf.get(key)), str(tmp_path / "ckpt"))
+    assert found == [str(spark.sparkContext.defaultParallelism)] and spark.conf.get(key) == before
