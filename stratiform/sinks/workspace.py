@@ -297,6 +297,13 @@ class Workspace:
         data = cur.data + ((folder,) if rows else ())
         return Staged(replace(cur, version=v, max_key=max_key, data=data), rows, batch_max)
 
+    def stage_files(self, name: str, write) -> Staged:
+        """Next load of a loads table from files that ``write(path)`` puts into its new folder itself."""
+        cur = self.table(name)
+        folder, path = self._new_folder(name, f"load_id={cur.version + 1}")
+        write(path)
+        return Staged(replace(cur, version=cur.version + 1, data=cur.data + (folder,)))
+
     @staticmethod
     def _bucket_of(entry: str) -> str | None:
         last = entry.rsplit("/", 1)[-1]
