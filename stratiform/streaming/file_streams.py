@@ -228,7 +228,13 @@ def lowest_stream(spark: SparkSession, landing: str, ws: Workspace, checkpoint:
         return lowest_rows(rows, "BusinessDate", "Sales", SALES_FLOOR, cols, order_desc=False)
 
     def stage(batch, _):
-        return [upsert_buckets(ws, target, lows(batch).drop("Rank"), lows)]
+        above = batch.select(*cols).where(F.col("Sales") > SALES_FLOOR).persist()
+        fresh = lows(above).drop("Rank").persist()
+        try:
+            return [upsert_buckets(ws, target, fresh, lambda rows: lows(rows).repartition(month_bucket()))]
+        finally:
+            fresh.unpersist()
+            above.unpersist()
     run_to_end(stream, exactly_once(ws, target, checkpoint, stage), checkpoint)
     return ws.read(target)
 

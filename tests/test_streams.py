@@ -167,3 +167,10 @@ def test_files_of_a_batch_are_looked_up_by_one_task_per_core(spark, tmp_path, la
     before = spark.conf.get(key)
     file_streams.run_to_end(stream, lambda batch, _: found.append(spark.conf.get(key)), str(tmp_path / "ckpt"))
     assert found == [str(spark.sparkContext.defaultParallelism)] and spark.conf.get(key) == before
+
+
+def test_lowest_stream_writes_one_file_per_month(spark, tmp_path):
+    files = {f"f{i}.parquet": [(i, d(2021, 1, 1), 1, 1200.0, _ts(2)), (i, d(2021, 2, 1), 1, 1300.0, _ts(3))] for i in range(3)}
+    land(spark, tmp_path, tmp_path / "landing", files)
+    out = file_streams.lowest_stream(spark, str(tmp_path / "landing"), Workspace(spark, str(tmp_path / "ws")), str(tmp_path / "ckpt"))
+    assert out.count() == 6 and len(out.inputFiles()) == 2
