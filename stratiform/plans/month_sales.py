@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from stratiform import schemas
 from stratiform.operators.filters import sql_transform
-from stratiform.plans.store_budget import latest_lines
 from stratiform.sinks import fs
 from stratiform.sinks.workspace import LOADS, SNAPSHOT, Workspace
-from stratiform.streaming.file_streams import LATEST, month_bucket, upsert_buckets
+from stratiform.streaming.file_streams import LATEST, latest_rows, month_bucket, upsert_buckets
 
 WAREHOUSE, LINES, TOTALS = "warehouse_sales", "sales_lines", "store_month_sales"
 WITH_MONTH = "SELECT *, CAST(trunc(BusinessDate, 'MM') AS DATE) AS month FROM sales"
@@ -34,27 +33,28 @@ def take_landed_sales(spark: SparkSession, landing: str, ws: Workspace, archive:
     a run touches are summed anew from the latest lines of these months; other months are neither read nor written.
     The load, the lines, the totals and the list of files taken change in one commit.  After a
     stop between that commit and the archiving, the next run archives those files without loading them again.
+
+    The landing folder is read as a whole, however many files it holds.
     """
     files = fs.file_ids(spark, landing)
     taken = set(json.loads(ws.table(WAREHOUSE).progress or "[]")) if ws.has(WAREHOUSE) else set()
-    fresh = sorted(name for name, known in files.items() if known not in taken)
+    fresh = {name for name, known in files.items() if known not in taken}
     ws.ensure(LINES, LATEST)
     ws.ensure(TOTALS, schemas.STORE_MONTH_SALES, SNAPSHOT)
     if fresh:
-        landed = spark.read.schema(schemas.STORE_BUDGET_DATA).parquet(*[f"{landing}/{name}" for name in fresh])
-        shaped = sql_transform(spark, landed.withColumn("landed_file", F.col("_metadata.file_name")), "sales", transform_sql)
+        landed = spark.read.schema(schemas.STORE_BUDGET_DATA).parquet(landing).withColumn("landed_file", F.col("_metadata.file_name"))
+        others = (fs.input_names(landed) | files.keys()) - fresh  # taken before a stop, or landed a moment ago
+        if others:
+            names = spark.createDataFrame([(name,) for name in others], "landed_file string")
+            landed = landed.join(F.broadcast(names), "landed_file", "left_anti").select(*landed.columns)
+        shaped = sql_transform(spark, landed, "sales", transform_sql)
         ws.ensure(WAREHOUSE, shaped.schema, LOADS)
         load = ws.stage_append(WAREHOUSE, shaped)
-
-        def latest(rows: DataFrame) -> DataFrame:
-            return latest_lines(rows, with_versions=False).select(*LATEST.names)
-
-        rows = ws.read_staged(load).persist()
-        lines = upsert_buckets(ws, LINES, latest(rows), latest)
+        rows = ws.read_staged(load).select(*LATEST.names)
+        lines = upsert_buckets(ws, LINES, rows, latest_rows)
         months = [r[0] for r in rows.select(month_bucket()).distinct().collect()]
-        rows.unpersist()
         totals = month_totals(ws.read_staged(lines)).withColumn("_bucket", month_bucket("month"))
-        ws.commit([load, lines, ws.stage_buckets(TOTALS, totals, "_bucket", months)], progress={WAREHOUSE: json.dumps([files[n] for n in fresh])})
+        ws.commit([load, lines, ws.stage_buckets(TOTALS, totals, "_bucket", months)], progress={WAREHOUSE: json.dumps([files[n] for n in sorted(fresh)])})
     fs.archive_all(spark, landing, sorted(files), archive)
     return ws.read(TOTALS)
 

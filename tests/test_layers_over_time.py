@@ -7,7 +7,7 @@ import random
 from functools import reduce
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from stratiform import schemas
@@ -158,6 +158,18 @@ def test_later_runs_merge_only_changed_persons_into_silver(spark, tmp_path):
     assert not set(first) & set(again.table(hr.SILVER).data) and hr.silver_is_current(again)
 
 
+def test_landed_sales_are_read_as_one_folder(spark, tmp_path, monkeypatch):
+    landing, paths = tmp_path / "in", []
+    row = (1, d(2021), 1, 5.0, dt.datetime(2021, 5, 1))
+    spark.createDataFrame([row] * 3, schemas.STORE_BUDGET_DATA).repartition(3).write.parquet(str(landing))
+    read = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *found, **more: paths.extend(found) or read(self, *found, **more))
+    totals = month_sales.take_landed_sales(spark, str(landing), Workspace(spark, str(tmp_path / "ws")), str(landing / "processed"))
+    assert [tuple(r) for r in totals.collect()] == [(1, d(2021), 1, 0, 5.0)]
+    assert [p for p in paths if p.startswith(str(landing))] == [str(landing)]
+    assert not fs.names(spark, str(landing)) and len(fs.names(spark, str(landing / "processed"))) == 3
+
+
 def test_rows_of_one_folder_are_rewritten_by_several_tasks(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path / "ws"))
     rows = spark.range(400).selectExpr("id AS emp_no")
